@@ -192,7 +192,9 @@ SELECT account_id, date, nav,
   CASE WHEN nav / pn > 0 AND nav / pn < 'infinity'::DOUBLE THEN ln(nav / pn) END AS period_return
 FROM l"""
 
-MULTI_BENCHMARK_ALPHA_BETA = "WITH " + RETURNS_CTE + r""",
+# Running alpha and beta of every account against each index symbol, as CTE text
+# to follow RETURNS_CTE.
+MULTI_BENCHMARK_CTE = r"""
 ic AS (SELECT symbol, quote_date AS date, max(close) AS close FROM index_quotes
        WHERE quote_date >= DATE '2026-01-08' AND close IS NOT NULL GROUP BY symbol, quote_date),
 syms AS (SELECT DISTINCT symbol FROM index_quotes WHERE symbol IS NOT NULL),
@@ -209,8 +211,13 @@ g AS (
          regr_slope(r, b) OVER w AS rs, regr_avgy(r, b) OVER w AS ry
   FROM pb WINDOW w AS (PARTITION BY account_id, symbol ORDER BY date
                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-)
-SELECT account_id, date, symbol, b AS benchmark_return,
-  CASE WHEN j >= 3 AND rn >= 1 THEN coalesce(CASE WHEN NOT isnan(ra) THEN ra END, ry) END AS alpha,
-  CASE WHEN j >= 3 AND rn >= 2 AND NOT isnan(rs) THEN rs END AS beta
-FROM g"""
+),
+mb AS (
+  SELECT account_id, date, symbol, b AS benchmark_return,
+    CASE WHEN j >= 3 AND rn >= 1 THEN coalesce(CASE WHEN NOT isnan(ra) THEN ra END, ry) END AS alpha,
+    CASE WHEN j >= 3 AND rn >= 2 AND NOT isnan(rs) THEN rs END AS beta
+  FROM g
+)"""
+
+MULTI_BENCHMARK_ALPHA_BETA = ("WITH " + RETURNS_CTE + "," + MULTI_BENCHMARK_CTE +
+                              "\nSELECT account_id, date, symbol, benchmark_return, alpha, beta FROM mb")

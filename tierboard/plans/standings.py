@@ -180,7 +180,8 @@ def top_tier_history(spark: SparkSession, root: str, metric: str | None = None,
         vals = hist.select(F.lit(m).alias("metric"), "date", "trader_name", F.col(m).alias("value"))
         full = (vals.groupBy("date").agg(F.count("value").alias("_c"))
                 .crossJoin(F.broadcast(n_top)).filter(F.col("_c") == F.col("_k")).select("date"))
-        parts.append(vals.join(F.broadcast(full), "date", "left_semi"))
+        parts.append(vals.join(F.broadcast(full), "date", "left_semi")
+                     .select("metric", "date", "trader_name", "value"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -264,7 +265,7 @@ def full_ranking(spark: SparkSession, root: str, config: ContestConfig = DEFAULT
     """Every participating trader with Sharpe, return, volatility and per-index alpha and beta."""
     data = ContestData(spark, root, config)
     flagged = RS.participating_accounts(data.trader_key)
-    last = _last_values(data).join(flagged, "account_id", "left_semi")
+    last = _last_values(data).join(flagged, "account_id", "left_semi").drop("alpha", "beta")
     fits = _last_fits(data)
     return (last.join(fits, "account_id", "inner")
             .select("trader_name", "symbol", "sharpe", "gmrr", "vol", "alpha", "beta")
