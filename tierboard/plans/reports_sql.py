@@ -6,7 +6,7 @@ tests run each statement in DuckDB and compare with the Spark job.
 
 from __future__ import annotations
 
-from tierboard.plans.scoring_sql import MULTI_BENCHMARK_CTE, RETURNS_CTE
+from tierboard.plans.scoring_sql import MULTI_BENCHMARK_CTE, RATES_CTE, RETURNS_CTE
 from tierboard.plans.standings_sql import CLEAN_ROSTER_CTE, PARTICIPANTS_CTE, STANDINGS_CTE
 
 # Each participant's last scored row, and its per-symbol alpha and beta on that row.
@@ -159,3 +159,33 @@ by_category AS (
 )
 SELECT category, CAST(position AS INTEGER) AS position, account_a, account_b, n_dates, correlation
 FROM by_category WHERE position <= 5"""
+
+EXCESS_SHARPE_REPORT = "WITH " + RETURNS_CTE + "," + CLEAN_ROSTER_CTE + "," + RATES_CTE + r""",
+rr AS (
+  SELECT r0.account_id, r0.r, q.rate_pct / 100 / 252 AS rf
+  FROM (SELECT * FROM rets WHERE i > 1) r0 ASOF LEFT JOIN rate_3mo q ON r0.date >= q.date
+),
+agg AS (
+  SELECT account_id, count(*) AS n, count(r) AS k, count(rf) AS kr, product(1 + r - rf) AS p,
+         stddev_samp(r) AS vol
+  FROM rr GROUP BY account_id
+),
+sc AS (
+  SELECT account_id, vol,
+    CASE WHEN p < 0 AND n > 1 THEN NULL ELSE pow(p, 1.0 / n) - 1 END AS excess_gmrr
+  FROM agg WHERE n >= 2 AND k = n AND kr = n
+),
+scored AS (
+  SELECT account_id, excess_gmrr, vol,
+    CASE WHEN excess_gmrr IS NULL OR vol IS NULL THEN NULL
+         WHEN vol = 0 THEN CASE WHEN excess_gmrr > 0 THEN 'infinity'::DOUBLE
+                                WHEN excess_gmrr < 0 THEN '-infinity'::DOUBLE END
+         ELSE excess_gmrr / vol END AS sharpe
+  FROM sc
+),
+roster_rows AS (SELECT DISTINCT * FROM roster_clean WHERE account_id IS NOT NULL)
+SELECT coalesce(s.account_id, r.account_id) AS account_id, r.trader_name, r.organization,
+       s.excess_gmrr, s.vol, s.sharpe
+FROM scored s FULL OUTER JOIN roster_rows r ON r.account_id = s.account_id
+WHERE s.sharpe IS NOT NULL AND NOT isnan(s.sharpe) AND abs(s.sharpe) < 'infinity'::DOUBLE
+ORDER BY s.sharpe DESC, 1"""

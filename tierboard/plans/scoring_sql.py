@@ -221,3 +221,71 @@ mb AS (
 
 MULTI_BENCHMARK_ALPHA_BETA = ("WITH " + RETURNS_CTE + "," + MULTI_BENCHMARK_CTE +
                               "\nSELECT account_id, date, symbol, benchmark_return, alpha, beta FROM mb")
+
+# Daily yields by tenor from the first t-chart table of each rate page:
+# header cells name the tenors (spaces to underscores), later rows give a
+# MM/DD/YY date and one cell per tenor; N/A or a blank cell is a null rate.
+RATES_CTE = r"""
+yield_tables AS (
+  SELECT page_id, regexp_extract(
+    html, '(?is)<table[^>]*class\s*=\s*["'']?[^"''>]*\bt-chart\b[^>]*>(.*?)</table>', 1) AS tbl
+  FROM yield_pages
+),
+yield_rows AS (
+  SELECT page_id, regexp_extract_all(tbl, '(?is)<tr[^>]*>(.*?)</tr>', 1) AS rws FROM yield_tables
+),
+yield_cells AS (
+  SELECT list_transform(regexp_extract_all(rws[1], '(?is)<t[hd][^>]*>(.*?)</t[hd]>', 1),
+           lambda c: regexp_replace(regexp_replace(regexp_replace(c, '<[^>]*>', '', 'g'),
+                                                   '^\s+|\s+$', '', 'g'), '\s+', '_', 'g')) AS head,
+         unnest(rws[2:]) AS rw
+  FROM yield_rows WHERE len(rws) > 1
+),
+yield_vals AS (
+  SELECT head, list_transform(regexp_extract_all(rw, '(?is)<t[hd][^>]*>(.*?)</t[hd]>', 1),
+           lambda c: regexp_replace(regexp_replace(c, '<[^>]*>', '', 'g'), '^\s+|\s+$', '', 'g')) AS vals
+  FROM yield_cells
+),
+yield_long AS (SELECT head, vals, unnest(range(2, len(head) + 1)) AS k FROM yield_vals),
+rates AS (
+  SELECT CAST(try_strptime(vals[1], '%m/%d/%y') AS DATE) AS date, head[k] AS tenor,
+         CASE WHEN vals[k] IS NULL OR vals[k] IN ('', 'N/A') THEN NULL
+              ELSE TRY_CAST(vals[k] AS DOUBLE) END AS rate_pct
+  FROM yield_long
+),
+rate_3mo AS (
+  SELECT date, max(rate_pct) AS rate_pct FROM rates
+  WHERE tenor = '3_mo' AND rate_pct IS NOT NULL AND date IS NOT NULL GROUP BY date
+)"""
+
+PARSE_YIELD_PAGES = "WITH " + RATES_CTE + "\nSELECT date, tenor, rate_pct FROM rates"
+
+FIXED_RISK_FREE_RATE = "WITH " + RATES_CTE + r"""
+SELECT date AS quote_date, rate_pct, rate_pct / 100 / 252 AS rf_daily FROM rate_3mo
+WHERE date <= DATE '2026-02-07' ORDER BY date DESC LIMIT 1"""
+
+ACCOUNT_LEDGER = "WITH " + CLEAN_NAV + "," + BENCHMARK_CLOSES_CTE + "," + RATES_CTE + r""",
+rep AS (SELECT account_id, date, nav FROM nav WHERE date >= DATE '2026-02-07'),
+span AS (SELECT account_id, min(date) AS lo, max(date) AS hi FROM rep GROUP BY account_id),
+keys AS (
+  SELECT account_id, date FROM rep
+  UNION
+  SELECT s.account_id, c.date FROM span s JOIN closes c ON c.date BETWEEN s.lo AND s.hi
+),
+led AS (
+  SELECT k.account_id, k.date, round(rep.nav, 2) AS nav, q.rate_pct AS rate_3mo,
+         round(c.close, 2) AS benchmark_close
+  FROM keys k
+  LEFT JOIN rep ON rep.account_id = k.account_id AND rep.date = k.date
+  LEFT JOIN closes c ON c.date = k.date
+  LEFT JOIN rate_3mo q ON q.date = k.date
+),
+lg AS (
+  SELECT *, lag(nav) OVER w AS pn, lag(benchmark_close) OVER w AS pc
+  FROM led WINDOW w AS (PARTITION BY account_id ORDER BY date)
+)
+SELECT account_id, date, nav, rate_3mo, benchmark_close,
+  CASE WHEN nav / pn > 0 AND nav / pn < 'infinity'::DOUBLE THEN ln(nav / pn) END AS nav_return,
+  CASE WHEN benchmark_close / pc > 0 AND benchmark_close / pc < 'infinity'::DOUBLE
+       THEN ln(benchmark_close / pc) END AS benchmark_return
+FROM lg"""
