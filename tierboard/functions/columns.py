@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 POS_INF = float("inf")
 NEG_INF = float("-inf")
 
-# Leading and trailing white space: spaces, tabs, line breaks.  Spark's own
-# ``trim`` removes only spaces.
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space removed from both ends of a value: space, tab, line feed, carriage
+# return, form feed and vertical tab.  Spark's one-argument ``trim`` removes
+# only spaces.
+_WHITE_SPACE = " \t\n\r\f\u000b"
 # A plain decimal number: optional minus sign, digits, optional fraction.
 _PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 
@@ -24,8 +25,12 @@ def col_(c: str | Column) -> Column:
 
 
 def trim_ws(c: str | Column) -> Column:
-    """Remove leading and trailing spaces, tabs and line breaks."""
-    return F.regexp_replace(col_(c), _EDGE_SPACE, "")
+    """Remove leading and trailing spaces, tabs and line breaks.
+
+    A character-set trim, not a regular expression: it runs on every landed
+    row, so it is kept to a plain scan of the string's two ends.
+    """
+    return F.trim(col_(c), F.lit(_WHITE_SPACE))
 
 
 def blank_to_null(c: str | Column, sentinels: tuple[str, ...] = ("", "NA")) -> Column:
@@ -43,11 +48,16 @@ def parse_compact_date(c: str | Column) -> Column:
     """Parse ``yyyyMMdd``: exactly eight digits forming a real calendar date.
 
     Anything else is null.  The length test guards against a trailing line
-    break, which ``$`` in a Java pattern would accept.
+    break, which ``$`` in a Java pattern would accept.  The digits are
+    rearranged to ``yyyy-MM-dd`` and cast, which checks the calendar (no
+    30 February) without a date formatter per row.
     """
     s = col_(c)
-    ok = (F.length(s) == 8) & s.rlike(r"^[0-9]{8}$")
-    return F.when(ok, F.try_to_date(s, "yyyyMMdd"))
+    # Year 0000 does not exist in the calendar (1 BC is followed by AD 1).
+    ok = (F.length(s) == 8) & s.rlike(r"^[0-9]{8}$") & ~s.startswith("0000")
+    iso = F.concat(F.substring(s, 1, 4), F.lit("-"), F.substring(s, 5, 2), F.lit("-"),
+                   F.substring(s, 7, 2))
+    return F.when(ok, iso.try_cast("date"))
 
 
 def parse_us_short_date(c: str | Column) -> Column:

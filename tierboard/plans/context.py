@@ -19,7 +19,7 @@ from tierboard.operators import ranking as R
 from tierboard.sources import nav as N
 from tierboard.sources import quotes as Q
 from tierboard.sources.roster import KEY_COLUMNS, ROSTER_COLUMNS, clean_roster
-from tierboard.sources.tables import read_table
+from tierboard.sources.tables import read_table, spread_scan
 
 
 class ContestData:
@@ -34,7 +34,7 @@ class ContestData:
     # ---- landed inputs --------------------------------------------------
     @cached_property
     def nav_rows(self) -> DataFrame:
-        return self.table("nav_rows", N.RAW_COLUMNS)
+        return spread_scan(self.table("nav_rows", N.RAW_COLUMNS))
 
     @cached_property
     def quotes(self) -> DataFrame:

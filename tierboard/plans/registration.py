@@ -108,16 +108,22 @@ def registrant_profiles(spark: SparkSession, root: str,
 def registration_summary(spark: SparkSession, root: str) -> DataFrame:
     """Totals: entries as landed, graduate and undergraduate, with shares."""
     pages = _pages(spark, root)
-    total = FM.page_entries(pages).agg(F.sum("n_entries").cast("bigint").alias("total"))
-    prof = profiles(pages).agg(
-        F.count_if(F.col("graduate_program").isNotNull() & (F.col("graduate_program") != ""))
-        .alias("graduate"),
-        F.count_if(F.col("major").isNotNull() & (F.col("major") != "")).alias("undergraduate"))
-    both = total.crossJoin(prof)
+    # Both tallies are sums over one union, so the single output row comes from
+    # one aggregate rather than a join of two one-row tables.
+    landed = FM.page_entries(pages).select(
+        F.col("n_entries").cast("bigint").alias("_t"), F.lit(0).cast("bigint").alias("_g"),
+        F.lit(0).cast("bigint").alias("_u"))
+    prof = profiles(pages).select(
+        F.lit(0).cast("bigint").alias("_t"),
+        (F.col("graduate_program").isNotNull() & (F.col("graduate_program") != ""))
+        .cast("bigint").alias("_g"),
+        (F.col("major").isNotNull() & (F.col("major") != "")).cast("bigint").alias("_u"))
+    both = landed.unionByName(prof).agg(F.sum("_t").alias("total"), F.sum("_g").alias("graduate"),
+                                        F.sum("_u").alias("undergraduate"))
     return both.select(
         F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
-        F.col("graduate").cast("bigint").alias("graduate"),
-        F.col("undergraduate").cast("bigint").alias("undergraduate"),
+        F.coalesce("graduate", F.lit(0)).cast("bigint").alias("graduate"),
+        F.coalesce("undergraduate", F.lit(0)).cast("bigint").alias("undergraduate"),
         RO.share(F.col("graduate"), F.col("total")).alias("grad_share"),
         RO.share(F.col("undergraduate"), F.col("total")).alias("undergrad_share"))
 

@@ -17,7 +17,7 @@ valid AS (
   FROM nav_rows
   WHERE account_id IS NOT NULL AND account_id <> ''
     AND report_date IS NOT NULL AND regexp_full_match(report_date, '[0-9]{8}')
-    AND try_strptime(report_date, '%Y%m%d') IS NOT NULL
+    AND try_strptime(report_date, '%Y%m%d') IS NOT NULL AND report_date NOT LIKE '0000%'
     AND total IS NOT NULL
     AND regexp_full_match(regexp_replace(total, '^\s+|\s+$', '', 'g'), '-?[0-9]+(\.[0-9]+)?')
 )"""
@@ -88,12 +88,12 @@ NAV_REJECTS = r"""
 SELECT row_id, account_id, report_date, total,
   CASE WHEN account_id IS NULL OR account_id = '' THEN 'account'
        WHEN report_date IS NULL OR NOT regexp_full_match(report_date, '[0-9]{8}')
-            OR try_strptime(report_date, '%Y%m%d') IS NULL THEN 'date'
+            OR try_strptime(report_date, '%Y%m%d') IS NULL OR report_date LIKE '0000%' THEN 'date'
        ELSE 'total' END AS reason
 FROM nav_rows
 WHERE account_id IS NULL OR account_id = ''
    OR report_date IS NULL OR NOT regexp_full_match(report_date, '[0-9]{8}')
-   OR try_strptime(report_date, '%Y%m%d') IS NULL
+   OR try_strptime(report_date, '%Y%m%d') IS NULL OR report_date LIKE '0000%'
    OR total IS NULL
    OR NOT regexp_full_match(regexp_replace(total, '^\s+|\s+$', '', 'g'), '-?[0-9]+(\.[0-9]+)?')
 """

@@ -171,15 +171,17 @@ def top_tier_history(spark: SparkSession, root: str, metric: str | None = None,
     Long form (metric, date, trader_name, value); a wide chart is a pivot of it.
     """
     data = ContestData(spark, root, config)
-    top = data.latest_standings().filter(F.col("overall_rank") <= k).select("trader_name")
-    n_top = top.agg(F.count(F.lit(1)).alias("_k"))
-    hist = _reports(data).join(F.broadcast(top), "trader_name", "left_semi")
+    # At most k rows; each carries k, the size of the group, for the check below.
+    top = (data.latest_standings().filter(F.col("overall_rank") <= k).select("trader_name")
+           .withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy())))
+    hist = _reports(data).join(F.broadcast(top), "trader_name", "inner")
     metrics = [metric] if metric else ["sharpe", "gmrr"]
     parts = []
     for m in metrics:
-        vals = hist.select(F.lit(m).alias("metric"), "date", "trader_name", F.col(m).alias("value"))
-        full = (vals.groupBy("date").agg(F.count("value").alias("_c"))
-                .crossJoin(F.broadcast(n_top)).filter(F.col("_c") == F.col("_k")).select("date"))
+        vals = hist.select(F.lit(m).alias("metric"), "date", "trader_name",
+                           F.col(m).alias("value"), "_k")
+        full = (vals.groupBy("date").agg(F.count("value").alias("_c"), F.max("_k").alias("_k"))
+                .filter(F.col("_c") == F.col("_k")).select("date"))
         parts.append(vals.join(F.broadcast(full), "date", "left_semi")
                      .select("metric", "date", "trader_name", "value"))
     out = parts[0]
