@@ -93,21 +93,26 @@ def _sharpe_then(position: str):
     return [F.col("sharpe").desc_nulls_last(), F.col(position).asc()]
 
 
-def _positions_on_scoring_dates(field: DataFrame, key: str) -> DataFrame:
+def _positions_on_scoring_dates(field: DataFrame, key: str, materialized: bool = False) -> DataFrame:
     """Number each date's rows by ``key`` descending (ties by account) and drop
-    dates where nobody has a Sharpe ratio; adds ``_pos`` and the date's ``_n``."""
+    dates where nobody has a Sharpe ratio; adds ``_pos`` and the date's ``_n``.
+
+    ``materialized`` says the field already reads from a checkpoint (or a
+    written table), so it need not be materialised again before numbering.
+    """
     pos = ordered_positions(field, ["date"],
                             [F.col(key).desc_nulls_last(), F.col("account_id").asc()],
-                            out="_pos", group_counts={"_n": None, "_n_sharpe": "sharpe"})
+                            out="_pos", group_counts={"_n": None, "_n_sharpe": "sharpe"},
+                            materialize_input=not materialized)
     return pos.filter(F.col("_n_sharpe") > 0).drop("_n_sharpe")
 
 
-def assign_tiers(field: DataFrame, tier_size: int = 10) -> DataFrame:
+def assign_tiers(field: DataFrame, tier_size: int = 10, materialized: bool = False) -> DataFrame:
     """Tiers of ``tier_size`` by gmrr (ties by account), Sharpe order inside a tier.
 
     Only scoring dates (some participant has a Sharpe ratio) are ranked.
     """
-    pos = _positions_on_scoring_dates(field, "gmrr")
+    pos = _positions_on_scoring_dates(field, "gmrr", materialized)
     tiered = pos.withColumn("tier", (F.floor((F.col("_pos") - 1) / tier_size) + 1).cast("int"))
     in_tier = Window.partitionBy("date", "tier").orderBy(*_sharpe_then("_pos"))
     return (tiered.withColumn("tier_rank", F.row_number().over(in_tier))
@@ -118,14 +123,15 @@ def assign_tiers(field: DataFrame, tier_size: int = 10) -> DataFrame:
 
 
 def daily_standings(pm: DataFrame, config: ContestConfig = DEFAULT,
-                    dates: DataFrame | None = None) -> DataFrame:
+                    dates: DataFrame | None = None, materialized: bool = False) -> DataFrame:
     """Standings of every scoring date (or of ``dates`` only)."""
-    return assign_tiers(day_field(pm, dates), config.tier_size).select(*STANDINGS_COLUMNS)
+    return assign_tiers(day_field(pm, dates), config.tier_size, materialized).select(
+        *STANDINGS_COLUMNS)
 
 
-def assign_brackets(pm: DataFrame, size: int = 10) -> DataFrame:
+def assign_brackets(pm: DataFrame, size: int = 10, materialized: bool = False) -> DataFrame:
     """Variant ranking: brackets by excess return; the remainder joins the last full bracket."""
-    pos = _positions_on_scoring_dates(pm, "excess_return")
+    pos = _positions_on_scoring_dates(pm, "excess_return", materialized)
     last_full = F.greatest(F.floor(F.col("_n") / size), F.lit(1))
     bracketed = pos.withColumn("bracket", F.least(F.floor((F.col("_pos") - 1) / size) + 1,
                                                    last_full).cast("int"))

@@ -2,8 +2,9 @@
 
 ``ContestData`` reads the landed tables under one folder and derives the
 tables several jobs share (clean NAV, metrics, participants, standings).
-Properties are built once per object and are plain lazy DataFrames: Spark
-plans each job as a whole, and identical sub-plans share their exchanges.
+Properties are built once per object.  Most are plain lazy DataFrames, so
+Spark plans each job as a whole; the participants' metrics, which ranking and
+reports both read, are materialised once in the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from tierboard.operators import metrics as M
 from tierboard.operators import ranking as R
 from tierboard.sources import nav as N
 from tierboard.sources import quotes as Q
+from tierboard.session import cut_lineage
 from tierboard.sources.roster import KEY_COLUMNS, ROSTER_COLUMNS, clean_roster
 from tierboard.sources.tables import read_table, spread_scan
 
@@ -77,16 +79,24 @@ class ContestData:
 
     @cached_property
     def participant_metrics(self) -> DataFrame:
-        return R.participant_metrics(self.metrics, self.participants)
+        """Metrics rows of the ranked traders, with trader_name.
+
+        Materialised once in the checkpoint folder: the ranking has to fix its
+        input before numbering rows anyway, and the reports read the same
+        rows again beside the standings, so the scan, de-duplication and
+        running windows run once per job instead of once per use.
+        """
+        return cut_lineage(R.participant_metrics(self.metrics, self.participants))
 
     @cached_property
     def standings(self) -> DataFrame:
-        return R.daily_standings(self.participant_metrics, self.config)
+        return R.daily_standings(self.participant_metrics, self.config, materialized=True)
 
     def latest_standings(self, as_of=None) -> DataFrame:
         """Standings of the last scoring date, ranking only that date's field."""
         day = R.latest_scoring_date(self.participant_metrics, as_of)
-        return R.daily_standings(self.participant_metrics, self.config, dates=day)
+        return R.daily_standings(self.participant_metrics, self.config, dates=day,
+                                 materialized=True)
 
     @cached_property
     def participant_profiles(self) -> DataFrame:

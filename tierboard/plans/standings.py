@@ -55,7 +55,8 @@ def one_account_per_trader(spark: SparkSession, root: str) -> DataFrame:
 def assign_brackets(spark: SparkSession, root: str, size: int = 10,
                     config: ContestConfig = DEFAULT) -> DataFrame:
     """Variant ranking by excess return; the remainder joins the last full bracket."""
-    return R.assign_brackets(ContestData(spark, root, config).participant_metrics, size)
+    return R.assign_brackets(ContestData(spark, root, config).participant_metrics, size,
+                             materialized=True)
 
 
 def latest_standings(spark: SparkSession, root: str, as_of: dt.date | None = None,
