@@ -51,7 +51,7 @@ def parse_statements(spark: SparkSession, root: str, malformed_out: str | None =
     """Statement XML to one NAV row per payload, account and report date.
 
     Malformed payloads yield no rows; with ``malformed_out`` their ids are
-    written there, otherwise their count is logged.
+    written there (``malformed_statement_payloads`` returns the same list).
     """
     docs = _docs(spark, root)
     bad = ST.malformed_payloads(docs)
