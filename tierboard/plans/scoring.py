@@ -197,3 +197,13 @@ def nest_statements(spark: SparkSession, root: str, config: ContestConfig = DEFA
     return (m.groupBy("account_id")
             .agg(F.sort_array(F.collect_list(entry)).alias("history"))
             .select("account_id", F.size("history").cast("int").alias("n_days"), "history"))
+
+
+def unnest_statements(spark: SparkSession, root: str, config: ContestConfig = DEFAULT) -> DataFrame:
+    """Packed histories unpacked again: one row per account and day, with the list length.
+
+    The inverse of ``nest_statements``; a check that packing loses nothing.
+    """
+    packed = nest_statements(spark, root, config)
+    return packed.select("account_id", "n_days", F.inline("history")).select(
+        "account_id", "date", "nav", "daily_return", "gmrr", "vol", "sharpe", "n_days")

@@ -289,3 +289,8 @@ SELECT account_id, date, nav, rate_3mo, benchmark_close,
   CASE WHEN benchmark_close / pc > 0 AND benchmark_close / pc < 'infinity'::DOUBLE
        THEN ln(benchmark_close / pc) END AS benchmark_return
 FROM lg"""
+
+UNNEST_STATEMENTS = "WITH " + METRICS_CTE + r"""
+SELECT account_id, date, nav, daily_return, gmrr, vol, sharpe,
+       CAST(count(*) OVER (PARTITION BY account_id) AS INTEGER) AS n_days
+FROM metrics"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tierboard.functions.columns import date_label, html_escape, is_finite, perc
 from tierboard.operators import metrics as M
 from tierboard.operators import ranking as R
 from tierboard.plans.context import ContestData
+from tierboard.session import checkpoint_root
 from tierboard.sources import roster as RS
 from tierboard.sources.sinks import write_parquet
 
@@ -92,11 +94,11 @@ def common_traders(spark: SparkSession, root: str) -> DataFrame:
     return scored.intersect(RS.participating_names(data.trader_key))
 
 
-def _reports(data: ContestData) -> DataFrame:
+def _reports(data: ContestData, standings: DataFrame | None = None) -> DataFrame:
     """Each participant's full scored history with that day's rank and profile."""
     history = data.participant_metrics
-    ranks = data.standings.select("trader_name", "date", "tier", "tier_rank",
-                                  "rank_label", "overall_rank")
+    ranks = (data.standings if standings is None else standings).select(
+        "trader_name", "date", "tier", "tier_rank", "rank_label", "overall_rank")
     profile = data.participant_profiles.select("trader_name", "website", "organization")
     return (history.join(ranks, ["trader_name", "date"], "left")
             .join(profile, "trader_name", "left")
@@ -113,19 +115,50 @@ def trader_reports(spark: SparkSession, root: str, config: ContestConfig = DEFAU
     data = ContestData(spark, root, config)
     reports = _reports(data)
     if private_out is not None:
-        accounts = (data.table("account_info", ["account_id", "primary_email", "master_name",
-                                                "fetched_at"])
-                    .groupBy("account_id")
-                    .agg(F.max_by(F.struct("primary_email", "master_name"), "fetched_at").alias("_a"))
-                    .select("account_id", "_a.primary_email", "_a.master_name"))
-        write_parquet(reports.join(accounts, "account_id", "left"), private_out,
-                      partition_by=["date"])
+        write_parquet(_private_reports(data, reports), private_out, partition_by=["date"])
     if out is None:
         return reports
     write_parquet(reports, out, partition_by=["date"])
     return spark.read.parquet(out).select(*REPORT_COLUMNS)
 
 
+def _private_reports(data: ContestData, reports: DataFrame) -> DataFrame:
+    """Reports with the latest e-mail and master account of each account attached."""
+    accounts = (data.table("account_info", ["account_id", "primary_email", "master_name",
+                                            "fetched_at"])
+                .groupBy("account_id")
+                .agg(F.max_by(F.struct("primary_email", "master_name"), "fetched_at").alias("_a"))
+                .select("account_id", "_a.primary_email", "_a.master_name"))
+    return reports.join(accounts, "account_id", "left")
+
+
+def publish_snapshot(spark: SparkSession, root: str, out: str | None = None,
+                     private_out: str | None = None, config: ContestConfig = DEFAULT) -> DataFrame:
+    """Overwrite every published table in one run and return the written standings.
+
+    Under ``out``: ``benchmark`` (daily closes), ``metrics`` (files clustered
+    by account and sorted by date), ``standings`` and ``reports`` (both
+    partitioned by date).  The full report, with e-mail and master account,
+    goes to ``private_out`` (default: ``out`` with ``-private`` appended), apart
+    from the public tables.  The reports are built from the standings as
+    written, so the ranking runs once.  Without ``out`` the tables go to a new
+    folder under the session's checkpoint folder.
+    """
+    out = (out or f"{checkpoint_root(spark).rstrip('/')}/published/{uuid.uuid4().hex}").rstrip("/")
+    private_out = private_out or f"{out}-private"
+    data = ContestData(spark, root, config)
+    write_parquet(data.closes, f"{out}/benchmark")
+    write_parquet(data.metrics.repartition("account_id").sortWithinPartitions("account_id", "date"),
+                  f"{out}/metrics")
+    write_parquet(data.standings, f"{out}/standings", partition_by=["date"])
+    written = spark.read.parquet(f"{out}/standings").select(*R.STANDINGS_COLUMNS)
+    R.warn_duplicate_rankings(written)
+    reports = _reports(data, written)
+    write_parquet(reports, f"{out}/reports", partition_by=["date"])
+    write_parquet(_private_reports(data, reports), private_out, partition_by=["date"])
+    return written
+
+
 def trader_history(spark: SparkSession, root: str, trader_name: str | None = None,
                    date: dt.date | None = None, config: ContestConfig = DEFAULT) -> DataFrame:
     """One trader's report rows, newest first, or the row of a single date.
