@@ -21,6 +21,7 @@ CASES = {
     "reconcile_roster": registration_sql.RECONCILE_ROSTER,
     "matched_addresses": registration_sql.MATCHED_ADDRESSES,
     "emails_without_account": registration_sql.EMAILS_WITHOUT_ACCOUNT,
+    "unmatched_addresses": registration_sql.UNMATCHED_ADDRESSES,
     "registration_status": registration_sql.REGISTRATION_STATUS,
     "chat_handles_by_account": registration_sql.CHAT_HANDLES_BY_ACCOUNT,
     "export_accounts_csv": registration_sql.EXPORT_ACCOUNTS_CSV,

@@ -183,8 +183,7 @@ def reconcile_roster(spark: SparkSession, root: str, out: str | None = None) ->
     write_csv(accounts, f"{out}/accounts_clean")
     write_csv(roster, f"{out}/roster")
     write_text_line(matched_addresses(spark, root), f"{out}/matched_addresses", "addresses")
-    unmatched = RO.join_in_order(emails_without_account(spark, root), "email", ["email"], "; ")
-    write_text_line(unmatched, f"{out}/unmatched_addresses", "addresses")
+    write_text_line(unmatched_addresses(spark, root), f"{out}/unmatched_addresses", "addresses")
     return spark.read.schema(
         ", ".join(f"{c} string" for c in ROSTER_COLUMNS)).option("header", True).option(
         "nullValue", "NA").option("multiLine", True).option("escape", '"').csv(f"{out}/roster")
@@ -197,6 +196,12 @@ def matched_addresses(spark: SparkSession, root: str) -> DataFrame:
     return RO.join_in_order(pairs, "primary_email", ["account_id", "primary_email"], "; ")
 
 
+def unmatched_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Registrant addresses that no account record has, as one '; '-joined line in
+    code-point order, with the count; an empty list gives an empty string and 0."""
+    return RO.join_in_order(emails_without_account(spark, root), "email", ["email"], "; ")
+
+
 def emails_without_account(spark: SparkSession, root: str) -> DataFrame:
     """Distinct registrant addresses that no account record has (before rules)."""
     entries = FM.form_entries(_pages(spark, root)).select("email").filter(F.col("email").isNotNull())

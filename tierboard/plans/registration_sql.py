@@ -156,6 +156,11 @@ SELECT email FROM entries WHERE email IS NOT NULL
 EXCEPT
 SELECT primary_email FROM account_info"""
 
+UNMATCHED_ADDRESSES = "WITH " + FORM_ENTRIES_CTE + """,
+u AS (SELECT email FROM entries WHERE email IS NOT NULL EXCEPT SELECT primary_email FROM account_info)
+SELECT coalesce(string_agg(email, '; ' ORDER BY email), '') AS addresses, CAST(count(*) AS BIGINT) AS count
+FROM u"""
+
 REGISTRATION_STATUS = "WITH " + PROFILES_CTE + "," + LATEST_ACCOUNTS_CTE + """
 SELECT p.entry_id, p.email, p.trader_name, l.account_id, l.name AS account_name
 FROM profiles p LEFT JOIN latest l ON l.primary_email = p.email"""
