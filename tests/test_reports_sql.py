@@ -17,6 +17,7 @@ CASES = {
     "panel_mismatches": reports_sql.PANEL_MISMATCHES,
     "trader_history": reports_sql.TRADER_HISTORY,
     "trader_correlations": reports_sql.TRADER_CORRELATIONS,
+    "latest_scoreboard": reports_sql.LATEST_SCOREBOARD,
 }
 
 

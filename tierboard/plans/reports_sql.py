@@ -189,3 +189,29 @@ SELECT coalesce(s.account_id, r.account_id) AS account_id, r.trader_name, r.orga
 FROM scored s FULL OUTER JOIN roster_rows r ON r.account_id = s.account_id
 WHERE s.sharpe IS NOT NULL AND NOT isnan(s.sharpe) AND abs(s.sharpe) < 'infinity'::DOUBLE
 ORDER BY s.sharpe DESC, 1"""
+
+# HTML text with & < > " ' escaped, & first.
+_ESCAPE = ("replace(replace(replace(replace(replace({x}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), "
+           "'\"', '&quot;'), '''', '&#39;')")
+# Rounded to 4 significant digits; infinities and null pass through.
+_SIGNIF4 = ("CASE WHEN {x} IS NULL OR isinf({x}) OR isnan({x}) OR {x} = 0 THEN {x} "
+            "ELSE round({x}, CAST(3 - floor(log10(abs({x}))) AS INTEGER)) END")
+
+LATEST_SCOREBOARD = "WITH " + REPORTS_CTE + r""",
+sites AS (SELECT DISTINCT trader_name, website FROM reports),
+board AS (
+  SELECT l.*, s.website, {pct} AS pct
+  FROM latest l LEFT JOIN sites s ON s.trader_name = l.trader_name
+)
+SELECT rank_label, overall_rank,
+  CASE WHEN regexp_matches(website, '^https?://')
+       THEN '<a href="' || {site} || '">' || {name} || '</a>'
+       ELSE {name} END AS trader,
+  CASE WHEN pct IS NOT NULL
+       THEN regexp_replace(regexp_replace(printf('%.12f', pct), '0+$', ''), '\.$', '') || '%'
+       END AS gmrr_pct,
+  {sharpe} AS sharpe,
+  strftime(date, '%a, %d %b %Y') AS date_label
+FROM board ORDER BY overall_rank""".format(
+    pct=_SIGNIF4.format(x="l.gmrr * 100"), site=_ESCAPE.format(x="website"),
+    name=_ESCAPE.format(x="trader_name"), sharpe=_SIGNIF4.format(x="sharpe"))
