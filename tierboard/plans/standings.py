@@ -272,6 +272,7 @@ def honorable_mentions(spark: SparkSession, root: str, depth: int = 5,
             .select("category", F.col("place").cast("int").alias("place"), "trader_name", "score"))
 
 
+# Metrics a leader chart can follow, and whether a smaller value ranks first.
 LEADER_METRICS = {"excess_return": False, "vol": True, "nav": False}
 
 
@@ -318,6 +319,7 @@ def participant_summary(spark: SparkSession, root: str, config: ContestConfig =
         "account_id", "trader_name", "organization", "gmrr", "vol", "sharpe")
 
 
+# The six published metric panels and the metric column each one shows.
 PANELS = {
     "cumulative_eod_excess_returns": "excess_gmrr",
     "cumulative_vol": "vol",
