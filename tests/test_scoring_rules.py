@@ -200,3 +200,11 @@ def _fold(spark, rules, emails):
 ])
 def test_override_rules_apply_in_order(spark, rules, expected):
     assert _fold(spark, rules, ["a"])["a"] == expected
+
+
+def test_ties_need_equal_return_and_sharpe(spark):
+    gm = {1: 0.01, 2: 0.01, 3: 0.01, 4: 0.02, 5: None, 6: None}
+    sh = {1: 0.5, 2: 0.5, 3: 0.4, 4: 0.5, 5: 0.5, 6: 0.5}
+    field = _field(spark, 6, gmrr=lambda i: gm[i], sharpe=lambda i: sh[i])
+    got = sorted((r.trader_name, r.group_size) for r in R.find_ties(field).collect())
+    assert got == [("T01", 2), ("T02", 2)]

@@ -76,8 +76,13 @@ def top_traders(spark: SparkSession, root: str, k: int = 5,
 
 
 def find_ties(spark: SparkSession, root: str, config: ContestConfig = DEFAULT) -> DataFrame:
-    """Traders with exactly equal return and Sharpe on a scoring date."""
-    return R.find_ties(ContestData(spark, root, config).standings)
+    """Traders with exactly equal return and Sharpe on a scoring date.
+
+    Ties need only the rows that are ranked (participants on scoring dates),
+    not the ranks themselves, so the ranking is not computed.
+    """
+    pm = ContestData(spark, root, config).participant_metrics
+    return R.find_ties(R.day_field(pm, R.scoring_dates(pm).select("date")))
 
 
 def participating_traders(spark: SparkSession, root: str, config: ContestConfig = DEFAULT) -> DataFrame:
