@@ -158,8 +158,8 @@ def publish_snapshot(spark: SparkSession, root: str, out: str | None = None,
     write_parquet(data.standings, f"{out}/standings", partition_by=["date"])
     written = spark.read.parquet(f"{out}/standings").select(*R.STANDINGS_COLUMNS)
     R.warn_duplicate_rankings(written)
-    reports = _reports(data, written)
-    write_parquet(reports, f"{out}/reports", partition_by=["date"])
+    write_parquet(_reports(data, written), f"{out}/reports", partition_by=["date"])
+    reports = spark.read.parquet(f"{out}/reports").select(*REPORT_COLUMNS)
     write_parquet(_private_reports(data, reports), private_out, partition_by=["date"])
     return written
 
