@@ -123,3 +123,21 @@ def test_appending_a_day_leaves_earlier_rows_unchanged(spark):
     before = M.score(spark.createDataFrame([r for r in rows if r[1] < dates[-1]], schema), prices, CFG)
     after = M.score(spark.createDataFrame(rows, schema), prices, CFG).filter(f"date < '{dates[-1]}'")
     assert sorted(map(tuple, before.collect())) == sorted(map(tuple, after.collect()))
+
+
+def test_final_fits_equal_the_running_fit_on_the_last_row(spark):
+    from pyspark.sql import functions as F
+
+    from tests.compare import assert_same_rows
+    from tests.conftest import data_dir
+    from tierboard.plans.context import ContestData
+
+    data = ContestData(spark, data_dir("odd"))
+    symbols = data.symbols()
+    running = M.multi_benchmark_alpha_beta(data.nav, data.index_closes, symbols, data.config)
+    last = (running.groupBy("account_id", "symbol")
+            .agg(F.max_by(F.struct("alpha", "beta"), "date").alias("_f"))
+            .select("account_id", "symbol", "_f.alpha", "_f.beta"))
+    final = M.final_fits(data.nav, data.index_closes, symbols, data.config)
+    assert_same_rows([tuple(r) for r in final.collect()], final.columns,
+                     [tuple(r) for r in last.collect()], last.columns)

@@ -161,6 +161,40 @@ def multi_benchmark_alpha_beta(nav: DataFrame, index_closes: DataFrame,
     return fitted.select("account_id", "date", "symbol", "benchmark_return", "alpha", "beta")
 
 
+def final_fits(nav: DataFrame, index_closes: DataFrame, symbols: Sequence[str],
+               config: ContestConfig = DEFAULT) -> DataFrame:
+    """account_id, symbol, alpha, beta: the running fit's values on each account's last row.
+
+    A growing frame's last value is the aggregate over the whole history, so
+    this is a grouped regression per account rather than a running window per
+    (account, symbol).  The index closes are laid out one column per symbol
+    (one row per calendar day, broadcast), so every symbol's lagged close comes
+    from the same per-account sort as the account's own return, and the rows
+    are never repeated per symbol.  Same rules as ``multi_benchmark_alpha_beta``.
+    """
+    names = [f"_c{i}" for i in range(len(symbols))]
+    wide = index_closes.groupBy("date").agg(*[
+        F.max(F.when(F.col("symbol") == s, F.col("close"))).alias(n) for s, n in zip(symbols, names)])
+    w = by_account()
+    base = scoring_nav(nav, config).join(F.broadcast(wide), "date", "left")
+    lagged = base.select(
+        "account_id", log_ratio(F.col("nav"), F.lag("nav").over(w)).alias("_r"),
+        *[log_ratio(F.col(n), F.lag(n).over(w)).alias(f"_b{i}") for i, n in enumerate(names)])
+    stats = []
+    for i in range(len(symbols)):
+        b = f"_b{i}"
+        stats += [F.regr_count("_r", b).alias(f"_n{i}"), F.regr_intercept("_r", b).alias(f"_a{i}"),
+                  F.regr_slope("_r", b).alias(f"_s{i}"), F.regr_avgy("_r", b).alias(f"_m{i}")]
+    agg = lagged.groupBy("account_id").agg(F.count(F.lit(1)).alias("_rows"), *stats)
+    ready = F.col("_rows") >= 3
+    per_symbol = F.array(*[F.struct(
+        F.lit(s).alias("symbol"),
+        F.when(ready & (F.col(f"_n{i}") >= 1), F.coalesce(f"_a{i}", f"_m{i}")).alias("alpha"),
+        F.when(ready & (F.col(f"_n{i}") >= 2), F.col(f"_s{i}")).alias("beta"))
+        for i, s in enumerate(symbols)])
+    return agg.select("account_id", F.inline(per_symbol))
+
+
 def last_rows(df: DataFrame, key: str = "account_id") -> DataFrame:
     """Each key's row with the greatest date, as a grouped ``max_by``."""
     others = [c for c in df.columns if c != key]

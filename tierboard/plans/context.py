@@ -98,10 +98,17 @@ class ContestData:
         return R.daily_standings(self.participant_metrics, self.config, dates=day,
                                  materialized=True)
 
+    @cached_property
+    def ranked_traders(self) -> DataFrame:
+        """trader_name, account_id of every participant, read from the materialised
+        metrics (each participant has at least one metrics row), so the landed
+        statement rows are not scanned again."""
+        return self.participant_metrics.select("trader_name", "account_id").distinct()
+
     @cached_property
     def participant_profiles(self) -> DataFrame:
         """website and organization of each participant's roster row."""
         prof = self.roster.filter(F.col("account_id").isNotNull()).groupBy(
             "account_id", "trader_name").agg(F.max("website").alias("website"),
                                              F.max("organization").alias("organization"))
-        return self.participants.join(prof, ["account_id", "trader_name"], "left")
+        return self.ranked_traders.join(prof, ["account_id", "trader_name"], "left")

@@ -230,21 +230,20 @@ def top_tier_history(spark: SparkSession, root: str, metric: str | None = None,
 
 
 def _last_values(data: ContestData) -> DataFrame:
-    """Each participant's last scored row, with trader_name."""
-    return M.last_rows(data.participant_metrics.drop("trader_name")).join(
-        data.participants, "account_id")
+    """Each participant's last scored row, with trader_name (read from the
+    materialised participant metrics, where each account has one name)."""
+    return M.last_rows(data.participant_metrics)
 
 
 def _last_fits(data: ContestData) -> DataFrame:
-    """alpha, beta per participant and symbol on the participant's last scored row."""
-    symbols = data.symbols()
-    fits = M.multi_benchmark_alpha_beta(
-        data.nav.join(data.participants.select("account_id"), "account_id", "left_semi"),
-        data.index_closes, symbols, data.config)
-    last = (fits.groupBy("account_id", "symbol")
-            .agg(F.max_by(F.struct("alpha", "beta"), "date").alias("_f"))
-            .select("account_id", "symbol", "_f.alpha", "_f.beta"))
-    return last
+    """alpha, beta per participant and symbol on the participant's last scored row.
+
+    The participants' scoring-period NAV is the ``nav`` column of their
+    materialised metrics (unfunded days already filled), so the landed rows
+    are not read again.
+    """
+    pm = data.participant_metrics.select("account_id", "date", "nav")
+    return M.final_fits(pm, data.index_closes, data.symbols(), data.config)
 
 
 def honorable_mentions(spark: SparkSession, root: str, depth: int = 5,
@@ -258,7 +257,7 @@ def honorable_mentions(spark: SparkSession, root: str, depth: int = 5,
     """
     data = ContestData(spark, root, config)
     last = _last_values(data)
-    fits = _last_fits(data).join(data.participants, "account_id")
+    fits = _last_fits(data).join(last.select("account_id", "trader_name"), "account_id")
     scores = (last.select(F.lit("return").alias("category"), "trader_name",
                           F.col("excess_return").alias("score"), F.lit(False).alias("_asc"))
               .unionByName(last.select(F.lit("volatility").alias("category"), "trader_name",
@@ -338,8 +337,15 @@ PANELS = {
 def panel_mismatches(spark: SparkSession, root: str, config: ContestConfig = DEFAULT) -> DataFrame:
     """Traders missing from some of the six published metric panels but present in another."""
     data = ContestData(spark, root, config)
-    excess = M.running_excess_gmrr(data.nav, config)
-    rows = data.participant_metrics.join(excess, ["account_id", "date"], "left")
+    # The running excess return is computed from the participants' own daily
+    # returns, already materialised with their metrics: every row of a
+    # participant's scoring period is there, in the account's date order.
+    rf = config.rf_daily
+    rets = data.participant_metrics.select(
+        "trader_name", "account_id", "date", "nav", "daily_return", "vol", "excess_return",
+        "sharpe", (F.col("daily_return") - F.lit(rf)).alias("_x"))
+    rows = M.running_return_stats(rets, rf, r="_x", with_vol=False).withColumnRenamed(
+        "gmrr", "excess_gmrr")
     counts = rows.groupBy("trader_name").agg(
         *[F.count(col).alias(f"_n_{panel}") for panel, col in PANELS.items()])
     missing = F.array_compact(F.array(*[
@@ -362,9 +368,9 @@ def trader_correlations(spark: SparkSession, root: str, cohort: list[str] | None
         names = data.latest_standings().filter(F.col("overall_rank") <= cohort_size).select("trader_name")
     else:
         names = spark.createDataFrame([(n,) for n in cohort], "trader_name string")
-    accounts = data.participants.join(F.broadcast(names), "trader_name", "left_semi").select("account_id")
-    from tierboard.operators.returns import log_returns
-    rets = log_returns(data.nav, config).join(F.broadcast(accounts), "account_id", "left_semi")
+    accounts = data.ranked_traders.join(F.broadcast(names), "trader_name", "left_semi").select("account_id")
+    rets = (data.participant_metrics.select("account_id", "date", "daily_return")
+            .join(F.broadcast(accounts), "account_id", "left_semi"))
     pairs = M.pair_correlations(rets)
     cats = {"positive": -F.col("correlation"), "neutral": F.abs("correlation"),
             "negative": F.col("correlation")}
