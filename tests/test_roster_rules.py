@@ -82,3 +82,17 @@ def test_entry_repeated_on_two_pages_counts_once(spark):
     assert sorted(r.trader_name for r in entries) == ["Ann", "Ann B"]
     counts = {r.page_id: (r.n_entries, r.n_new) for r in FM.entry_counts(pages).collect()}
     assert counts == {1: (2, 2), 2: (1, 0), 3: (0, 0)}
+
+
+def test_roster_csv_is_read_trimmed_with_blanks_as_null(spark, tmp_path):
+    from tierboard.sources.roster import read_roster_csv
+
+    # Made-up roster file: padded names, a quoted comma, an empty quoted field and NA.
+    path = tmp_path / "roster.csv"
+    path.write_text('accountId,trader_name,discord_username,website,organization\n'
+                    'ABC000001,"  Ann Lee\t",NA,"","  Uni, North "\n'
+                    ' ABC000002 ,Bo,bo_1,https://b.example,Ünï\n', encoding="utf-8")
+    got = sorted(tuple(r) for r in read_roster_csv(
+        spark, str(path), {"accountId": "account_id"}).collect())
+    assert got == [("ABC000001", "Ann Lee", None, None, "Uni, North"),
+                   ("ABC000002", "Bo", "bo_1", "https://b.example", "Ünï")]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierboard.functions.columns import blank_to_null, trim_ws
@@ -21,6 +23,25 @@ def clean_roster(roster: DataFrame) -> DataFrame:
     return roster.select(*[blank_to_null(c).alias(c) for c in ROSTER_COLUMNS])
 
 
+def read_roster_csv(spark: SparkSession, path: str,
+                    header_names: Mapping[str, str] | None = None) -> DataFrame:
+    """A roster kept as header CSV, cleaned like the landed table.
+
+    Every field is read as text; quoted commas, quotes and line breaks are
+    kept, and padding (quoted or not) is trimmed afterwards, as are ``""`` and
+    ``NA`` turned into null.  ``header_names`` maps file headers to roster
+    columns (for example ``{"accountId": "account_id"}``).
+    """
+    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+           .option("inferSchema", False).csv(path))
+    names = dict(header_names or {})
+    renamed = raw.select(*[F.col(f"`{c}`").alias(names.get(c, c)) for c in raw.columns])
+    missing = [c for c in ROSTER_COLUMNS if c not in renamed.columns]
+    if missing:
+        raise ValueError(f"roster file lacks columns {missing}")
+    return clean_roster(renamed)
+
+
 def in_use(status: Column) -> Column:
     """A trader key row is in use unless deleted or pending deletion; null counts as in use."""
     return ~F.coalesce(status, F.lit("")).isin(*RETIRED_STATUSES)
