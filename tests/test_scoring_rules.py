@@ -208,3 +208,14 @@ def test_ties_need_equal_return_and_sharpe(spark):
     field = _field(spark, 6, gmrr=lambda i: gm[i], sharpe=lambda i: sh[i])
     got = sorted((r.trader_name, r.group_size) for r in R.find_ties(field).collect())
     assert got == [("T01", 2), ("T02", 2)]
+
+
+@pytest.mark.parametrize("n", [7, 23, 41])
+def test_window_and_range_numbering_agree(spark, n):
+    field = _field(spark, n, sharpe=lambda i: (i * 7919 % 13) / 10 if i % 5 else None)
+    by_window = sorted(map(tuple, R.daily_standings(field).collect()))
+    by_range = sorted(map(tuple, R.daily_standings(field, window_limit=0).collect()))
+    assert by_window == by_range
+    w = sorted(map(tuple, R.assign_brackets(field, 10).collect()))
+    r = sorted(map(tuple, R.assign_brackets(field, 10, window_limit=0).collect()))
+    assert w == r
