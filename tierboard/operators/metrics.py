@@ -92,14 +92,6 @@ def running_return_stats(df: DataFrame, rf: float, r: str = "daily_return",
     return _finish(staged, _return_results(rf, with_vol), df.columns)
 
 
-def running_alpha_beta_stats(df: DataFrame, r: str = "daily_return",
-                             b: str = "benchmark_return",
-                             keys: Sequence[str] = ("account_id",)) -> DataFrame:
-    """Add running daily alpha and beta of ``r`` on ``b`` from the third row on."""
-    staged = df.select("*", *[c.alias(n) for n, c in _fit_windows(r, b, keys).items()])
-    return _finish(staged, _fit_results(), df.columns)
-
-
 def score(nav: DataFrame, closes: DataFrame, config: ContestConfig = DEFAULT) -> DataFrame:
     """Score every account on every report day of the scoring period.
 
@@ -142,23 +134,56 @@ def running_excess_gmrr(nav: DataFrame, config: ContestConfig = DEFAULT,
     return out.select("account_id", "date", F.col("gmrr").alias("excess_gmrr"))
 
 
+def _closes_by_symbol(index_closes: DataFrame, symbols: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """One row per date with one close column per symbol (``_c0``, ``_c1``, ...).
+
+    Bounded by the calendar (a handful of symbols, one row per day), so it is
+    broadcast wherever it is joined.
+    """
+    names = [f"_c{i}" for i in range(len(symbols))]
+    wide = index_closes.groupBy("date").agg(*[
+        F.max(F.when(F.col("symbol") == s, F.col("close"))).alias(n) for s, n in zip(symbols, names)])
+    return wide, names
+
+
+def _returns_on_all_symbols(nav: DataFrame, index_closes: DataFrame, symbols: Sequence[str],
+                            config: ContestConfig) -> DataFrame:
+    """account_id, date, _r (account return) and _b0, _b1, ... (each symbol's return over
+    the account's own report gaps), from one per-account sort."""
+    wide, names = _closes_by_symbol(index_closes, symbols)
+    w = by_account()
+    base = scoring_nav(nav, config).join(F.broadcast(wide), "date", "left")
+    return base.select(
+        "account_id", "date", log_ratio(F.col("nav"), F.lag("nav").over(w)).alias("_r"),
+        *[log_ratio(F.col(n), F.lag(n).over(w)).alias(f"_b{i}") for i, n in enumerate(names)])
+
+
 def multi_benchmark_alpha_beta(nav: DataFrame, index_closes: DataFrame,
                                symbols: Sequence[str],
                                config: ContestConfig = DEFAULT) -> DataFrame:
     """Running alpha and beta of every account against each index symbol.
 
-    Each account row is repeated once per symbol (the symbol list is a small,
-    fixed set of indices), the symbol's close is attached by date, and the
-    same running regression runs per ``(account_id, symbol)``.
+    The symbols are laid out as columns, so one per-account sort and one
+    window pass compute every symbol's running regression; rows are repeated
+    per symbol only in the output.
     """
-    keys = ("account_id", "symbol")
-    base = with_log_return(scoring_nav(nav, config), "nav", "daily_return")
-    per_symbol = base.withColumn("symbol", F.explode(F.array(*[F.lit(s) for s in symbols])))
-    joined = per_symbol.join(F.broadcast(index_closes.select("symbol", "date", "close")),
-                             ["symbol", "date"], "left")
-    with_b = with_log_return(joined, "close", "benchmark_return", keys=keys)
-    fitted = running_alpha_beta_stats(with_b, keys=keys)
-    return fitted.select("account_id", "date", "symbol", "benchmark_return", "alpha", "beta")
+    rets = _returns_on_all_symbols(nav, index_closes, symbols, config)
+    run = _growing(("account_id",))
+    fits = [F.row_number().over(by_account()).alias("_j")]
+    for i in range(len(symbols)):
+        b = f"_b{i}"
+        fits += [F.regr_count("_r", b).over(run).alias(f"_n{i}"),
+                 F.regr_intercept("_r", b).over(run).alias(f"_a{i}"),
+                 F.regr_slope("_r", b).over(run).alias(f"_s{i}"),
+                 F.regr_avgy("_r", b).over(run).alias(f"_m{i}")]
+    staged = rets.select("*", *fits)
+    ready = F.col("_j") >= 3
+    per_symbol = F.array(*[F.struct(
+        F.lit(s).alias("symbol"), F.col(f"_b{i}").alias("benchmark_return"),
+        F.when(ready & (F.col(f"_n{i}") >= 1), F.coalesce(f"_a{i}", f"_m{i}")).alias("alpha"),
+        F.when(ready & (F.col(f"_n{i}") >= 2), F.col(f"_s{i}")).alias("beta"))
+        for i, s in enumerate(symbols)])
+    return staged.select("account_id", "date", F.inline(per_symbol))
 
 
 def final_fits(nav: DataFrame, index_closes: DataFrame, symbols: Sequence[str],
@@ -172,14 +197,7 @@ def final_fits(nav: DataFrame, index_closes: DataFrame, symbols: Sequence[str],
     from the same per-account sort as the account's own return, and the rows
     are never repeated per symbol.  Same rules as ``multi_benchmark_alpha_beta``.
     """
-    names = [f"_c{i}" for i in range(len(symbols))]
-    wide = index_closes.groupBy("date").agg(*[
-        F.max(F.when(F.col("symbol") == s, F.col("close"))).alias(n) for s, n in zip(symbols, names)])
-    w = by_account()
-    base = scoring_nav(nav, config).join(F.broadcast(wide), "date", "left")
-    lagged = base.select(
-        "account_id", log_ratio(F.col("nav"), F.lag("nav").over(w)).alias("_r"),
-        *[log_ratio(F.col(n), F.lag(n).over(w)).alias(f"_b{i}") for i, n in enumerate(names)])
+    lagged = _returns_on_all_symbols(nav, index_closes, symbols, config)
     stats = []
     for i in range(len(symbols)):
         b = f"_b{i}"
