@@ -96,3 +96,18 @@ def test_roster_csv_is_read_trimmed_with_blanks_as_null(spark, tmp_path):
         spark, str(path), {"accountId": "account_id"}).collect())
     assert got == [("ABC000001", "Ann Lee", None, None, "Uni, North"),
                    ("ABC000002", "Bo", "bo_1", "https://b.example", "Ünï")]
+
+
+def test_window_and_range_positions_agree(spark):
+    from pyspark.sql import functions as F
+
+    from tierboard.operators.positions import ordered_positions
+
+    df = spark.createDataFrame([(g % 3, f"k{(g * 37) % 101:03d}", g % 7 or None) for g in range(90)],
+                               "grp int, key string, v int")
+    for groups in ([], ["grp"]):
+        args = (df, groups, [F.col("key").asc()])
+        kw = dict(out="p", group_counts={"n": None, "nv": "v"})
+        a = sorted(map(tuple, ordered_positions(*args, **kw).collect()))
+        b = sorted(map(tuple, ordered_positions(*args, **kw, window_limit=0).collect()))
+        assert a == b

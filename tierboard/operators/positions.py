@@ -12,6 +12,9 @@ group) pair: at most ``partitions + groups`` rows, which is what makes it safe
 to broadcast when the groups are few (dates, a single global order).  For many
 small groups, a plain window is the better tool.
 
+Groups are counted first: when none holds more than ``window_limit`` rows, a
+plain window per group numbers them (one task sorts at most that many rows).
+
 Two materialisations in the shared checkpoint folder keep this exact: the
 input, so the upstream plan runs once for both the range sampling and the
 shuffle; and the range-partitioned rows, so tallies and positions are computed
@@ -28,10 +31,15 @@ from pyspark.sql import functions as F
 from tierboard.session import cut_lineage
 
 
+# Largest group numbered by a plain window (one task sorts the group).
+WINDOW_LIMIT = 1_000_000
+
+
 def ordered_positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
                       out: str = "position", group_counts: Mapping[str, str | None] | None = None,
                       num_partitions: int | None = None,
-                      materialize_input: bool = True) -> DataFrame:
+                      materialize_input: bool = True,
+                      window_limit: int = WINDOW_LIMIT) -> DataFrame:
     """Add ``out``: the 1-based position of each row in its group under ``order``.
 
     ``group_counts`` maps new column names to a column whose non-null values
@@ -45,6 +53,11 @@ def ordered_positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts_spec = dict(group_counts or {})
     source = cut_lineage(df) if materialize_input else df
+    if window_limit > 0:
+        sizes = source.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_size"))
+        biggest = sizes.agg(F.max("_size")).first()[0] or 0
+        if biggest <= window_limit:
+            return _window_positions(source, group_cols, order, out, counts_spec)
     sort_spec = [F.col(g).asc() for g in group_cols] + list(order)
     ranged = (source.repartitionByRange(n, *sort_spec)
               .sortWithinPartitions(*sort_spec)
@@ -66,3 +79,13 @@ def ordered_positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[
     positioned = ranged.join(F.broadcast(offsets), ["_pid", *group_cols], "inner")
     pos = (F.col("_seq") - F.col("_first") + F.col("_before") + 1).cast("int")
     return positioned.withColumn(out, pos).drop("_pid", "_seq", "_first", "_before")
+
+
+def _window_positions(source: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
+                      out: str, counts_spec: Mapping[str, str | None]) -> DataFrame:
+    """Positions from a window per group, for groups within the counted bound."""
+    whole = Window.partitionBy(*group_cols)
+    ordered = whole.orderBy(*order)
+    totals = [(F.count(F.lit(1)) if c is None else F.count(c)).over(whole).alias(name)
+              for name, c in counts_spec.items()]
+    return source.select("*", *totals, F.row_number().over(ordered).cast("int").alias(out))

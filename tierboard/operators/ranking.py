@@ -124,7 +124,7 @@ def _positions_on_scoring_dates(field: DataFrame, key: str, materialized: bool =
     else:
         pos = ordered_positions(source, ["date"], order, out="_pos",
                                 group_counts={"_n": None, "_n_sharpe": "sharpe"},
-                                materialize_input=False)
+                                materialize_input=False, window_limit=0)
     return pos.filter(F.col("_n_sharpe") > 0).drop("_n_sharpe")
 
 
