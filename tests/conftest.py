@@ -10,7 +10,7 @@ import tempfile
 
 import pytest
 
-from tierboard.session import build_session, ensure_checkpoint_dir
+from tierboard.session import build_session
 
 
 def data_dir(name: str) -> str:
@@ -21,9 +21,7 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    session = build_session("local[4]", 4)
-    ensure_checkpoint_dir(session, os.path.join(scratch, "checkpoints"))
-    yield session
+    yield build_session("local[4]", 4, checkpoint_dir=os.path.join(scratch, "checkpoints"))
 
 
 @pytest.fixture(scope="session")

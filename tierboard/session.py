@@ -1,8 +1,7 @@
 """Session helpers: building a local session and finding the checkpoint folder.
 
-On a cluster the session is created by the platform and already names a shared
-checkpoint folder in ``spark.checkpoint.dir``; the library only reads it.  A
-folder is set here only when a caller builds its own session and none is set.
+On a cluster the session is created by the platform and names a shared checkpoint
+folder in ``spark.checkpoint.dir``; the library reads that setting.
 """
 
 from __future__ import annotations
@@ -23,39 +22,27 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint_dir:
-        ensure_checkpoint_dir(spark, checkpoint_dir)
     return spark
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder; only when none is set, use ``fallback``."""
-    sc = spark.sparkContext
-    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not current:
-        sc.setCheckpointDir(fallback)
-    return checkpoint_root(spark)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session.
+    """The shared folder for checkpoints and intermediate tables.
 
-    Raises when none is configured: a machine-local default would not survive
-    the loss of an executor on a cluster.
+    It is the one that the session names in ``spark.checkpoint.dir``; where none is
+    named, a folder below the warehouse, which every executor reaches as well.
     """
     sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = sc.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder that every "
-            "executor can reach before running jobs that cut lineage")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path
