@@ -131,7 +131,8 @@ def rule_ablations(ledger: DataFrame, policy: Policy) -> DataFrame:
 def keep_good(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The rows whose text passes the policy, with their columns as they are."""
     failures = fresh(docs, "failures")
-    judged = docs.withColumn(failures, bind(measurements(F.col("text")), failure_bits))
+    bits = F.coalesce(bind(measurements(F.col("text")), failure_bits), F.lit(0))  # never null, so not checked for it
+    judged = docs.withColumn(failures, bits)
     return judged.where(passes(F.col(failures), policy)).drop(failures)
 
 
