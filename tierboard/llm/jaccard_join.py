@@ -21,10 +21,12 @@ component; rows with the same doc_id are linked.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -73,7 +75,7 @@ def document_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = shared.value
         for batch in batches:
-            sizes, first, second, bitmaps, prefixes = [], [], [], [], []
+            sizes, first, second, bitmaps, prefixes, names = [], [], [], [], [], []
             for s in shingle_sets(batch.column("text"), size):
                 n = len(s)
                 keep = n - -(-percent * n // 100) + 1 if n else 0
@@ -85,6 +87,7 @@ def document_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 odd = np.bincount((s & np.uint64(BITMAP - 1)).astype(np.int64), minlength=BITMAP) & 1
                 bitmaps.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
                 prefixes.append(np.sort(np.partition(order, keep - 1)[:keep] if keep else order).view(np.int64))
+                names.append(int.from_bytes(hashlib.blake2b(prefixes[-1].tobytes(), digest_size=8).digest(), "little"))
             lengths = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
             values = np.concatenate(prefixes) if prefixes else np.empty(0, np.int64)
             yield pa.record_batch({
@@ -92,10 +95,13 @@ def document_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 "sum1": pa.array(np.array(first, np.uint64).view(np.int64)),
                 "sum2": pa.array(np.array(second, np.uint64).view(np.int64)),
                 **{b: pa.array(np.array([x[i] for x in bitmaps], np.int64)) for i, b in enumerate(_BITS)},
+                "least": pa.array([int(x[0]) if len(x) else 0 for x in prefixes], pa.int64()),
+                "prefix_hash": pa.array(np.array(names, np.uint64).view(np.int64)),
                 "prefix": pa.ListArray.from_arrays(pa.array(lengths), pa.array(values))})
 
     bits = "".join(f", {b} long" for b in _BITS)
-    return stored(texts.mapInArrow(describe, f"doc_id long, n long, sum1 long, sum2 long{bits}, prefix array<long>"))
+    return stored(texts.mapInArrow(describe, f"doc_id long, n long, sum1 long, sum2 long{bits}, "
+                                  "least long, prefix_hash long, prefix array<long>"))
 
 
 def _could_link(a: str, b: str, percent: int, places: bool = False) -> Column:
@@ -113,17 +119,17 @@ def _near_bitmaps(a: str, b: str, percent: int) -> Column:
     return differ <= total - 2 * F.ceil(percent * total / F.lit(float(100 + percent)) - 1e-6)
 
 
-def _repeated_tokens(nodes: DataFrame) -> DataFrame:
-    """``group``, ``n``, ``token`` and ``place`` of prefix shingles that several groups have."""
-    groups = nodes.where("node = group").select("group", "n", "n_docs", "prefix")
-    n_tokens = groups.agg(F.sum(F.size("prefix"))).first()[0] or 0
-    bits = int(np.clip(np.ceil(np.log2(16 * n_tokens + 1)), 20, 31))
+def _repeated_tokens(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``group``, ``n``, ``token``, ``place`` and ``hub`` of prefix shingles that several groups have.
+
+    A sketch first drops shingles that only one document has in its prefix; these are most.
+    """
+    n_tokens = sets.agg(F.sum(F.size("prefix"))).first()[0] or 0
 
     def prefixes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield batch.column("prefix").flatten().to_numpy(zero_copy_only=False).view(np.uint64)
 
-    shared = nodes.sparkSession.sparkContext.broadcast(
-        count_sketch(groups.select("prefix"), prefixes, bits, 2, lambda c: np.packbits(c > 1)))
+    shared, bits = _bitmap(sets.select("prefix"), prefixes, n_tokens, least=2)
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,18 +139,25 @@ def _repeated_tokens(nodes: DataFrame) -> DataFrame:
             rows = np.repeat(np.arange(len(counts)), counts)
             place = np.arange(len(tokens)) - np.repeat(np.cumsum(counts) - counts, counts)
             at = np.flatnonzero(has_bit(shared.value, cells_of(tokens.view(np.uint64), bits, 2)))
-            kept = batch.select(["group", "n", "n_docs"]).take(pa.array(rows[at]))
-            yield pa.RecordBatch.from_arrays(
-                [*kept.columns, pa.array(tokens[at]), pa.array(place[at].astype(np.int64))],
-                names=["group", "n", "n_docs", "token", "place"])
+            yield pa.record_batch({"group": batch.column("doc_id").take(pa.array(rows[at])),
+                                   "token": pa.array(tokens[at]), "place": pa.array(place[at].astype(np.int64))})
 
-    maybe = stored(groups.mapInArrow(repeated, "group long, n long, n_docs long, token long, place long"))
+    groups = nodes.where("node = group").select("group", "n", "n_docs")
+    maybe = stored(sets.select("doc_id", "prefix").mapInArrow(repeated, "group long, token long, place long")
+                   .join(groups, "group"))
     hubs = maybe.groupBy("token").agg(F.count(F.lit(1)).alias("n_groups"),
                                       F.max(F.struct("n_docs", -F.col("group"))).alias("top"))
     hubs = hubs.where("n_groups > 1").select("token", (-F.col("top.col2")).alias("hub"))
     return stored(maybe.join(hubs, "token"))
 
 
+def _bitmap(rows: DataFrame, values: Callable, n: int, least: int) -> tuple[Broadcast, int]:
+    """A broadcast bitmap, of 256 MB at most, of the values that occur ``least`` times (and a few others)."""
+    bits = int(np.clip(np.ceil(np.log2(16 * n + 1)), 20, 31))
+    sketch = count_sketch(rows, values, bits, 2, lambda c: np.packbits(c >= least))
+    return rows.sparkSession.sparkContext.broadcast(sketch), bits
+
+
 @F.arrow_udf(BooleanType())
 def _linked(a: pa.Array, b: pa.Array, percent: pa.Array) -> pa.Array:
     need = percent[0].as_py() if len(percent) else 0
@@ -162,25 +175,31 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """``doc_id``, ``n_shingles`` and ``component_id``, the least doc_id that links lead to."""
     sets = document_sets(docs, size, percent)
     key = ["sum1", "sum2", "n"]
-    distinct = sets.where("n > 0").groupBy(*key).agg(
-        F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("n_docs"),
-        *[F.first(c).alias(c) for c in (*_BITS, "prefix")])
-    distinct = stored(distinct.withColumn("prefix_hash", F.xxhash64("prefix")).withColumn("least", F.col("prefix")[0]))
     group_key = ["n", "least", "prefix_hash"]
+    distinct = stored(sets.where("n > 0").groupBy(*key).agg(
+        F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("n_docs"),
+        *[F.first(c).alias(c) for c in (*_BITS, *group_key[1:])]))
     groups = distinct.groupBy(*group_key).agg(F.min("node").alias("group"), F.count(F.lit(1)).alias("n_nodes"))
     nodes = stored(distinct.join(groups, group_key))
 
-    tokens = _repeated_tokens(nodes)
+    tokens = _repeated_tokens(sets, nodes)
     crowded = nodes.where("n_nodes > 1").select("group").union(tokens.select("group")).distinct()
     members = stored(nodes.join(crowded, "group").select("node", "group", "n", *_BITS))
 
+    def ids(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        yield batch.column("node").to_numpy().view(np.uint64)
+
+    wanted, bits = _bitmap(members.select("node"), ids, members.count(), least=1)
+
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [s.tobytes() for s in shingle_sets(batch.column("text"), size)]
-            yield pa.record_batch({"node": batch.column("node"), "shingles": pa.array(found, pa.binary())})
+            node = batch.column("node").to_numpy()
+            at = pa.array(np.flatnonzero(has_bit(wanted.value, cells_of(node.view(np.uint64), bits, 2))))
+            found = [s.tobytes() for s in shingle_sets(batch.column("text").take(at), size)]
+            yield pa.record_batch({"node": batch.column("node").take(at), "shingles": pa.array(found, pa.binary())})
 
-    texts = docs.join(members.select("node"), docs["doc_id"] == members["node"], "left_semi")
-    whole = stored(texts.select(F.col("doc_id").cast("long").alias("node"), "text")
+    # The bitmap picks the members' texts where they are read, so texts are not shuffled.
+    whole = stored(docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("node"), "text")
                    .mapInArrow(shingles, "node long, shingles binary"))
 
     def verified(pairs: DataFrame) -> DataFrame:
