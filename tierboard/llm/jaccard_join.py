@@ -6,8 +6,8 @@ frequent in the corpus come last; two linked documents then share one of the fir
 shingles, the prefix.
 
 1. Documents with equal sets are one *node*; nodes with equal prefix and size are one *group*.
-2. Every group is compared with the largest group at each of its prefix shingles, and every
-   node with the first of its group.  That is linear in the input, and joins the bulk of large
+2. Each prefix shingle has a hub, the largest group there.  Every group is compared with the hub
+   that it meets most often, and every node with the first of its group.  That is linear in the input, and joins the bulk of large
    families of copies.
 3. What is still apart meets in pairs of groups, filtered by size, by place in the prefix and,
    for their members, by bitmaps that bound the difference of two sets from below.  Pairs
@@ -203,10 +203,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                    .mapInArrow(shingles, "node long, shingles binary"))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) of nodes whose whole sets link."""
-        left = whole.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-        right = whole.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-        return pairs.join(left, "a").join(right, "b").where(_linked("left", "right", F.lit(percent))).select("a", "b")
+        """The pairs (a, b) of nodes whose whole sets link; each pair's two sets meet in one shuffle."""
+        ends = stored(pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node")))
+        sets = F.struct("node", "shingles")
+        both = whole.join(ends, "node").groupBy("a", "b").agg(F.min(sets).alias("left"), F.max(sets).alias("right"))
+        return both.where(_linked("left.shingles", "right.shingles", F.lit(percent))).select("a", "b")
 
     def described(pairs: DataFrame) -> DataFrame:
         """Pairs whose sizes and bitmaps don't rule a link out."""
@@ -214,8 +215,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         return (pairs.alias("p").join(a, F.col("p.a") == F.col("a.node")).join(b, F.col("p.b") == F.col("b.node"))
                 .where(_could_link("a", "b", percent) & _near_bitmaps("a", "b", percent)).select("p.a", "p.b"))
 
-    first = members.where("node != group").select(F.col("node").alias("a"), F.col("group").alias("b")).union(
-        tokens.where("group != hub").select("group", "hub").distinct())
+    shared = tokens.where("group != hub").groupBy("group", "hub").agg(F.count(F.lit(1)).alias("n"))
+    closest = shared.groupBy("group").agg((-F.max(F.struct("n", -F.col("hub")))["col2"]).alias("hub"))
+    first = members.where("node != group").select(F.col("node").alias("a"), F.col("group").alias("b")).union(closest)
     links = stored(verified(described(first)))
     reached = connected_components(links)
     placed = stored(members.join(reached, "node", "left").withColumn("component", F.coalesce("component", "node")))
@@ -236,9 +238,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
              .join(b, (F.col("p.h") == F.col("b.group")) & (F.col("a.component") != F.col("b.component"))
                    & ((F.col("p.g") != F.col("p.h")) | (F.col("a.node") < F.col("b.node")))
                    & _could_link("a", "b", percent) & _near_bitmaps("a", "b", percent))
-             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"),
-                     F.col("a.component").alias("from"), F.col("b.component").alias("to")))
-    late = stored(verified(apart.select("a", "b")))
+             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
+    late = stored(verified(apart.distinct()))
     of = placed.select("node", "component")
     bridges = late.join(of.toDF("a", "from"), "a").join(of.toDF("b", "to"), "b").select(
         F.col("from").alias("a"), F.col("to").alias("b"))
