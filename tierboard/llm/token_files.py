@@ -13,7 +13,7 @@ each task then encodes every distinct word once, not every word.
 from __future__ import annotations
 
 import os
-import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +26,7 @@ from tierboard.llm.tables import stored
 from tierboard.llm.token_blocks import TokenFile, pack
 
 FILE_IDS = 1 << 20
-TEXT_BYTES = 16 << 20
+TEXT_BYTES = 4 << 20
 KNOWN_WORDS = 400_000
 
 _encoders: dict[int, "WordEncoder"] = {}
@@ -39,11 +39,11 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._known: dict[str, np.ndarray] = {}
+        self._known: dict[str, bytes] = {}
 
-    def _ids(self, words: list[str]) -> list[np.ndarray]:
+    def _ids(self, words: list[str]) -> list[bytes]:
         new = [w for w in words if w not in self._known]
-        found = {w: np.array(e.ids, np.uint32) for w, e in
+        found = {w: array("I", e.ids).tobytes() for w, e in
                  zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True)}
         out = [found[w] if w in found else self._known[w] for w in words]
         room = KNOWN_WORDS - len(self._known)
@@ -54,8 +54,8 @@ class WordEncoder:
         """Ids of all texts on end, each followed by ``end_id``; the length of each."""
         lists = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
         words = lists.flatten().dictionary_encode()
-        ids = self._ids(words.dictionary.to_pylist()) + [np.array([end_id], np.uint32)]
-        sizes = np.array([len(x) for x in ids])
+        ids = self._ids(words.dictionary.to_pylist()) + [array("I", [end_id]).tobytes()]
+        sizes = np.array([len(x) for x in ids]) // 4
         first = np.cumsum(sizes) - sizes
         counts = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
         ends = np.cumsum(counts)
@@ -63,7 +63,7 @@ class WordEncoder:
         n = sizes[order]
         at = np.cumsum(n)
         places = np.arange(at[-1] if len(at) else 0) - np.repeat(at - n - first[order], n)
-        return np.concatenate(ids)[places], np.diff(at[ends + np.arange(len(ends))], prepend=0)
+        return np.frombuffer(b"".join(ids), np.uint32)[places], np.diff(at[ends + np.arange(len(ends))], prepend=0)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
