@@ -16,7 +16,6 @@ CASES = {
     "participant_summary": reports_sql.PARTICIPANT_SUMMARY,
     "panel_mismatches": reports_sql.PANEL_MISMATCHES,
     "trader_history": reports_sql.TRADER_HISTORY,
-    "trader_correlations": reports_sql.TRADER_CORRELATIONS,
     "latest_scoreboard": reports_sql.LATEST_SCOREBOARD,
 }
 

@@ -98,16 +98,17 @@ def test_roster_csv_is_read_trimmed_with_blanks_as_null(spark, tmp_path):
                    ("ABC000002", "Bo", "bo_1", "https://b.example", "Ünï")]
 
 
-def test_window_and_range_positions_agree(spark):
+def test_positions_match_a_plain_sort(spark):
     from pyspark.sql import functions as F
 
     from tierboard.operators.positions import ordered_positions
 
-    df = spark.createDataFrame([(g % 3, f"k{(g * 37) % 101:03d}", g % 7 or None) for g in range(90)],
-                               "grp int, key string, v int")
-    for groups in ([], ["grp"]):
-        args = (df, groups, [F.col("key").asc()])
-        kw = dict(out="p", group_counts={"n": None, "nv": "v"})
-        a = sorted(map(tuple, ordered_positions(*args, **kw).collect()))
-        b = sorted(map(tuple, ordered_positions(*args, **kw, window_limit=0).collect()))
-        assert a == b
+    rows = [(g % 3, f"k{(g * 37) % 101:03d}", g % 7 or None) for g in range(90)]
+    df = spark.createDataFrame(rows, "grp int, key string, v int")
+    got = ordered_positions(df, ["grp"], [F.col("key").asc()], out="p", group_counts={"n": None, "nv": "v"})
+    for group in range(3):
+        inside = sorted(r for r in rows if r[0] == group)
+        known = sum(r[2] is not None for r in inside)
+        want = [(*r, i + 1, len(inside), known) for i, r in enumerate(inside)]
+        found = got.where(F.col("grp") == group).select("grp", "key", "v", "p", "n", "nv").orderBy("p")
+        assert [tuple(r) for r in found.collect()] == want

@@ -211,11 +211,8 @@ def test_ties_need_equal_return_and_sharpe(spark):
 
 
 @pytest.mark.parametrize("n", [7, 23, 41])
-def test_window_and_range_numbering_agree(spark, n):
+def test_tiers_match_a_plain_sort(spark, n):
     field = _field(spark, n, sharpe=lambda i: (i * 7919 % 13) / 10 if i % 5 else None)
-    by_window = sorted(map(tuple, R.daily_standings(field).collect()))
-    by_range = sorted(map(tuple, R.daily_standings(field, window_limit=0).collect()))
-    assert by_window == by_range
-    w = sorted(map(tuple, R.assign_brackets(field, 10).collect()))
-    r = sorted(map(tuple, R.assign_brackets(field, 10, window_limit=0).collect()))
-    assert w == r
+    rows = sorted(field.collect(), key=lambda r: (r.gmrr is None, -(r.gmrr or 0), r.account_id))
+    want = {r.trader_name: at // 10 + 1 for at, r in enumerate(rows)}
+    assert {r.trader_name: r.tier for r in R.daily_standings(field).collect()} == want

@@ -17,7 +17,7 @@ NEG_INF = float("-inf")
 # only spaces.
 _WHITE_SPACE = " \t\n\r\f\u000b"
 # A plain decimal number: optional minus sign, digits, optional fraction.
-_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def col_(c: str | Column) -> Column:

@@ -296,21 +296,20 @@ def benchmark_fit(scored: DataFrame, config: ContestConfig = DEFAULT,
                     round_half_away("_s", places).alias("beta")))
 
 
-def pair_correlations(returns: DataFrame, min_dates: int = 3) -> DataFrame:
-    """Pearson correlation of every pair of accounts in ``returns`` over shared dates.
+def index_correlations(nav: DataFrame, index_closes: DataFrame, symbols: Sequence[str],
+                       config: ContestConfig = DEFAULT, min_dates: int = 3) -> DataFrame:
+    """account_id, symbol, n_dates and the Pearson correlation of account and index returns.
 
-    The pair count is quadratic in the accounts given, so callers pass a
-    bounded cohort.  Pairs where either side is constant are left out.
+    One grouped pass per account with the symbols as columns; null below
+    ``min_dates`` shared dates or where either side never changes.
     """
-    x = returns.filter(F.col("daily_return").isNotNull()).select(
-        "date", F.col("account_id").alias("account_a"), F.col("daily_return").alias("_x"))
-    y = returns.filter(F.col("daily_return").isNotNull()).select(
-        "date", F.col("account_id").alias("account_b"), F.col("daily_return").alias("_y"))
-    pairs = x.join(y, "date").filter(F.col("account_a") < F.col("account_b"))
-    agg = pairs.groupBy("account_a", "account_b").agg(
-        F.count(F.lit(1)).alias("n_dates"),
-        F.covar_samp("_x", "_y").alias("_c"),
-        F.stddev_samp("_x").alias("_sx"), F.stddev_samp("_y").alias("_sy"))
-    return (agg.filter((F.col("n_dates") >= min_dates) & (F.col("_sx") > 0) & (F.col("_sy") > 0))
-            .select("account_a", "account_b", "n_dates",
-                    (F.col("_c") / (F.col("_sx") * F.col("_sy"))).alias("correlation")))
+    rets = _returns_on_all_symbols(nav, index_closes, symbols, config)
+    stats = []
+    for i in range(len(symbols)):
+        r, b = F.when(F.col(f"_b{i}").isNotNull(), F.col("_r")), F.when(F.col("_r").isNotNull(), F.col(f"_b{i}"))
+        moves = (F.min(r) < F.max(r)) & (F.min(b) < F.max(b))
+        n = F.regr_count("_r", f"_b{i}")
+        correlation = F.try_divide(F.covar_samp(r, b), F.stddev_samp(r) * F.stddev_samp(b))
+        stats.append(F.struct(F.lit(symbols[i]).alias("symbol"), n.alias("n_dates"),
+                              F.when(moves & (n >= min_dates), correlation).alias("correlation")))
+    return rets.groupBy("account_id").agg(F.array(*stats).alias("_all")).select("account_id", F.inline("_all"))

@@ -4,10 +4,9 @@ Each scoring date, participants are sorted by geometric mean return and cut
 into tiers of ``tier_size``; inside a tier they are ordered by Sharpe ratio.
 Two stages keep a tiny return with an even tinier volatility from winning.
 
-Plan shape: each date's field is counted first (one row per date).  A field
-within ``WINDOW_LIMIT`` rows is numbered by a window per date; a larger one is
-range-partitioned on ``(date, -gmrr, account_id)`` (see ``positions``), so a
-date with millions of traders is spread over many tasks.  Ordering inside a tier is a window over
+Plan shape: each date's field is range-partitioned on ``(date, -gmrr, account_id)``
+(see ``positions``), so a date with millions of traders is spread over many
+tasks.  Ordering inside a tier is a window over
 ``(date, tier)``, whose groups hold at most ``tier_size`` rows (a bracket at
 most ``2 * size - 1``).  Per-date tallies are grouped aggregates; the list of
 dates they produce is bounded by the calendar and broadcast.
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 
 from tierboard.config import DEFAULT, ContestConfig
 from tierboard.operators.positions import ordered_positions
-from tierboard.session import cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -95,46 +93,26 @@ def _sharpe_then(position: str):
     return [F.col("sharpe").desc_nulls_last(), F.col(position).asc()]
 
 
-# Largest one-day field ranked with a plain window (one task sorts the day).
-# Above it, positions come from range partitioning over many tasks.
-WINDOW_LIMIT = 1_000_000
-
-
-def _positions_on_scoring_dates(field: DataFrame, key: str, materialized: bool = False,
-                                window_limit: int = WINDOW_LIMIT) -> DataFrame:
+def _positions_on_scoring_dates(field: DataFrame, key: str, materialized: bool = False) -> DataFrame:
     """Number each date's rows by ``key`` descending (ties by account) and drop
     dates where nobody has a Sharpe ratio; adds ``_pos`` and the date's ``_n``.
 
     ``materialized`` says the field already reads from a checkpoint (or a
     written table), so it need not be materialised again before numbering.
-    The per-date sizes (one row per date) are counted first: when no date
-    holds more than ``window_limit`` rows, a window per date is bounded and
-    cheapest; otherwise the range-partitioned numbering spreads a date over
-    many tasks.
     """
-    source = field if materialized else cut_lineage(field)
     order = [F.col(key).desc_nulls_last(), F.col("account_id").asc()]
-    sizes = source.groupBy("date").agg(F.count(F.lit(1)).alias("_n"),
-                                       F.count("sharpe").alias("_n_sharpe"))
-    biggest = sizes.agg(F.max("_n")).first()[0] or 0
-    if biggest <= window_limit:
-        by_day = Window.partitionBy("date").orderBy(*order)
-        pos = (source.join(F.broadcast(sizes.filter(F.col("_n_sharpe") > 0)), "date")
-               .withColumn("_pos", F.row_number().over(by_day)))
-    else:
-        pos = ordered_positions(source, ["date"], order, out="_pos",
-                                group_counts={"_n": None, "_n_sharpe": "sharpe"},
-                                materialize_input=False, window_limit=0)
+    pos = ordered_positions(field, ["date"], order, out="_pos",
+                            group_counts={"_n": None, "_n_sharpe": "sharpe"},
+                            materialize_input=not materialized)
     return pos.filter(F.col("_n_sharpe") > 0).drop("_n_sharpe")
 
 
-def assign_tiers(field: DataFrame, tier_size: int = 10, materialized: bool = False,
-                 window_limit: int = WINDOW_LIMIT) -> DataFrame:
+def assign_tiers(field: DataFrame, tier_size: int = 10, materialized: bool = False) -> DataFrame:
     """Tiers of ``tier_size`` by gmrr (ties by account), Sharpe order inside a tier.
 
     Only scoring dates (some participant has a Sharpe ratio) are ranked.
     """
-    pos = _positions_on_scoring_dates(field, "gmrr", materialized, window_limit)
+    pos = _positions_on_scoring_dates(field, "gmrr", materialized)
     tiered = pos.withColumn("tier", (F.floor((F.col("_pos") - 1) / tier_size) + 1).cast("int"))
     in_tier = Window.partitionBy("date", "tier").orderBy(*_sharpe_then("_pos"))
     return (tiered.withColumn("tier_rank", F.row_number().over(in_tier))
@@ -145,17 +123,14 @@ def assign_tiers(field: DataFrame, tier_size: int = 10, materialized: bool = Fal
 
 
 def daily_standings(pm: DataFrame, config: ContestConfig = DEFAULT,
-                    dates: DataFrame | None = None, materialized: bool = False,
-                    window_limit: int = WINDOW_LIMIT) -> DataFrame:
+                    dates: DataFrame | None = None, materialized: bool = False) -> DataFrame:
     """Standings of every scoring date (or of ``dates`` only)."""
-    return assign_tiers(day_field(pm, dates), config.tier_size, materialized,
-                        window_limit).select(*STANDINGS_COLUMNS)
+    return assign_tiers(day_field(pm, dates), config.tier_size, materialized).select(*STANDINGS_COLUMNS)
 
 
-def assign_brackets(pm: DataFrame, size: int = 10, materialized: bool = False,
-                    window_limit: int = WINDOW_LIMIT) -> DataFrame:
+def assign_brackets(pm: DataFrame, size: int = 10, materialized: bool = False) -> DataFrame:
     """Variant ranking: brackets by excess return; the remainder joins the last full bracket."""
-    pos = _positions_on_scoring_dates(pm, "excess_return", materialized, window_limit)
+    pos = _positions_on_scoring_dates(pm, "excess_return", materialized)
     last_full = F.greatest(F.floor(F.col("_n") / size), F.lit(1))
     bracketed = pos.withColumn("bracket", F.least(F.floor((F.col("_pos") - 1) / size) + 1,
                                                    last_full).cast("int"))

@@ -21,7 +21,7 @@ from tierboard.sources import nav as N
 from tierboard.sources import quotes as Q
 from tierboard.session import cut_lineage
 from tierboard.sources.roster import KEY_COLUMNS, ROSTER_COLUMNS, clean_roster
-from tierboard.sources.tables import read_table, spread_scan
+from tierboard.sources.tables import read_table
 
 
 class ContestData:
@@ -36,7 +36,7 @@ class ContestData:
     # ---- landed inputs --------------------------------------------------
     @cached_property
     def nav_rows(self) -> DataFrame:
-        return spread_scan(self.table("nav_rows", N.RAW_COLUMNS))
+        return self.table("nav_rows", N.RAW_COLUMNS)
 
     @cached_property
     def quotes(self) -> DataFrame:
@@ -109,6 +109,6 @@ class ContestData:
     def participant_profiles(self) -> DataFrame:
         """website and organization of each participant's roster row."""
         prof = self.roster.filter(F.col("account_id").isNotNull()).groupBy(
-            "account_id", "trader_name").agg(F.max("website").alias("website"),
-                                             F.max("organization").alias("organization"))
+            "account_id", "trader_name").agg(F.max(F.struct("website", "organization")).alias("p")).select(
+            "account_id", "trader_name", "p.*")  # both fields from one row
         return self.ranked_traders.join(prof, ["account_id", "trader_name"], "left")

@@ -19,8 +19,10 @@ last_fits AS (
 
 # Each participant's report rows: metrics, that day's rank and profile.
 REPORTS_CTE = STANDINGS_CTE + r""",
-prof AS (SELECT account_id, trader_name, max(website) AS website, max(organization) AS organization
-         FROM roster_clean WHERE account_id IS NOT NULL GROUP BY account_id, trader_name),
+prof AS (SELECT account_id, trader_name, website, organization
+         FROM roster_clean WHERE account_id IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY account_id, trader_name
+                                    ORDER BY website DESC NULLS LAST, organization DESC NULLS LAST) = 1),
 reports AS (
   SELECT pm.*, s.tier, s.tier_rank, s.rank_label, s.overall_rank, prof.website, prof.organization
   FROM pm
@@ -138,28 +140,6 @@ SELECT date, nav, daily_return, gmrr, vol, sharpe, rank_label, overall_rank FROM
 WHERE trader_name = (SELECT trader_name FROM latest WHERE overall_rank = 1)
 ORDER BY date DESC"""
 
-TRADER_CORRELATIONS = "WITH " + REPORTS_CTE + r""",
-cohort AS (SELECT account_id FROM latest WHERE overall_rank <= 100),
-cr AS (SELECT account_id, date, r FROM rets
-       WHERE r IS NOT NULL AND account_id IN (SELECT account_id FROM cohort)),
-pair_stats AS (
-  SELECT a.account_id AS account_a, b.account_id AS account_b, count(*) AS n_dates,
-         covar_samp(a.r, b.r) AS cv, stddev_samp(a.r) AS sa, stddev_samp(b.r) AS sb
-  FROM cr a JOIN cr b ON a.date = b.date AND a.account_id < b.account_id
-  GROUP BY 1, 2
-),
-corr AS (SELECT account_a, account_b, n_dates, cv / (sa * sb) AS correlation FROM pair_stats
-         WHERE n_dates >= 3 AND sa > 0 AND sb > 0),
-by_category AS (
-  SELECT 'positive' AS category, *, row_number() OVER (ORDER BY -correlation, account_a, account_b) AS position FROM corr
-  UNION ALL
-  SELECT 'neutral', *, row_number() OVER (ORDER BY abs(correlation), account_a, account_b) FROM corr
-  UNION ALL
-  SELECT 'negative', *, row_number() OVER (ORDER BY correlation, account_a, account_b) FROM corr
-)
-SELECT category, CAST(position AS INTEGER) AS position, account_a, account_b, n_dates, correlation
-FROM by_category WHERE position <= 5"""
-
 EXCESS_SHARPE_REPORT = "WITH " + RETURNS_CTE + "," + CLEAN_ROSTER_CTE + "," + RATES_CTE + r""",
 rr AS (
   SELECT r0.account_id, r0.r, q.rate_pct / 100 / 252 AS rf
@@ -183,7 +163,9 @@ scored AS (
          ELSE excess_gmrr / vol END AS sharpe
   FROM sc
 ),
-roster_rows AS (SELECT DISTINCT * FROM roster_clean WHERE account_id IS NOT NULL)
+roster_rows AS (SELECT * FROM roster_clean WHERE account_id IS NOT NULL
+                QUALIFY row_number() OVER (PARTITION BY account_id
+                                           ORDER BY trader_name DESC NULLS LAST, organization DESC NULLS LAST) = 1)
 SELECT coalesce(s.account_id, r.account_id) AS account_id, r.trader_name, r.organization,
        s.excess_gmrr, s.vol, s.sharpe
 FROM scored s FULL OUTER JOIN roster_rows r ON r.account_id = s.account_id

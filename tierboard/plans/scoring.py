@@ -167,7 +167,8 @@ def excess_sharpe_report(spark: SparkSession, root: str, config: ContestConfig =
     ret = M.returns_after_first(data.nav, config)
     rf = RT.daily_risk_free(ret.select("date"), parse_yield_pages(spark, root), config)
     scored = M.excess_sharpe(ret.join(F.broadcast(rf), "date", "left"))
-    roster = data.roster.filter(F.col("account_id").isNotNull()).distinct()
+    roster = data.roster.filter(F.col("account_id").isNotNull()).groupBy("account_id").agg(
+        F.max(F.struct("trader_name", "organization")).alias("r")).select("account_id", "r.*")
     joined = scored.join(roster, "account_id", "full")
     return (joined.filter(is_finite("sharpe"))
             .select("account_id", "trader_name", "organization", "excess_gmrr", "vol", "sharpe")

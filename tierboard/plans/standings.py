@@ -354,31 +354,13 @@ def panel_mismatches(spark: SparkSession, root: str, config: ContestConfig = DEF
             .filter((F.size("missing") > 0) & (F.size("missing") < len(PANELS))))
 
 
-def trader_correlations(spark: SparkSession, root: str, cohort: list[str] | None = None,
-                        cohort_size: int = 100, k: int = 5,
-                        config: ContestConfig = DEFAULT) -> DataFrame:
-    """Most positive, nearest-zero and most negative return correlations in a cohort.
-
-    The pair count grows with the square of the cohort, so the cohort is an
-    explicit, bounded parameter (default: the best ``cohort_size`` of the
-    latest standings).
-    """
+def index_correlations(spark: SparkSession, root: str, config: ContestConfig = DEFAULT) -> DataFrame:
+    """How closely each participant's daily returns follow each index."""
     data = ContestData(spark, root, config)
-    if cohort is None:
-        names = data.latest_standings().filter(F.col("overall_rank") <= cohort_size).select("trader_name")
-    else:
-        names = spark.createDataFrame([(n,) for n in cohort], "trader_name string")
-    accounts = data.ranked_traders.join(F.broadcast(names), "trader_name", "left_semi").select("account_id")
-    rets = (data.participant_metrics.select("account_id", "date", "daily_return")
-            .join(F.broadcast(accounts), "account_id", "left_semi"))
-    pairs = M.pair_correlations(rets)
-    cats = {"positive": -F.col("correlation"), "neutral": F.abs("correlation"),
-            "negative": F.col("correlation")}
-    out = None
-    for cat, key in cats.items():
-        w = Window.partitionBy(F.lit(cat)).orderBy(key, "account_a", "account_b")
-        part = (pairs.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= k)
-                .select(F.lit(cat).alias("category"), F.col("position").cast("int").alias("position"),
-                        "account_a", "account_b", "n_dates", "correlation"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    symbols = data.symbols()
+    every = data.participants.select("trader_name", "account_id",
+                                     F.explode(F.lit(symbols).cast("array<string>")).alias("symbol"))
+    found = M.index_correlations(data.nav, data.index_closes, symbols, config)
+    return every.join(found, ["account_id", "symbol"], "left").select(
+        "trader_name", "symbol", "account_id", F.coalesce("n_dates", F.lit(0)).cast("bigint").alias("n_dates"),
+        "correlation")

@@ -19,19 +19,3 @@ def read_table(spark: SparkSession, root: str, name: str,
                columns: Sequence[str] | None = None) -> DataFrame:
     df = spark.read.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
-
-
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that lands in fewer tasks than the session has cores.
-
-    Parquet splits a file only between row groups, so a large table written
-    as one row group is read, validated and pre-aggregated by a single task.
-    When the scan has fewer partitions than the default parallelism, the rows
-    are spread over that many tasks first.  A table of many files already
-    yields far more partitions than cores and is left alone, so at scale this
-    adds no shuffle.  Filters and column pruning still reach the scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

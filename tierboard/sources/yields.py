@@ -35,16 +35,16 @@ def parse_yield_pages(pages: DataFrame) -> DataFrame:
     cells = rows.select(
         "page_id",
         F.transform(F.regexp_extract_all(F.col("_rows")[0], F.lit(_CELL), 1), _cell_text).alias("_head"),
-        F.posexplode(F.slice("_rows", 2, 1_000_000)).alias("_r", "_row"))
+        F.posexplode(F.slice("_rows", 2, F.size("_rows"))).alias("_r", "_row"))
     cells = cells.select(
         "page_id", "_head",
         F.transform(F.regexp_extract_all("_row", F.lit(_CELL), 1), _cell_text).alias("_vals"))
-    tenors = F.transform(F.slice("_head", 2, 1_000_000),
+    tenors = F.transform(F.slice("_head", 2, F.size("_head")),
                          lambda h: F.regexp_replace(h, r"\s+", "_"))
     long = cells.select(
         parse_us_short_date(F.col("_vals")[0]).alias("date"),
         F.explode(F.arrays_zip(tenors.alias("tenor"),
-                               F.slice("_vals", 2, 1_000_000).alias("cell"))).alias("_z"))
+                               F.slice("_vals", 2, F.size("_vals")).alias("cell"))).alias("_z"))
     value = F.col("_z.cell")
     rate = F.when(value.isNull() | (value == "") | (F.upper(value) == "N/A"),
                   F.lit(None).cast("double")).otherwise(value.try_cast("double"))
