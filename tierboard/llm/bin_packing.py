@@ -2,7 +2,8 @@
 
 A sequence holds up to ``capacity`` words.  Longer texts are cut into full sequences and a
 rest.  Texts and rests are taken longest first; each goes to the open sequence that it fills
-best, among those that hold no text of its source and none of its duplicate cluster.
+best, among those that have a place for its source and hold none of its duplicate cluster.  A
+source has one place in each sequence, or as many as it needs if it has more texts than that.
 Sequences are ordered by the room they have left and carry bitmaps of their sources and
 clusters; the search goes from the tightest fit upwards until one is compatible.
 
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 CAPACITY = 2048
 BATCH_BYTES = 24 << 20
+SLACK = 1.2  # places for a source in each sequence, over its mean number of texts there
 
 
 @dataclass
@@ -84,26 +86,34 @@ class BestFit:
 
 def pack_texts(rows: Sequence[tuple], capacity: int) -> list[Bin]:
     """Bins for rows of (doc_id, text, source, cluster); pieces are (doc_id, first word, words, text)."""
-    sources = {s: 1 << i for i, s in enumerate(dict.fromkeys(r[2] for r in rows if r[2] is not None))}
     often = [c for c, n in Counter(r[3] for r in rows).items() if n > 1]
     clusters = {c: 1 << i for i, c in enumerate(often)}  # a cluster of one can't conflict
     full, rest = [], []
     for doc, text, source, cluster in rows:
         words = (text or "").encode().split()
-        bits = sources.get(source, 0), clusters.get(cluster, 0)
         if len(words) <= capacity:
-            rest.append(((doc, 0, len(words), text or ""), *bits))
+            rest.append(((doc, 0, len(words), text or ""), source, clusters.get(cluster, 0)))
             continue
         for a in range(0, len(words), capacity):
             part = words[a:a + capacity]
             piece = (doc, a, len(part), b" ".join(part).decode())
             if len(part) == capacity:
-                full.append(Bin(0, [piece], *bits))
+                full.append(Bin(0, [piece]))
             else:
-                rest.append((piece, *bits))
+                rest.append((piece, source, clusters.get(cluster, 0)))
+
+    # A source with more texts than there are sequences has several places in each, and a bit for every place.
+    least_bins = max(1.0, sum(r[0][2] for r in rest) / capacity)
+    places = {s: -(-SLACK * n // least_bins) for s, n in Counter(r[1] for r in rest).items() if s is not None}
+    bits: dict[tuple, int] = {}
+    met: Counter = Counter()
     packer = BestFit(capacity)
     for piece, source, cluster in sorted(rest, key=lambda x: -x[0][2]):
-        packer.add(piece, piece[2], source, cluster)
+        bit = 0
+        if source is not None:
+            bit = bits.setdefault((source, met[source] % places[source]), 1 << len(bits))
+            met[source] += 1
+        packer.add(piece, piece[2], bit, cluster)
     return full + packer.bins
 
 
