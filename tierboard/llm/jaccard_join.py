@@ -7,16 +7,16 @@ shingles, the prefix.
 
 1. Documents with equal sets are one *node*; nodes with equal prefix and size are one *group*.
 2. Each prefix shingle has a hub, the largest group there.  Every group is compared with the hub
-   that it meets most often, and every node with the first of its group.  That is linear in the input, and joins the bulk of large
-   families of copies.
-3. What is still apart meets in pairs of groups, filtered by size, by place in the prefix and,
-   for their members, by bitmaps that bound the difference of two sets from below.  Pairs
-   inside one component are not looked at again.  Survivors are verified on their whole sets.
-
-No step drops a pair that could link, so components are exact up to collisions of 64-bit
-hashes.  A text without words has an empty set and links with nothing; one with fewer words
-than a shingle has its whole word sequence as its only shingle.  Rows without a doc_id get no
-component; rows with the same doc_id are linked.
+   that it meets most often, and every node with the first of its group.  That is linear in the
+   input, and joins the bulk of large families of copies.
+3. What is still apart meets in pairs of groups, filtered by size, by how much their prefixes
+   share and, for their members, by bitmaps that bound the difference of two sets from below.
+   Pairs inside one component are not looked at again.  Survivors are verified on their whole sets.
+
+No step drops a pair that could link, so components are exact up to collisions of hashes: of 64
+bits across the corpus, of 48 bits between the two texts of a pair.  A text without words has an
+empty set and links with nothing; one with fewer words than a shingle has its whole word sequence
+as its only shingle.  Rows without a doc_id get no component; rows with the same doc_id are linked.
 """
 
 from __future__ import annotations
@@ -104,11 +104,25 @@ def document_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                                   "least long, prefix_hash long, prefix array<long>"))
 
 
-def _could_link(a: str, b: str, percent: int, places: bool = False) -> Column:
-    """Can sets of these sizes share enough, given where in the prefixes they meet first?"""
-    least = F.ceil(percent * (F.col(f"{a}.n") + F.col(f"{b}.n")) / F.lit(float(100 + percent)) - 1e-6)
-    most = F.least(*[F.col(f"{x}.n") - (F.col(f"{x}.place") if places else 0) for x in (a, b)])
-    return most >= least
+def _overlap(total: Column, percent: int) -> Column:
+    """How many elements two sets that link share at least, given the sum of their sizes."""
+    return F.ceil(percent * total / F.lit(float(100 + percent)) - 1e-6)
+
+
+def _could_link(a: str, b: str, percent: int) -> Column:
+    """Can sets of these sizes share enough?"""
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    return F.least(n, m) >= _overlap(n + m, percent)
+
+
+def _share_enough(percent: int) -> Column:
+    """Can two sets of ``n`` and ``m`` elements (``n`` the fewer) link that have ``shared`` ones in both prefixes?
+
+    Up to the end of the prefix that ends first, all common elements are in both prefixes; after
+    it, there are at most as many as that set has outside its prefix.
+    """
+    rest = F.ceil(percent * F.col("m") / F.lit(100.0) - 1e-6) - 1
+    return F.col("shared") + rest >= _overlap(F.col("n") + F.col("m"), percent)
 
 
 def _near_bitmaps(a: str, b: str, percent: int) -> Column:
@@ -116,11 +130,11 @@ def _near_bitmaps(a: str, b: str, percent: int) -> Column:
     total = F.col(f"{a}.n") + F.col(f"{b}.n")
     differ = sum((F.bit_count(F.col(f"{a}.{x}").bitwiseXOR(F.col(f"{b}.{x}"))) for x in _BITS[1:]),
                  F.bit_count(F.col(f"{a}.{_BITS[0]}").bitwiseXOR(F.col(f"{b}.{_BITS[0]}"))))
-    return differ <= total - 2 * F.ceil(percent * total / F.lit(float(100 + percent)) - 1e-6)
+    return differ <= total - 2 * _overlap(total, percent)
 
 
 def _repeated_tokens(sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``group``, ``n``, ``token``, ``place`` and ``hub`` of prefix shingles that several groups have.
+    """``group``, ``n``, ``token`` and ``hub`` of prefix shingles that several groups have.
 
     A sketch first drops shingles that only one document has in its prefix; these are most.
     """
@@ -137,13 +151,12 @@ def _repeated_tokens(sets: DataFrame, nodes: DataFrame) -> DataFrame:
             tokens = lists.flatten().to_numpy(zero_copy_only=False)
             counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             rows = np.repeat(np.arange(len(counts)), counts)
-            place = np.arange(len(tokens)) - np.repeat(np.cumsum(counts) - counts, counts)
             at = np.flatnonzero(has_bit(shared.value, cells_of(tokens.view(np.uint64), bits, 2)))
             yield pa.record_batch({"group": batch.column("doc_id").take(pa.array(rows[at])),
-                                   "token": pa.array(tokens[at]), "place": pa.array(place[at].astype(np.int64))})
+                                   "token": pa.array(tokens[at])})
 
     groups = nodes.where("node = group").select("group", "n", "n_docs")
-    maybe = stored(sets.select("doc_id", "prefix").mapInArrow(repeated, "group long, token long, place long")
+    maybe = stored(sets.select("doc_id", "prefix").mapInArrow(repeated, "group long, token long")
                    .join(groups, "group"))
     hubs = maybe.groupBy("token").agg(F.count(F.lit(1)).alias("n_groups"),
                                       F.max(F.struct("n_docs", -F.col("group"))).alias("top"))
@@ -158,13 +171,23 @@ def _bitmap(rows: DataFrame, values: Callable, n: int, least: int) -> tuple[Broa
     return rows.sparkSession.sparkContext.broadcast(sketch), bits
 
 
+def _packed(shingles: np.ndarray) -> bytes:
+    """The upper six bytes of each hash: enough to tell the shingles of two texts apart."""
+    return shingles.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpacked(shingles: pa.Scalar) -> np.ndarray:
+    out = np.zeros((len(shingles.as_buffer()) // 6, 8), np.uint8)
+    out[:, 2:] = np.frombuffer(shingles.as_buffer(), np.uint8).reshape(-1, 6)
+    return out.view(">u8").ravel().astype(np.uint64)
+
+
 @F.arrow_udf(BooleanType())
 def _linked(a: pa.Array, b: pa.Array, percent: pa.Array) -> pa.Array:
     need = percent[0].as_py() if len(percent) else 0
     out = []
     for x, y in zip(a, b, strict=True):
-        x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-        both = np.concatenate([x, y])
+        both = np.concatenate([_unpacked(x), _unpacked(y)])
         both.sort()
         shared = int((both[1:] == both[:-1]).sum())
         out.append(100 * shared >= need * (len(both) - shared))
@@ -185,26 +208,25 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     tokens = _repeated_tokens(sets, nodes)
     crowded = nodes.where("n_nodes > 1").select("group").union(tokens.select("group")).distinct()
     members = stored(nodes.join(crowded, "group").select("node", "group", "n", *_BITS))
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("node"), "text")
 
     def ids(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield batch.column("node").to_numpy().view(np.uint64)
 
-    wanted, bits = _bitmap(members.select("node"), ids, members.count(), least=1)
-
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            node = batch.column("node").to_numpy()
-            at = pa.array(np.flatnonzero(has_bit(wanted.value, cells_of(node.view(np.uint64), bits, 2))))
-            found = [s.tobytes() for s in shingle_sets(batch.column("text").take(at), size)]
-            yield pa.record_batch({"node": batch.column("node").take(at), "shingles": pa.array(found, pa.binary())})
-
-    # The bitmap picks the members' texts where they are read, so texts are not shuffled.
-    whole = stored(docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("node"), "text")
-                   .mapInArrow(shingles, "node long, shingles binary"))
-
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) of nodes whose whole sets link; each pair's two sets meet in one shuffle."""
         ends = stored(pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node")))
+        wanted, bits = _bitmap(ends.select("node"), ids, ends.count(), least=1)
+
+        def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                node = batch.column("node").to_numpy()
+                at = pa.array(np.flatnonzero(has_bit(wanted.value, cells_of(node.view(np.uint64), bits, 2))))
+                found = [_packed(s) for s in shingle_sets(batch.column("text").take(at), size)]
+                yield pa.record_batch({"node": batch.column("node").take(at), "shingles": pa.array(found, pa.binary())})
+
+        # The bitmap picks the texts in question where they are read, so texts are not shuffled.
+        whole = texts.mapInArrow(shingles, "node long, shingles binary")
         sets = F.struct("node", "shingles")
         both = whole.join(ends, "node").groupBy("a", "b").agg(F.min(sets).alias("left"), F.max(sets).alias("right"))
         return both.where(_linked("left.shingles", "right.shingles", F.lit(percent))).select("a", "b")
@@ -229,9 +251,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         "away", (F.col("low") != F.col("home")) | (F.col("high") != F.col("home"))))
     x, y = met.where("away").alias("x"), met.alias("y")
     pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.group") != F.col("y.group"))
-                   & (~F.col("y.away") | (F.col("x.group") < F.col("y.group")))
-                   & _could_link("x", "y", percent, places=True)).select(
-        F.least("x.group", "y.group").alias("g"), F.greatest("x.group", "y.group").alias("h")).distinct()
+                   & (~F.col("y.away") | (F.col("x.group") < F.col("y.group"))) & _could_link("x", "y", percent))
+    pairs = pairs.groupBy(F.least("x.group", "y.group").alias("g"), F.greatest("x.group", "y.group").alias("h")).agg(
+        F.count(F.lit(1)).alias("shared"), F.max(F.least("x.n", "y.n")).alias("n"), F.max(F.greatest("x.n", "y.n")).alias("m"))
+    pairs = pairs.where(_share_enough(percent)).select("g", "h")
     within = spans.where("low != high").select(F.col("group").alias("g"), F.col("group").alias("h"))
     a, b = placed.alias("a"), placed.alias("b")
     apart = (pairs.union(within).alias("p").join(a, F.col("p.g") == F.col("a.group"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tierboard.session import checkpoint_root
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 WORD_GAP = "[\\x20\\x09-\\x0D]"
 
 
@@ -18,9 +19,16 @@ def stored(df: DataFrame) -> DataFrame:
 
     Cuts the lineage, so a lost executor re-reads files instead of repeating the work,
     and tells the planner the table's real size, so that it broadcasts only small ones.
+    Shuffle files of the write go as soon as it ends, since the table replaces them.
     """
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
     path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
