@@ -19,9 +19,8 @@ CASES = {
     "invite_batches": registration_sql.INVITE_BATCHES,
     "cleaned_accounts": registration_sql.CLEANED_ACCOUNTS,
     "reconcile_roster": registration_sql.RECONCILE_ROSTER,
-    "matched_addresses": registration_sql.MATCHED_ADDRESSES,
+    "address_lists": registration_sql.ADDRESS_LISTS,
     "emails_without_account": registration_sql.EMAILS_WITHOUT_ACCOUNT,
-    "unmatched_addresses": registration_sql.UNMATCHED_ADDRESSES,
     "registration_status": registration_sql.REGISTRATION_STATUS,
     "chat_handles_by_account": registration_sql.CHAT_HANDLES_BY_ACCOUNT,
     "export_accounts_csv": registration_sql.EXPORT_ACCOUNTS_CSV,

@@ -14,6 +14,8 @@ from tests.conftest import data_dir
 from tierboard.functions.columns import date_label, html_escape, percent_label, signif
 from tierboard.operators.quality import drop_empty_columns
 from tierboard.plans import registration, scoring, standings
+from tierboard.plans.context import ContestData
+from tierboard.sources.roster import clean_roster
 from tierboard.sources.sinks import read_csv, write_csv
 
 HISTORY_FIELDS = ["date", "nav", "daily_return", "gmrr", "vol", "sharpe"]
@@ -94,3 +96,28 @@ def test_publish_snapshot_writes_every_table(spark):
     assert reports.count() == private.count() == standings.trader_reports(spark, root).count()
     assert spark.read.parquet(f"{out}/benchmark").count() > 0
     assert spark.read.parquet(f"{out}/metrics").count() == scoring.score_accounts(spark, root).count()
+
+
+def test_standings_from_signups_rank_the_reconciled_roster(spark, tmp_path):
+    root, out = data_dir("sf0.001"), str(tmp_path / "out")
+    got = standings.standings_from_signups(spark, root, out=out)
+    roster = clean_roster(registration.reconcile_roster(spark, root))
+    want = ContestData(spark, root, roster=roster).standings
+    assert got.count() > 0
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.select(*got.columns).collect()), key=str)
+    assert spark.read.option("header", True).csv(f"{out}/roster").columns == roster.columns
+
+
+def test_address_lists_are_written_as_separated_text(spark, tmp_path):
+    root, out = data_dir("sf0.001"), str(tmp_path / "out")
+    rows = registration.address_lists(spark, root, out).collect()
+    for name in ("matched", "unmatched"):
+        files = sorted((tmp_path / "out" / f"{name}_addresses").glob("part-*"))
+        text = "".join(f.read_text(encoding="utf-8") for f in files)
+        assert text == "".join(a + "; " for a in sorted(r.address for r in rows if r.list_name == name))
+
+
+def test_percent_label_keeps_the_digits_of_tiny_values(spark):
+    df = spark.createDataFrame([(1.234e-13,), (-0.00056789,), (0.0,), (0.5,), (None,)], "x double")
+    assert [r[0] for r in df.select(percent_label("x")).collect()] == [
+        "0.00000000001234%", "-0.05679%", "0%", "50%", None]

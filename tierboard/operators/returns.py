@@ -139,15 +139,13 @@ def account_ledger(nav: DataFrame, closes: DataFrame, rates: DataFrame,
 
     Dates are the account's report dates plus benchmark dates between its first
     and last report.  The benchmark side holds one row per calendar day, so it
-    is broadcast and matched to each account's date range.
+    is broadcast and keeps the days of each account's date range that it has.
     """
     reports = nav.filter(F.col("date") >= F.lit(config.start_date)).select(
         "account_id", "date", "nav")
     span = reports.groupBy("account_id").agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
-    bdates = closes.select(F.col("date").alias("_bd"))
-    in_span = (span.join(F.broadcast(bdates),
-                         (F.col("_bd") >= F.col("_lo")) & (F.col("_bd") <= F.col("_hi")))
-               .select("account_id", F.col("_bd").alias("date")))
+    in_span = (span.select("account_id", F.explode(F.sequence("_lo", "_hi")).alias("date"))
+               .join(F.broadcast(closes.select("date")), "date", "left_semi"))
     keys = reports.join(in_span, ["account_id", "date"], "full")
     rate = rate_series(rates, config.rf_tenor).select("date", F.col("rate_pct").alias("rate_3mo"))
     ledger = (keys.join(F.broadcast(closes.select("date", F.col("close").alias("_c"))), "date", "left")

@@ -2,11 +2,9 @@
 
 E-mail override rules are applied in ``seq`` order: each rule replaces every
 address equal to its ``registrants_email`` with its ``ibkr_info_email``, so
-rules chain (a to b, then b to c, sends a to c).  The fold is distributed: each
-round joins the current addresses with the rules on (address, later seq) and
-keeps the earliest applicable rule; it stops when no address moves, after as
-many rounds as the longest chain.  Rounds are checkpointed so the plan stays
-small and a lost executor recomputes one round only.
+rules chain (a to b, then b to c, sends a to c).  Chains are resolved inside the
+rule table: each round doubles how far every rule looks ahead, so a chain of n
+rules takes log2(n) rounds.  Accounts are then joined once with the result.
 """
 
 from __future__ import annotations
@@ -25,33 +23,35 @@ COUNTRY_ALIASES = {"united states": "United States", "usa": "United States",
                    "u.s.": "United States", "us": "United States"}
 
 
-def fold_email_rules(emails: DataFrame, rules: DataFrame) -> DataFrame:
-    """email, final_email after applying every complete rule in ``seq`` order."""
-    applicable = rules.filter(F.col("registrants_email").isNotNull()
-                              & F.col("ibkr_info_email").isNotNull()).select(
-        F.col("seq").alias("_rseq"), F.col("registrants_email").alias("_from"),
-        F.col("ibkr_info_email").alias("_to"))
-    state = emails.select(F.col("email").alias("_orig")).filter(F.col("_orig").isNotNull()).distinct()
-    state = state.select("_orig", F.col("_orig").alias("_cur"),
-                         F.lit(None).cast("bigint").alias("_seq"))
-    while True:
-        after = F.col("_seq").isNull() | (F.col("_rseq") > F.col("_seq"))
-        step = (state.join(applicable, state["_cur"] == applicable["_from"])
-                .filter(after)
-                .groupBy("_orig").agg(F.min(F.struct("_rseq", "_to")).alias("_next")))
-        step = cut_lineage(step)
-        if step.isEmpty():
-            break
+def resolved_rules(rules: DataFrame) -> DataFrame:
+    """email, final_email of every address that some complete rule replaces."""
+    steps = (rules.filter(F.col("registrants_email").isNotNull() & F.col("ibkr_info_email").isNotNull())
+             .groupBy(F.col("registrants_email").alias("email"), "seq")
+             .agg(F.min("ibkr_info_email").alias("to")))
+    later = steps.select(F.col("email").alias("_from"), F.col("seq").alias("_seq"))
+    # The rule that applies next to what a rule writes: the first later one for that address.
+    state = cut_lineage(
+        steps.join(later, (F.col("to") == F.col("_from")) & (F.col("_seq") > F.col("seq")), "left")
+        .groupBy("email", "seq", "to").agg(F.min("_seq").alias("next")))
+    while not state.filter(F.col("next").isNotNull()).isEmpty():
+        ahead = state.select(F.col("email").alias("_from"), F.col("seq").alias("_seq"),
+                             F.col("to").alias("_to"), F.col("next").alias("_next"))
         state = cut_lineage(
-            state.join(step, "_orig", "left").select(
-                "_orig", F.coalesce("_next._to", "_cur").alias("_cur"),
-                F.coalesce("_next._rseq", "_seq").alias("_seq")))
-    return state.select(F.col("_orig").alias("email"), F.col("_cur").alias("final_email"))
+            state.join(ahead, (F.col("to") == F.col("_from")) & (F.col("next") == F.col("_seq")), "left")
+            .select("email", "seq", F.coalesce("_to", "to").alias("to"), F.col("_next").alias("next")))
+    return state.groupBy("email").agg(F.min(F.struct("seq", "to"))["to"].alias("final_email"))
+
+
+def fold_email_rules(emails: DataFrame, rules: DataFrame) -> DataFrame:
+    """email, final_email of every distinct address after applying the rules in ``seq`` order."""
+    return (emails.select("email").filter(F.col("email").isNotNull()).distinct()
+            .join(resolved_rules(rules), "email", "left")
+            .select("email", F.coalesce("final_email", "email").alias("final_email")))
 
 
 def clean_accounts(latest: DataFrame, rules: DataFrame) -> DataFrame:
     """Latest account records with override rules applied and ignored accounts dropped."""
-    mapping = fold_email_rules(latest.select(F.col("primary_email").alias("email")), rules)
+    mapping = resolved_rules(rules)
     ignored = rules.filter(F.col("ignore").isNotNull()).select(
         F.col("ignore").alias("account_id")).distinct()
     remapped = latest.join(mapping, latest["primary_email"] == mapping["email"], "left").select(
@@ -67,29 +67,6 @@ def match_entries(accounts: DataFrame, entries: DataFrame) -> DataFrame:
                   F.col("primary_email") == F.col("email"), "inner"))
 
 
-def join_in_order(df: DataFrame, value: str, order_cols: Sequence[str], sep: str,
-                  chunk: int = 1000) -> DataFrame:
-    """One row: ``value`` of every row joined with ``sep``, ordered by ``order_cols``, and the count.
-
-    Rows are numbered with a distributed sort and joined in chunks of
-    ``chunk`` in parallel; only the chunk strings meet in the last step, which
-    is inherent to producing a single line.
-    """
-    cols = list(dict.fromkeys([value, *order_cols]))
-    numbered = ordered_positions(df.select(*cols), [], [F.col(c).asc() for c in order_cols],
-                                 out="_p")
-    chunks = (numbered.groupBy(F.floor((F.col("_p") - 1) / chunk).alias("_c"))
-              .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_p", value))),
-                                            lambda x: x[value]), sep).alias("_s"),
-                   F.count(F.lit(1)).alias("_n")))
-    joined = chunks.agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_c", "_s"))),
-                                 lambda x: x["_s"]), sep).alias("addresses"),
-        F.sum("_n").alias("count"))
-    return joined.select(F.coalesce("addresses", F.lit("")).alias("addresses"),
-                         F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
-
-
 def invite_batches(emails: DataFrame, size: int = 10, sep: str = ", ") -> DataFrame:
     """Comma-joined batches of ``size`` sorted addresses, with the total on every row."""
     distinct = emails.filter(F.col("email").isNotNull()).select("email").distinct()

@@ -25,8 +25,10 @@ from tierboard.sources.tables import read_table
 
 
 class ContestData:
-    def __init__(self, spark: SparkSession, root: str, config: ContestConfig = DEFAULT):
+    def __init__(self, spark: SparkSession, root: str, config: ContestConfig = DEFAULT,
+                 roster: DataFrame | None = None):
         self.spark = spark
+        self._roster = roster
         self.root = root
         self.config = config
 
@@ -44,7 +46,8 @@ class ContestData:
 
     @cached_property
     def roster(self) -> DataFrame:
-        return clean_roster(self.table("roster", ROSTER_COLUMNS))
+        """The cleaned roster: the one given, or the landed table."""
+        return self._roster if self._roster is not None else clean_roster(self.table("roster", ROSTER_COLUMNS))
 
     @cached_property
     def trader_key(self) -> DataFrame:

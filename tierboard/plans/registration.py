@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierboard.operators import roster as RO
-from tierboard.session import checkpoint_root
+from tierboard.session import cut_lineage, new_folder
 from tierboard.sources import forms as FM
 from tierboard.sources import statements as ST
 from tierboard.sources.accounts import ACCOUNT_COLUMNS, latest_accounts
 from tierboard.sources.roster import ROSTER_COLUMNS, clean_roster as _clean_roster
-from tierboard.sources.sinks import read_csv, write_csv, write_text_line
+from tierboard.sources.sinks import read_csv, write_csv, write_separated
 from tierboard.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -41,22 +40,16 @@ def _rules(spark: SparkSession, root: str) -> DataFrame:
                       ["seq", "registrants_email", "ibkr_info_email", "ignore"])
 
 
-def _scratch(spark: SparkSession, what: str) -> str:
-    return f"{checkpoint_root(spark).rstrip('/')}/exports/{what}-{uuid.uuid4().hex}"
-
-
 # ---- statements --------------------------------------------------------------
 
 def parse_statements(spark: SparkSession, root: str, malformed_out: str | None = None) -> DataFrame:
     """Statement XML to one NAV row per payload, account and report date.
 
-    Malformed payloads yield no rows; with ``malformed_out`` their ids are
-    written there (``malformed_statement_payloads`` returns the same list).
+    Malformed payloads yield no rows; their ids are written to ``malformed_out``, a new
+    folder unless given (``malformed_statement_payloads`` returns the same list).
     """
     docs = _docs(spark, root)
-    bad = ST.malformed_payloads(docs)
-    if malformed_out is not None:
-        bad.write.mode("overwrite").parquet(malformed_out)
+    ST.malformed_payloads(docs).write.mode("overwrite").parquet(malformed_out or new_folder(spark, "malformed"))
     return ST.parse_statements(docs)
 
 
@@ -169,37 +162,35 @@ def cleaned_accounts(spark: SparkSession, root: str) -> DataFrame:
 def reconcile_roster(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Match sign-up entries to cleaned accounts by e-mail: the roster.
 
-    With ``out``, writes raw and cleaned accounts and the roster as header CSV
-    folders, and the matched and unmatched addresses as one-line text files.
+    Writes raw and cleaned accounts and the roster as header CSV folders, and the
+    matched and unmatched addresses as text, below ``out`` (a new folder unless given).
     """
+    out = out or new_folder(spark, "reconciled")
     entries = FM.form_entries(_pages(spark, root))
     accounts = cleaned_accounts(spark, root)
-    roster = RO.match_entries(accounts, entries).select(
-        "account_id", "trader_name", "discord_username", "website", "organization")
-    if out is None:
-        return roster
+    roster = cut_lineage(RO.match_entries(accounts, entries).select(*ROSTER_COLUMNS))
     raw = _accounts(spark, root)
     write_csv(raw.select(*EXPORT_COLUMNS), f"{out}/accounts_raw")
     write_csv(accounts, f"{out}/accounts_clean")
     write_csv(roster, f"{out}/roster")
-    write_text_line(matched_addresses(spark, root), f"{out}/matched_addresses", "addresses")
-    write_text_line(unmatched_addresses(spark, root), f"{out}/unmatched_addresses", "addresses")
-    return spark.read.schema(
-        ", ".join(f"{c} string" for c in ROSTER_COLUMNS)).option("header", True).option(
-        "nullValue", "NA").option("multiLine", True).option("escape", '"').csv(f"{out}/roster")
+    address_lists(spark, root, out)
+    return roster
 
 
-def matched_addresses(spark: SparkSession, root: str) -> DataFrame:
-    """E-mail of every matched (account, entry) pair as one '; '-joined line."""
-    entries = FM.form_entries(_pages(spark, root))
-    pairs = RO.match_entries(cleaned_accounts(spark, root), entries)
-    return RO.join_in_order(pairs, "primary_email", ["account_id", "primary_email"], "; ")
+def address_lists(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Addresses of people with a broker account (``matched``) and without (``unmatched``).
 
-
-def unmatched_addresses(spark: SparkSession, root: str) -> DataFrame:
-    """Registrant addresses that no account record has, as one '; '-joined line in
-    code-point order, with the count; an empty list gives an empty string and 0."""
-    return RO.join_in_order(emails_without_account(spark, root), "email", ["email"], "; ")
+    One row per matched (account, entry) pair and per address without an account.  Both
+    lists are also written below ``out``, sorted and with ``; `` after each address.
+    """
+    out = out or new_folder(spark, "addresses")
+    pairs = RO.match_entries(cleaned_accounts(spark, root), FM.form_entries(_pages(spark, root)))
+    lists = {"matched": pairs.select(F.col("primary_email").alias("address")),
+             "unmatched": emails_without_account(spark, root).select(F.col("email").alias("address"))}
+    for name, addresses in lists.items():
+        write_separated(addresses, f"{out}/{name}_addresses")
+    named = [a.select(F.lit(name).alias("list_name"), "address") for name, a in lists.items()]
+    return named[0].unionByName(named[1])
 
 
 def emails_without_account(spark: SparkSession, root: str) -> DataFrame:
@@ -233,6 +224,6 @@ def export_accounts_csv(spark: SparkSession, root: str, out: str | None = None)
 
     Without ``out`` the folder is a new one under the session's checkpoint folder.
     """
-    path = out or _scratch(spark, "accounts-csv")
+    path = out or new_folder(spark, "accounts-csv")
     write_csv(_accounts(spark, root).select(*EXPORT_COLUMNS), path)
     return read_csv(spark, path, EXPORT_SCHEMA)

@@ -146,20 +146,17 @@ RECONCILE_ROSTER = "WITH " + FORM_ENTRIES_CTE + "," + CLEANED_ACCOUNTS_CTE + """
 SELECT a.account_id, e.trader_name, e.discord_username, e.website, e.organization
 FROM cleaned a JOIN entries e ON a.primary_email = e.email"""
 
-MATCHED_ADDRESSES = "WITH " + FORM_ENTRIES_CTE + "," + CLEANED_ACCOUNTS_CTE + """,
-m AS (SELECT a.account_id, a.primary_email FROM cleaned a JOIN entries e ON a.primary_email = e.email)
-SELECT coalesce(string_agg(primary_email, '; ' ORDER BY account_id, primary_email), '') AS addresses,
-       CAST(count(*) AS BIGINT) AS count FROM m"""
-
 EMAILS_WITHOUT_ACCOUNT = "WITH " + FORM_ENTRIES_CTE + """
 SELECT email FROM entries WHERE email IS NOT NULL
 EXCEPT
 SELECT primary_email FROM account_info"""
 
-UNMATCHED_ADDRESSES = "WITH " + FORM_ENTRIES_CTE + """,
-u AS (SELECT email FROM entries WHERE email IS NOT NULL EXCEPT SELECT primary_email FROM account_info)
-SELECT coalesce(string_agg(email, '; ' ORDER BY email), '') AS addresses, CAST(count(*) AS BIGINT) AS count
-FROM u"""
+ADDRESS_LISTS = "WITH " + FORM_ENTRIES_CTE + "," + CLEANED_ACCOUNTS_CTE + """
+SELECT 'matched' AS list_name, a.primary_email AS address
+FROM cleaned a JOIN entries e ON a.primary_email = e.email
+UNION ALL
+SELECT 'unmatched', email
+FROM (SELECT email FROM entries WHERE email IS NOT NULL EXCEPT SELECT primary_email FROM account_info)"""
 
 REGISTRATION_STATUS = "WITH " + PROFILES_CTE + "," + LATEST_ACCOUNTS_CTE + """
 SELECT p.entry_id, p.email, p.trader_name, l.account_id, l.name AS account_name

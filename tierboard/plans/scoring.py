@@ -18,6 +18,7 @@ from tierboard.functions.columns import is_finite
 from tierboard.operators import metrics as M
 from tierboard.operators import returns as RT
 from tierboard.plans.context import ContestData
+from tierboard.session import new_folder
 from tierboard.sources import nav as N
 from tierboard.sources import quotes as Q
 from tierboard.sources.sinks import write_parquet
@@ -27,15 +28,14 @@ from tierboard.sources.yields import parse_yield_pages as _parse_yields
 def load_nav_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One clean NAV per account and report date; invalid rows are quarantined.
 
-    With ``out``, writes ``<out>/nav`` and ``<out>/nav_quarantine`` (the
-    rejected rows with their reason) and returns the written clean table.
+    Writes ``<out>/nav`` and ``<out>/nav_quarantine`` (the rejected rows with
+    their reason) and returns the written clean table.  ``out`` is a new folder
+    in the shared checkpoint folder unless given.
     """
+    out = out or new_folder(spark, "nav")
     data = ContestData(spark, root)
-    clean = data.nav
-    if out is None:
-        return clean
     write_parquet(N.nav_rejects(data.nav_rows), f"{out}/nav_quarantine")
-    write_parquet(clean, f"{out}/nav", partition_by=["date"])
+    write_parquet(data.nav, f"{out}/nav", partition_by=["date"])
     return spark.read.parquet(f"{out}/nav").select(*N.CLEAN_COLUMNS)
 
 
@@ -110,14 +110,14 @@ def running_excess_gmrr(spark: SparkSession, root: str, config: ContestConfig =
 
 def score_accounts(spark: SparkSession, root: str, config: ContestConfig = DEFAULT,
                    out: str | None = None) -> DataFrame:
-    """Score every account on every report day; with ``out``, write ``<out>/metrics``.
+    """Score every account on every report day and write ``<out>/metrics``.
 
-    The metrics table is bucketed by account in files sorted by (account, date)
-    so later reads by account need no re-sort.
+    An account's rows lie together in one file, in date order, so reads of single
+    accounts skip most row groups.  ``out`` is a new folder in the shared checkpoint
+    folder unless given.
     """
+    out = out or new_folder(spark, "metrics")
     metrics = ContestData(spark, root, config).metrics
-    if out is None:
-        return metrics
     write_parquet(metrics.repartition("account_id").sortWithinPartitions("account_id", "date"),
                   f"{out}/metrics")
     return spark.read.parquet(f"{out}/metrics")

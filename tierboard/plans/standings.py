@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,8 +13,10 @@ from tierboard.functions.columns import date_label, html_escape, is_finite, perc
 from tierboard.operators import metrics as M
 from tierboard.operators import ranking as R
 from tierboard.plans.context import ContestData
-from tierboard.session import checkpoint_root
+from tierboard.plans.registration import reconcile_roster
+from tierboard.session import new_folder
 from tierboard.sources import roster as RS
+from tierboard.sources.accounts import ACCOUNT_COLUMNS, latest_accounts
 from tierboard.sources.sinks import write_parquet
 
 log = logging.getLogger(__name__)
@@ -29,14 +30,29 @@ def daily_standings(spark: SparkSession, root: str, config: ContestConfig = DEFA
                     out: str | None = None) -> DataFrame:
     """Rank participating traders on every scoring date.
 
-    With ``out``, overwrites ``<out>/standings`` partitioned by date, warns
-    about any trader ranked twice on one date, and returns the written table.
+    Overwrites ``<out>/standings`` partitioned by date, warns about any trader
+    ranked twice on one date, and returns the written table.  ``out`` is a new
+    folder in the shared checkpoint folder unless given.
     """
-    standings = ContestData(spark, root, config).standings
-    if out is None:
-        return standings
-    write_parquet(standings, f"{out}/standings", partition_by=["date"])
-    written = spark.read.parquet(f"{out}/standings").select(*R.STANDINGS_COLUMNS)
+    return _published_standings(ContestData(spark, root, config), out or new_folder(spark, "standings"))
+
+
+def standings_from_signups(spark: SparkSession, root: str, config: ContestConfig = DEFAULT,
+                           out: str | None = None) -> DataFrame:
+    """Rebuild the roster from sign-ups and accounts, then rank every scoring date from it.
+
+    The roster goes to ``<out>/roster`` as header CSV and is read back from there,
+    the standings to ``<out>/standings``.
+    """
+    out = out or new_folder(spark, "signup-standings")
+    reconcile_roster(spark, root, out)
+    return _published_standings(
+        ContestData(spark, root, config, roster=RS.read_roster_csv(spark, f"{out}/roster")), out)
+
+
+def _published_standings(data: ContestData, out: str) -> DataFrame:
+    write_parquet(data.standings, f"{out}/standings", partition_by=["date"])
+    written = data.spark.read.parquet(f"{out}/standings").select(*R.STANDINGS_COLUMNS)
     R.warn_duplicate_rankings(written)
     return written
 
@@ -114,26 +130,22 @@ def trader_reports(spark: SparkSession, root: str, config: ContestConfig = DEFAU
                    out: str | None = None, private_out: str | None = None) -> DataFrame:
     """Every participant's daily history with ranks and public profile fields.
 
-    With ``out``, overwrites the public reports table; with ``private_out``,
-    writes the full report, with e-mail and master account, separately.
+    Overwrites the public reports table in ``out`` and writes the full report, with
+    e-mail and master account, apart from it in ``private_out``.  Both are new
+    folders in the shared checkpoint folder unless given.
     """
+    out, private_out = out or new_folder(spark, "reports"), private_out or new_folder(spark, "private-reports")
     data = ContestData(spark, root, config)
-    reports = _reports(data)
-    if private_out is not None:
-        write_parquet(_private_reports(data, reports), private_out, partition_by=["date"])
-    if out is None:
-        return reports
-    write_parquet(reports, out, partition_by=["date"])
-    return spark.read.parquet(out).select(*REPORT_COLUMNS)
+    write_parquet(_reports(data), out, partition_by=["date"])
+    reports = spark.read.parquet(out).select(*REPORT_COLUMNS)
+    write_parquet(_private_reports(data, reports), private_out, partition_by=["date"])
+    return reports
 
 
 def _private_reports(data: ContestData, reports: DataFrame) -> DataFrame:
     """Reports with the latest e-mail and master account of each account attached."""
-    accounts = (data.table("account_info", ["account_id", "primary_email", "master_name",
-                                            "fetched_at"])
-                .groupBy("account_id")
-                .agg(F.max_by(F.struct("primary_email", "master_name"), "fetched_at").alias("_a"))
-                .select("account_id", "_a.primary_email", "_a.master_name"))
+    accounts = latest_accounts(data.table("account_info", ACCOUNT_COLUMNS)).select(
+        "account_id", "primary_email", "master_name")
     return reports.join(accounts, "account_id", "left")
 
 
@@ -149,7 +161,7 @@ def publish_snapshot(spark: SparkSession, root: str, out: str | None = None,
     written, so the ranking runs once.  Without ``out`` the tables go to a new
     folder under the session's checkpoint folder.
     """
-    out = (out or f"{checkpoint_root(spark).rstrip('/')}/published/{uuid.uuid4().hex}").rstrip("/")
+    out = (out or new_folder(spark, "published")).rstrip("/")
     private_out = private_out or f"{out}-private"
     data = ContestData(spark, root, config)
     write_parquet(data.closes, f"{out}/benchmark")

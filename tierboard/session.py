@@ -6,6 +6,8 @@ folder in ``spark.checkpoint.dir``; the library reads that setting.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -48,6 +50,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path
 
 
+def new_folder(spark: SparkSession, what: str) -> str:
+    """A new name in the shared folder, for tables whose place the caller leaves open."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{what}-{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return it.
 
