@@ -36,7 +36,6 @@ from tierboard.llm.sketches import cells_of, count_sketch, has_bit
 from tierboard.llm.tables import fresh, stored
 from tierboard.llm.textblocks import blocks, mix, sequence_hashes
 
-FREQUENCY_BITS = 22
 BITMAP = 256
 _BITS = [f"bits{i}" for i in range(BITMAP // 64)]
 
@@ -55,22 +54,29 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield sequence_hashes(hashes[block.first[i]:block.first[i + 1]], int(n), seed=3) if n else hashes[:0]
 
 
-def _frequency_classes(texts: DataFrame, size: int) -> np.ndarray:
-    """By sketch cell: 0, or how many doublings its count lies above what most cells hold."""
+def _frequency_classes(texts: DataFrame, size: int) -> tuple[np.ndarray, int]:
+    """By sketch cell: 0, or how many doublings its count lies above what most cells hold; and the sketch's bits.
+
+    There is a cell for every 16 bytes of text, up to 128 MB of cells: with fewer, chance
+    meetings in a cell hide which shingles are frequent, and these would end up in prefixes.
+    """
 
     def shingles(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for block in blocks(batch.column("text"), lower=True):
             yield sequence_hashes(block.hashes(), size)[block.windows(size)[1]]
 
-    logs = count_sketch(texts.select("text"), shingles, FREQUENCY_BITS, 1,
-                        lambda c: np.log2(c + 1.0).astype(np.uint8)).astype(np.int16)
-    return np.clip(logs - int(np.median(logs)) - 2, 0, 15).astype(np.uint8)
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = int(np.clip(np.ceil(np.log2(n_bytes / 16 + 1)), 20, 27))
+    logs = count_sketch(texts.select("text"), shingles, bits, 1, lambda c: np.log2(c + 1.0).astype(np.uint8))
+    usual = np.uint8(np.median(logs) + 1)
+    return np.minimum(np.maximum(logs, usual) - usual, np.uint8(15)), bits
 
 
 def document_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document: set size, a 128-bit signature and a bitmap of its set, and its prefix."""
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    shared = docs.sparkSession.sparkContext.broadcast(_frequency_classes(texts, size))
+    frequent, cell_bits = _frequency_classes(texts, size)
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = shared.value
@@ -79,7 +85,7 @@ def document_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
             for s in shingle_sets(batch.column("text"), size):
                 n = len(s)
                 keep = n - -(-percent * n // 100) + 1 if n else 0
-                place = classes[cells_of(s, FREQUENCY_BITS, 1)[0]].astype(np.uint64) << np.uint64(59)
+                place = classes[cells_of(s, cell_bits, 1)[0]].astype(np.uint64) << np.uint64(59)
                 order = place | (s >> np.uint64(5))
                 sizes.append(n)
                 first.append(mix(s + np.uint64(11)).sum(dtype=np.uint64))

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tierboard.llm.tables import stored
 from tierboard.llm.textblocks import mix
 
 SLICE = 1 << 16
@@ -84,7 +85,7 @@ def count_sketch(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterable[np.n
                                    "kept": pa.array([finish(total).tobytes()], pa.binary())})
 
     partial = df.mapInArrow(count, "slice int, cells binary, counts binary")
-    merged = partial.repartition("slice").mapInArrow(add, "slice int, kept binary")
+    merged = stored(partial.repartition("slice").mapInArrow(add, "slice int, kept binary"))
     empty = finish(np.zeros(SLICE, np.uint32))
     out = np.tile(empty, max(1, (1 << bits) // SLICE))
     for row in merged.toLocalIterator():
