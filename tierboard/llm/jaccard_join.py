@@ -140,7 +140,7 @@ def _near_bitmaps(a: str, b: str, percent: int) -> Column:
 
 
 def _repeated_tokens(sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``group``, ``n``, ``token`` and ``hub`` of prefix shingles that several groups have.
+    """``group``, ``n``, ``token``, its ``place`` in the prefix and ``hub``, of shingles that several groups have.
 
     A sketch first drops shingles that only one document has in its prefix; these are most.
     """
@@ -157,12 +157,13 @@ def _repeated_tokens(sets: DataFrame, nodes: DataFrame) -> DataFrame:
             tokens = lists.flatten().to_numpy(zero_copy_only=False)
             counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             rows = np.repeat(np.arange(len(counts)), counts)
+            place = np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows] + 1
             at = np.flatnonzero(has_bit(shared.value, cells_of(tokens.view(np.uint64), bits, 2)))
             yield pa.record_batch({"group": batch.column("doc_id").take(pa.array(rows[at])),
-                                   "token": pa.array(tokens[at])})
+                                   "token": pa.array(tokens[at]), "place": pa.array(place[at])})
 
     groups = nodes.where("node = group").select("group", "n", "n_docs")
-    maybe = stored(sets.select("doc_id", "prefix").mapInArrow(repeated, "group long, token long")
+    maybe = stored(sets.select("doc_id", "prefix").mapInArrow(repeated, "group long, token long, place long")
                    .join(groups, "group"))
     hubs = maybe.groupBy("token").agg(F.count(F.lit(1)).alias("n_groups"),
                                       F.max(F.struct("n_docs", -F.col("group"))).alias("top"))
@@ -170,6 +171,29 @@ def _repeated_tokens(sets: DataFrame, nodes: DataFrame) -> DataFrame:
     return stored(maybe.join(hubs, "token"))
 
 
+def _meetings(met: DataFrame, percent: int) -> DataFrame:
+    """Pairs (g, h) of groups, one of them ``away``, whose prefixes share enough for a link.
+
+    Two sets that share ``k`` elements have a common one among the first ``n - k + 1`` of each.
+    For the smaller set that is about half its prefix, whatever the other's size, so families
+    of texts that are alike but don't link mostly don't meet here.
+    """
+    early = F.col("place") <= F.col("n") - _overlap(2 * F.col("n"), percent) + 1
+
+    def meet(small: DataFrame, large: DataFrame) -> DataFrame:
+        x, y = small.where(early).alias("x"), large.alias("y")
+        both = _overlap(F.col("x.n") + F.col("y.n"), percent)
+        return x.join(y, (F.col("x.token") == F.col("y.token")) & (F.struct("x.n", "x.group") < F.struct("y.n", "y.group"))
+                      & (F.col("x.place") <= F.col("x.n") - both + 1) & (F.col("y.place") <= F.col("y.n") - both + 1)
+                      ).select(F.col("x.group").alias("g"), F.col("y.group").alias("h"), F.col("x.n"), F.col("y.n").alias("m"))
+
+    pairs = meet(met.where("away"), met).union(meet(met.where("not away"), met.where("away"))).distinct()
+    prefixes = met.groupBy("group").agg(F.collect_list("token").alias("tokens"))
+    return (pairs.join(prefixes.toDF("g", "left"), "g").join(prefixes.toDF("h", "right"), "h")
+            .withColumn("shared", F.size(F.array_intersect("left", "right")))
+            .where(_share_enough(percent)).select("g", "h"))
+
+
 def _bitmap(rows: DataFrame, values: Callable, n: int, least: int) -> tuple[Broadcast, int]:
     """A broadcast bitmap, of 256 MB at most, of the values that occur ``least`` times (and a few others)."""
     bits = int(np.clip(np.ceil(np.log2(16 * n + 1)), 20, 31))
@@ -255,12 +279,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     home = placed.select(F.col("node").alias("hub"), F.col("component").alias("home"))
     met = stored(tokens.join(spans, "group").join(home, "hub").withColumn(
         "away", (F.col("low") != F.col("home")) | (F.col("high") != F.col("home"))))
-    x, y = met.where("away").alias("x"), met.alias("y")
-    pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.group") != F.col("y.group"))
-                   & (~F.col("y.away") | (F.col("x.group") < F.col("y.group"))) & _could_link("x", "y", percent))
-    pairs = pairs.groupBy(F.least("x.group", "y.group").alias("g"), F.greatest("x.group", "y.group").alias("h")).agg(
-        F.count(F.lit(1)).alias("shared"), F.max(F.least("x.n", "y.n")).alias("n"), F.max(F.greatest("x.n", "y.n")).alias("m"))
-    pairs = pairs.where(_share_enough(percent)).select("g", "h")
+    pairs = _meetings(met, percent)
     within = spans.where("low != high").select(F.col("group").alias("g"), F.col("group").alias("h"))
     a, b = placed.alias("a"), placed.alias("b")
     apart = (pairs.union(within).alias("p").join(a, F.col("p.g") == F.col("a.group"))
