@@ -9,6 +9,7 @@ reports both read, are materialised once in the shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,10 @@ from tierboard.sources.tables import read_table
 
 class ContestData:
     def __init__(self, spark: SparkSession, root: str, config: ContestConfig = DEFAULT,
-                 roster: DataFrame | None = None):
+                 roster: DataFrame | None = None, fetched_before: dt.datetime | None = None):
         self.spark = spark
         self._roster = roster
+        self._fetched_before = fetched_before
         self.root = root
         self.config = config
 
@@ -38,7 +40,9 @@ class ContestData:
     # ---- landed inputs --------------------------------------------------
     @cached_property
     def nav_rows(self) -> DataFrame:
-        return self.table("nav_rows", N.RAW_COLUMNS)
+        """Landed statement rows, or those fetched before the given time."""
+        rows = self.table("nav_rows", N.RAW_COLUMNS)
+        return rows if self._fetched_before is None else rows.filter(F.col("fetched_at") < F.lit(self._fetched_before))
 
     @cached_property
     def quotes(self) -> DataFrame:

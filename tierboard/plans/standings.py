@@ -21,6 +21,8 @@ from tierboard.sources.sinks import write_parquet
 
 log = logging.getLogger(__name__)
 
+CONTEST_END = dt.datetime(2026, 5, 5, tzinfo=dt.timezone.utc)  # the end of the last day
+
 REPORT_COLUMNS = ["trader_name", "date", "account_id", "nav", "benchmark_close", "daily_return",
                   "benchmark_return", "gmrr", "vol", "alpha", "beta", "excess_return", "sharpe",
                   "tier", "tier_rank", "rank_label", "overall_rank", "website", "organization"]
@@ -57,6 +59,26 @@ def _published_standings(data: ContestData, out: str) -> DataFrame:
     return written
 
 
+def restated_standings(spark: SparkSession, root: str, published_at: dt.datetime = CONTEST_END,
+                       config: ContestConfig = DEFAULT) -> DataFrame:
+    """Ranks that changed because statement rows came, or were corrected, after publication.
+
+    Compares the standings from rows fetched before ``published_at`` with those from all
+    rows, on the scoring dates of the former.  A trader ranked on one side only has nulls
+    on the other; traders who kept their rank are left out.
+    """
+    def ranks(data: ContestData, side: str) -> DataFrame:
+        return data.standings.select("date", "trader_name", F.col("overall_rank").alias(f"{side}_rank"),
+                                     F.col("gmrr").alias(f"{side}_gmrr"))
+
+    published = ranks(ContestData(spark, root, config, fetched_before=published_at), "published")
+    restated = ranks(ContestData(spark, root, config), "restated").join(
+        F.broadcast(published.select("date").distinct()), "date", "left_semi")  # one row a day
+    return (published.join(restated, ["date", "trader_name"], "full")
+            .filter(~F.col("published_rank").eqNullSafe(F.col("restated_rank")))
+            .select("date", "trader_name", "published_rank", "restated_rank", "published_gmrr", "restated_gmrr"))
+
+
 def scoring_dates(spark: SparkSession, root: str, config: ContestConfig = DEFAULT) -> DataFrame:
     """Dates on which at least one participant has a Sharpe ratio, with counts."""
     return R.scoring_dates(ContestData(spark, root, config).participant_metrics)
