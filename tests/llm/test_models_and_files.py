@@ -13,7 +13,7 @@ from tierboard.llm.bin_packing import BestFit, pack_documents
 from tierboard.llm.gru import ByteGru, softmax
 from tierboard.llm.impact_index import best_matches, top_matches
 from tierboard.llm.language_id import label_languages
-from tierboard.llm.masked_scoring import WindowNetwork, score_texts, train_window_network
+from tierboard.llm.masked_scoring import WindowNetwork, count_windows, score_texts, train_window_network
 from tierboard.llm.token_blocks import TokenFile, pack
 
 
@@ -55,6 +55,17 @@ def test_scores_prefer_the_corpus(spark):
     assert isinstance(train_window_network(docs.limit(0)), WindowNetwork)
 
 
+def test_scores_know_words_and_their_order_in_any_script(spark):
+    usual, shuffled, other = "рыба плывёт вдоль берега реки", "реки вдоль рыба берега плывёт", "фыва йцукен ячсм хзщшг тьби"
+    docs = spark.createDataFrame([(i, f"{usual} " * 20) for i in range(8)], "doc_id long, text string")
+    asked = spark.createDataFrame([(0, usual), (1, shuffled), (2, other), (3, "中文字"), (4, " \n")], "doc_id long, text string")
+    got = {r.doc_id: r for r in score_texts(asked, train_window_network(docs)).collect()}
+    assert got[0].log_prob > got[1].log_prob + 1 and got[0].log_prob > got[2].log_prob + 1
+    assert [got[i].n_tokens for i in range(5)] == [5, 5, 5, 3, 0] and got[4].mean_log_prob is None
+    words = spark.range(500).select(F.format_string("w%d x%d", "id", "id").alias("text"))
+    assert count_windows(words).count() == 1000
+
+
 @pytest.mark.parametrize("n", [0, 1, 1023, 1024, 5000])
 def test_token_blocks_round_trip(n):
     rng = np.random.default_rng(n)
