@@ -13,7 +13,8 @@ from tierboard.llm.bin_packing import BestFit, pack_documents
 from tierboard.llm.gru import ByteGru, softmax
 from tierboard.llm.impact_index import best_matches, top_matches
 from tierboard.llm.language_id import label_languages
-from tierboard.llm.masked_scoring import WindowNetwork, count_windows, score_texts, train_window_network
+from tierboard.llm.masked_scoring import (BATCH, LEAST_STEPS, WindowNetwork, count_windows, score_texts,
+                                         train_window_network)
 from tierboard.llm.token_blocks import TokenFile, pack
 
 
@@ -66,6 +67,15 @@ def test_scores_know_words_and_their_order_in_any_script(spark):
     assert count_windows(words).count() == 1000
 
 
+def test_training_passes_over_every_window():
+    windows = np.random.default_rng(4).integers(0, 1 << 63, BATCH * LEAST_STEPS).astype(np.uint64)
+    counts = np.where(np.arange(len(windows)) % 10, 1, 7)
+    used = WindowNetwork().train(windows, counts, 0.1, seed=0)
+    assert np.allclose(used[-1], counts.sum(), rtol=1e-3)
+    rows = WindowNetwork()._forward(windows[-5000:])[0]
+    assert (used[rows] > 0).all()
+
+
 @pytest.mark.parametrize("n", [0, 1, 1023, 1024, 5000])
 def test_token_blocks_round_trip(n):
     rng = np.random.default_rng(n)
