@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tierboard.llm.bin_packing import BestFit, pack_documents
+from tierboard.llm.bin_packing import BestFit, pack_documents, packed_documents
 from tierboard.llm.gru import ByteGru, softmax
 from tierboard.llm.impact_index import best_matches, top_matches
 from tierboard.llm.language_id import label_languages
@@ -132,3 +132,14 @@ def test_packing_keeps_every_word_and_conflicts_apart(spark):
     first, second = packer.add("a", 4, source=1), packer.add("b", 7, source=1)
     assert packer.add("c", 3, source=2) is second and packer.add("d", 3, source=1) not in (first, second)
     assert pack_documents(docs.limit(0)).count() == 0
+
+
+def test_near_copies_are_packed_apart(spark, scratch_dir):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(i, " ".join(words[:i * 9] + [f"new{i}"] + words[i * 9 + 1:]), f"s{i}") for i in range(6)]
+    rows += [(7, "other text", "s7"), (None, " ".join(words), "s8"), (8, "ÉCOLE", "s9"), (9, "école", "s10"), (7, None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1).write.parquet(f"{scratch_dir}/near/documents.parquet")
+    bins = packed_documents(spark, f"{scratch_dir}/near").collect()
+    near = {None, *range(6)}
+    assert sorted(str(d) for b in bins for d in b.doc_ids) == sorted(str(r[0]) for r in rows)
+    assert all(sum(d in near for d in b.doc_ids) < 2 and not {8, 9} <= set(b.doc_ids) for b in bins)

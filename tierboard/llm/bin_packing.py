@@ -23,6 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierboard.llm.jaccard_join import near_duplicates, with_own_ids
+from tierboard.llm.tables import stored
+
 CAPACITY = 2048
 BATCH_BYTES = 24 << 20
 SLACK = 1.2  # places for a source in each sequence, over its mean number of texts there
@@ -156,5 +159,9 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, cluster: Column |
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents in sequences of at most 2,048 words."""
-    return pack_documents(spark.read.parquet(f"{tables}/documents.parquet"))
+    """All documents in sequences of at most 2,048 words, near copies in different ones."""
+    docs = with_own_ids(spark.read.parquet(f"{tables}/documents.parquet"), "own_id")
+    near = near_duplicates(docs.select(F.col("own_id").alias("doc_id"), F.lower("text").alias("text")), 5, 80)
+    copies = stored(near.where("component_id != doc_id").groupBy(F.col("doc_id").alias("own_id")).agg(
+        F.min("component_id").alias("component_id")))
+    return pack_documents(docs.join(copies, "own_id", "left"), cluster=F.coalesce("component_id", "own_id"))

@@ -37,6 +37,7 @@ from tierboard.llm.tables import fresh, stored
 from tierboard.llm.textblocks import blocks, mix, sequence_hashes
 
 BITMAP = 256
+HASHED_IDS = 1 << 62
 _BITS = [f"bits{i}" for i in range(BITMAP // 64)]
 
 
@@ -300,6 +301,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def with_own_ids(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a column ``name``: the doc_id if only one row has it, or else a hash of id and text.
+
+    So only rows with equal doc_id and text share a value.  Hashes lie above all usual ids.
+    """
+    key, doc = fresh(docs, "repeated_id"), F.col("doc_id").cast("long")
+    again = stored(docs.groupBy(doc.alias(key)).agg(F.count(F.lit(1)).alias("n")).where(f"n > 1 and {key} is not null").select(key))
+    hashed = F.xxhash64(F.coalesce(doc, F.lit(-1)), F.coalesce("text", F.lit("")))
+    above = F.shiftrightunsigned(hashed, 2).bitwiseOR(F.lit(HASHED_IDS))
+    return docs.join(again, doc == F.col(key), "left").withColumn(
+        name, F.when(doc.isNull() | F.col(key).isNotNull(), above).otherwise(doc)).drop(key)
+
+
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Of every component of near copies, only the document with the least doc_id."""
     name = fresh(docs, "copy_of")
