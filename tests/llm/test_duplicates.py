@@ -71,6 +71,15 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i in of if of[i] == i}
 
 
+def test_repeated_rows_and_rows_without_id_leave_one(spark):
+    long = " ".join(f"w{i}" for i in range(50))
+    rows = [(1, "one text here"), (1, "one text here"), (1, "quite another one"), (2, long), (None, long + " end"),
+            (None, "no id at all"), (None, "no id at all"), (None, "NO id at all"), (3, None), (3, None)]
+    got = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), (r.text or "").lower()) for r in got) == [
+        ("1", "one text here"), ("1", "quite another one"), ("2", long), ("3", ""), ("None", "no id at all")]
+
+
 def test_components_of_a_chain(spark):
     edges = spark.range(1, 40).select((F.col("id") + 1).alias("a"), F.col("id").alias("b")).union(
         spark.createDataFrame([(100, 101)], "a long, b long"))

@@ -315,10 +315,17 @@ def with_own_ids(docs: DataFrame, name: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """Of every component of near copies, only the document with the least doc_id."""
-    name = fresh(docs, "copy_of")
-    copies = near_duplicates(docs, size, percent).where("component_id != doc_id").select(F.col("doc_id").alias(name)).distinct()
-    return docs.join(copies, docs["doc_id"] == copies[name], "left_anti")
+    """Of every component of near copies, only the document with the least doc_id.
+
+    Rows without a doc_id take part too, after all others, and of rows with equal doc_id and text one stays.
+    """
+    own, name = fresh(docs, "own_id"), fresh(docs, "copy_of")
+    rows = with_own_ids(docs, own)
+    near = near_duplicates(rows.select(F.col(own).alias("doc_id"), "text"), size, percent)
+    copies = near.where("component_id != doc_id").select(F.col("doc_id").alias(name)).distinct()
+    kept = rows.join(copies, rows[own] == copies[name], "left_anti")
+    hashed = F.col(own) >= HASHED_IDS  # only these can occur more than once
+    return kept.where(~hashed).union(kept.where(hashed).dropDuplicates([own])).drop(own)
 
 
 def linked_documents(spark, tables: str) -> DataFrame:
