@@ -113,6 +113,9 @@ def test_search_is_exact(spark):
         best = [i for i in np.lexsort((np.arange(301), -scores)) if i != q][:5]
         want += [(q, r + 1, i, scores[i]) for r, i in enumerate(best)]
     assert got == sorted(want)
+    twice = frame.union(frame.where("vec_id = 20")).union(frame.where("vec_id = 40").withColumn("embedding", F.array(F.lit(1.0))))
+    more = sorted((r.query_id, r["rank"]) for r in top_matches(twice, F.col("vec_id") % 20 == 0, 5).collect())
+    assert more == sorted([(q, r) for q, r, _, _ in want] + [(40, r) for r in range(1, 6)])
     few = best_matches(whole[:2], np.array([0, 1]), whole[:3], np.arange(3), 20)
     assert len(few[0]) == 4
 

@@ -104,11 +104,12 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int, scale: int = 64) -
     """``query_id``, ``rank``, ``vec_id``, ``score`` of the k best other rows for each query row.
 
     ``vectors`` has ``vec_id`` and ``embedding``; each number x counts as floor(scale * x).
+    A query row that is repeated is answered once; rows with one id but other vectors, each.
     """
     whole = F.transform("embedding", lambda x: F.floor(F.lit(float(scale)) * x.cast("double")).cast("long"))
     rows = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long").alias("id"), whole.alias("vector"), is_query.alias("asks"))
-    asked = stored(_blocks(rows.where("asks").select("id", "vector").coalesce(4), QUERY_ROWS)
+    asked = stored(_blocks(rows.where("asks").select("id", "vector").dropDuplicates().coalesce(4), QUERY_ROWS)
                    .select(F.monotonically_increasing_id().alias("block"), F.col("ids").alias("query_ids"),
                            F.col("body").alias("queries")))
     index = stored(_blocks(rows.select("id", "vector"), INDEX_ROWS))
@@ -122,11 +123,11 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int, scale: int = 64) -
                     np.frombuffer(batch.column(c)[row].as_buffer(), "<i8") for c in ("query_ids", "queries", "ids", "body"))
                 q, v, score = best_matches(queries.reshape(len(query_ids), -1), query_ids,
                                            body.reshape(len(ids), -1), ids, k)
-                yield pa.record_batch({"query_id": pa.array(query_ids[q]), "vec_id": pa.array(ids[v]),
-                                       "score": pa.array(score)})
+                yield pa.record_batch({"block": pa.array(np.full(len(q), batch.column("block")[row].as_py())), "place": pa.array(q),
+                                       "query_id": pa.array(query_ids[q]), "vec_id": pa.array(ids[v]), "score": pa.array(score)})
 
-    found = pairs.repartition("ids", "block").mapInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    found = pairs.repartition("ids", "block").mapInArrow(search, "block long, place long, query_id long, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("block", "place").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
