@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tierboard.llm.bin_packing import BestFit, pack_documents, packed_documents
 from tierboard.llm.gru import ByteGru, softmax
-from tierboard.llm.impact_index import best_matches, top_matches
+from tierboard.llm.impact_index import QUERY_ROWS, best_matches, query_rows, top_matches
 from tierboard.llm.language_id import label_languages
 from tierboard.llm.masked_scoring import (BATCH, LEAST_STEPS, WindowNetwork, count_windows, score_texts,
                                          train_window_network)
@@ -120,6 +120,12 @@ def test_search_is_exact(spark):
     assert len(few[0]) == 4
 
 
+def test_query_rows_are_dealt_by_their_number(spark):
+    rows = spark.range(6 * QUERY_ROWS).select("id", F.array("id").alias("vector"), F.lit(True).alias("asks"))
+    found = query_rows(rows.union(rows))
+    assert (found.count(), found.rdd.getNumPartitions()) == (6 * QUERY_ROWS, 6)
+
+
 def test_packing_keeps_every_word_and_conflicts_apart(spark):
     rows = [(i, " ".join([f"d{i}"] * (i % 17 * 3)), f"s{i % 5}" if i % 7 else None) for i in range(120)]
     rows += [(200, "long " * 130, "s0"), (3, rows[3][1], "s4"), (201, None, "s1")]

@@ -100,6 +100,12 @@ def best_matches(queries: np.ndarray, query_ids: np.ndarray, values: np.ndarray,
     return query[top], row[top], score[top]
 
 
+def query_rows(rows: DataFrame) -> DataFrame:
+    """The different rows that ask, found by all tasks of the scan and then dealt out in parts of a block each."""
+    found = stored(rows.where("asks").select("id", "vector").dropDuplicates())
+    return found.repartition(max(1, -(-found.count() // QUERY_ROWS)))
+
+
 def top_matches(vectors: DataFrame, is_query: Column, k: int, scale: int = 64) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id``, ``score`` of the k best other rows for each query row.
 
@@ -109,7 +115,7 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int, scale: int = 64) -
     whole = F.transform("embedding", lambda x: F.floor(F.lit(float(scale)) * x.cast("double")).cast("long"))
     rows = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long").alias("id"), whole.alias("vector"), is_query.alias("asks"))
-    asked = stored(_blocks(rows.where("asks").select("id", "vector").dropDuplicates().coalesce(4), QUERY_ROWS)
+    asked = stored(_blocks(query_rows(rows), QUERY_ROWS)
                    .select(F.monotonically_increasing_id().alias("block"), F.col("ids").alias("query_ids"),
                            F.col("body").alias("queries")))
     index = stored(_blocks(rows.select("id", "vector"), INDEX_ROWS))
