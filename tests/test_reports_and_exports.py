@@ -16,7 +16,7 @@ from tierboard.operators.quality import drop_empty_columns
 from tierboard.plans import registration, scoring, standings
 from tierboard.plans.context import ContestData
 from tierboard.sources.roster import clean_roster
-from tierboard.sources.sinks import read_csv, write_csv
+from tierboard.sources.sinks import read_csv, write_csv, write_separated
 
 HISTORY_FIELDS = ["date", "nav", "daily_return", "gmrr", "vol", "sharpe"]
 
@@ -42,7 +42,7 @@ def test_scoreboard_strings(spark):
                       percent_label("g").alias("p"), signif("s", 4).alias("s4"),
                       date_label("d").alias("dl")).collect()
     assert got[0].n == "A&amp;B &lt;x&gt;" and got[0].u == "https://a.example/?q=&quot;1&quot;"
-    assert got[0].p == "1.235%" and got[0].s4 == 1.235 and got[0].dl == "Mon, 09 Feb 2026"
+    assert got[0].p == "1.2346%" and got[0].s4 == 1.235 and got[0].dl == "Mon, 09 Feb 2026"
     assert got[1].p is None and got[1].s4 == float("inf")
 
 
@@ -114,10 +114,18 @@ def test_address_lists_are_written_as_separated_text(spark, tmp_path):
     for name in ("matched", "unmatched"):
         files = sorted((tmp_path / "out" / f"{name}_addresses").glob("part-*"))
         text = "".join(f.read_text(encoding="utf-8") for f in files)
-        assert text == "".join(a + "; " for a in sorted(r.address for r in rows if r.list_name == name))
+        assert text == "; ".join(sorted(r.address for r in rows if r.list_name == name))
 
 
-def test_percent_label_keeps_the_digits_of_tiny_values(spark):
-    df = spark.createDataFrame([(1.234e-13,), (-0.00056789,), (0.0,), (0.5,), (None,)], "x double")
+def test_separated_text_has_no_separator_after_the_last_value(spark, tmp_path):
+    for i, values in enumerate([["b", "a", "b", "é", "é"], ["only"], []]):
+        out = tmp_path / str(i)
+        write_separated(spark.createDataFrame([(v,) for v in values], "v string").repartition(3), str(out))
+        text = "".join(f.read_text(encoding="utf-8") for f in sorted(out.glob("part-*")))
+        assert text == "; ".join(sorted(values))
+
+
+def test_percent_label_always_has_four_decimal_places(spark):
+    df = spark.createDataFrame([(0.0012,), (-0.00056789,), (1.234e-13,), (0.5,), (12.5,), (None,)], "x double")
     assert [r[0] for r in df.select(percent_label("x")).collect()] == [
-        "0.00000000001234%", "-0.05679%", "0%", "50%", None]
+        "0.1200%", "-0.0568%", "0.0000%", "50.0000%", "1250.0000%", None]

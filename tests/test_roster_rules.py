@@ -37,6 +37,14 @@ def test_one_account_per_name_and_one_name_per_account(spark):
     assert got == {"Ann": "ABC000002", "Bo": "ABC000005"}
 
 
+def test_a_name_takes_its_account_before_an_account_takes_its_name(spark):
+    # b's smallest account is a's, whose smaller name a keeps it: b is not ranked with A2 instead.
+    roster = spark.createDataFrame([("A1", "a", None, None, None), ("A1", "b", None, None, None),
+                                    ("A2", "b", None, None, None)], ROSTER_SCHEMA)
+    scored = spark.createDataFrame([("A1",), ("A2",)], "account_id string")
+    assert [tuple(r) for r in R.participants(roster, scored).collect()] == [("a", "A1")]
+
+
 def test_email_match_is_exact_and_nulls_never_match(spark):
     accounts = spark.createDataFrame(
         [("ABC000001", "a", "m", "Ann@Example.com"), ("ABC000002", "b", "m", None),

@@ -137,14 +137,7 @@ def date_label(c: str | Column) -> Column:
     return F.date_format(col_(c), "EEE, dd MMM yyyy")
 
 
-def percent_label(c: str | Column, digits: int = 4, suffix: str = "%") -> Column:
-    """``100 * x`` to ``digits`` significant digits, printed plainly, then a suffix."""
-    v = signif(col_(c) * 100, digits)
-    # A value below one is spelled out from its digits and exponent, however small it is.
-    parts = F.split(F.format_string(f"%.{digits - 1}e", F.abs(v)), "e-")
-    small = F.concat(F.when(v < 0, F.lit("-")).otherwise(F.lit("")), F.lit("0."),
-                     F.repeat(F.lit("0"), F.get(parts, F.lit(1)).try_cast("int") - 1),
-                     F.replace(parts[0], F.lit("."), F.lit("")))
-    text = F.regexp_replace(F.regexp_replace(
-        F.coalesce(small, F.format_string("%.12f", v)), r"0+$", ""), r"\.$", "")
-    return F.when(v.isNotNull(), F.concat(text, F.lit(suffix)))
+def percent_label(c: str | Column, places: int = 4) -> Column:
+    """``100 * x`` as a plain decimal with exactly ``places`` decimal places, then ``%``."""
+    x = col_(c)
+    return F.when(x.isNotNull(), F.concat(F.format_string(f"%.{places}f", x * 100), F.lit("%")))

@@ -45,13 +45,13 @@ def one_account_per_trader(roster_clean: DataFrame, active_accounts: DataFrame)
 def participants(roster_clean: DataFrame, scored_accounts: DataFrame) -> DataFrame:
     """trader_name, account_id of the traders who are ranked: one account per name.
 
-    An account listed under several names keeps the smallest name; each name
-    then keeps its smallest account among those with metrics.  The mapping is
-    one to one, so no trader is ranked twice on a date.
+    Each name first keeps its smallest account among those with metrics; an account
+    left with several names then keeps the smallest name, and its other names are not
+    ranked.  The mapping is one to one, so no trader is ranked twice on a date.
     """
-    pairs = roster_pairs(roster_clean).join(scored_accounts, "account_id", "left_semi")
-    one_name = pairs.groupBy("account_id").agg(F.min("trader_name").alias("trader_name"))
-    return one_name.groupBy("trader_name").agg(F.min("account_id").alias("account_id"))
+    chosen = one_account_per_trader(roster_clean, scored_accounts)
+    return chosen.groupBy("account_id").agg(F.min("trader_name").alias("trader_name")).select(
+        "trader_name", "account_id")
 
 
 def scored_account_ids(nav: DataFrame, config: ContestConfig = DEFAULT) -> DataFrame:

@@ -22,7 +22,7 @@ from tierboard.sources import nav as N
 from tierboard.sources import quotes as Q
 from tierboard.session import cut_lineage
 from tierboard.sources.roster import KEY_COLUMNS, ROSTER_COLUMNS, clean_roster
-from tierboard.sources.tables import read_table
+from tierboard.sources.tables import path_exists, read_table, table_path
 
 
 class ContestData:
@@ -37,6 +37,9 @@ class ContestData:
     def table(self, name: str, columns: list[str] | None = None) -> DataFrame:
         return read_table(self.spark, self.root, name, columns)
 
+    def has_table(self, name: str) -> bool:
+        return path_exists(self.spark, table_path(self.root, name))
+
     # ---- landed inputs --------------------------------------------------
     @cached_property
     def nav_rows(self) -> DataFrame:

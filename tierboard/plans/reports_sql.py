@@ -182,18 +182,16 @@ _SIGNIF4 = ("CASE WHEN {x} IS NULL OR isinf({x}) OR isnan({x}) OR {x} = 0 THEN {
 LATEST_SCOREBOARD = "WITH " + REPORTS_CTE + r""",
 sites AS (SELECT DISTINCT trader_name, website FROM reports),
 board AS (
-  SELECT l.*, s.website, {pct} AS pct
+  SELECT l.*, s.website
   FROM latest l LEFT JOIN sites s ON s.trader_name = l.trader_name
 )
 SELECT rank_label, overall_rank,
   CASE WHEN regexp_matches(website, '^https?://')
        THEN '<a href="' || {site} || '">' || {name} || '</a>'
        ELSE {name} END AS trader,
-  CASE WHEN pct IS NOT NULL
-       THEN regexp_replace(regexp_replace(printf('%.12f', pct), '0+$', ''), '\.$', '') || '%'
-       END AS gmrr_pct,
+  CASE WHEN gmrr IS NOT NULL THEN printf('%.4f', gmrr * 100) || '%' END AS gmrr_pct,
   {sharpe} AS sharpe,
   strftime(date, '%a, %d %b %Y') AS date_label
 FROM board ORDER BY overall_rank""".format(
-    pct=_SIGNIF4.format(x="l.gmrr * 100"), site=_ESCAPE.format(x="website"),
+    site=_ESCAPE.format(x="website"),
     name=_ESCAPE.format(x="trader_name"), sharpe=_SIGNIF4.format(x="sharpe"))

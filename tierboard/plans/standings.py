@@ -14,7 +14,7 @@ from tierboard.operators import metrics as M
 from tierboard.operators import ranking as R
 from tierboard.plans.context import ContestData
 from tierboard.plans.registration import reconcile_roster
-from tierboard.session import new_folder
+from tierboard.session import new_folder, private_folder
 from tierboard.sources import roster as RS
 from tierboard.sources.accounts import ACCOUNT_COLUMNS, latest_accounts
 from tierboard.sources.sinks import write_parquet
@@ -152,20 +152,32 @@ def trader_reports(spark: SparkSession, root: str, config: ContestConfig = DEFAU
                    out: str | None = None, private_out: str | None = None) -> DataFrame:
     """Every participant's daily history with ranks and public profile fields.
 
-    Overwrites the public reports table in ``out`` and writes the full report, with
-    e-mail and master account, apart from it in ``private_out``.  Both are new
-    folders in the shared checkpoint folder unless given.
+    Writes the full report, with e-mail and master account, to ``private_out``, and
+    overwrites the public reports table in ``out``.  Unless given, ``out`` is a new folder
+    in the shared checkpoint folder and ``private_out`` one that only its owner can open.
     """
-    out, private_out = out or new_folder(spark, "reports"), private_out or new_folder(spark, "private-reports")
     data = ContestData(spark, root, config)
-    write_parquet(_reports(data), out, partition_by=["date"])
-    reports = spark.read.parquet(out).select(*REPORT_COLUMNS)
-    write_parquet(_private_reports(data, reports), private_out, partition_by=["date"])
-    return reports
+    return write_reports(data, _reports(data), out or new_folder(spark, "reports"),
+                         private_out or private_folder(spark, "reports"))
 
 
-def _private_reports(data: ContestData, reports: DataFrame) -> DataFrame:
-    """Reports with the latest e-mail and master account of each account attached."""
+def write_reports(data: ContestData, reports: DataFrame, out: str, private_out: str) -> DataFrame:
+    """Write the full report, then the public one from the same rows; return the latter."""
+    write_parquet(_with_private_fields(data, reports), private_out, partition_by=["date"])
+    full = data.spark.read.parquet(private_out)
+    write_parquet(full.select(*REPORT_COLUMNS), out, partition_by=["date"], rebalance=False)
+    return data.spark.read.parquet(out).select(*REPORT_COLUMNS)
+
+
+def _with_private_fields(data: ContestData, reports: DataFrame) -> DataFrame:
+    """Reports with the latest e-mail and master account of each account attached.
+
+    Both are null, with a warning, where no account records have been landed.
+    """
+    if not data.has_table("account_info"):
+        log.warning("no account_info under %s: private report fields are null", data.root)
+        missing = F.lit(None).cast("string")
+        return reports.withColumns({"primary_email": missing, "master_name": missing})
     accounts = latest_accounts(data.table("account_info", ACCOUNT_COLUMNS)).select(
         "account_id", "primary_email", "master_name")
     return reports.join(accounts, "account_id", "left")
@@ -192,9 +204,7 @@ def publish_snapshot(spark: SparkSession, root: str, out: str | None = None,
     write_parquet(data.standings, f"{out}/standings", partition_by=["date"])
     written = spark.read.parquet(f"{out}/standings").select(*R.STANDINGS_COLUMNS)
     R.warn_duplicate_rankings(written)
-    write_parquet(_reports(data, written), f"{out}/reports", partition_by=["date"])
-    reports = spark.read.parquet(f"{out}/reports").select(*REPORT_COLUMNS)
-    write_parquet(_private_reports(data, reports), private_out, partition_by=["date"])
+    write_reports(data, _reports(data, written), f"{out}/reports", private_out)
     return written
 
 

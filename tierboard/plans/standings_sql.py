@@ -28,8 +28,8 @@ pairs AS (
   WHERE account_id IS NOT NULL AND trader_name IS NOT NULL
     AND account_id IN (SELECT account_id FROM metrics)
 ),
-one_name AS (SELECT account_id, min(trader_name) AS trader_name FROM pairs GROUP BY account_id),
-parts AS (SELECT trader_name, min(account_id) AS account_id FROM one_name GROUP BY trader_name),
+own_account AS (SELECT trader_name, min(account_id) AS account_id FROM pairs GROUP BY trader_name),
+parts AS (SELECT min(trader_name) AS trader_name, account_id FROM own_account GROUP BY account_id),
 pm AS (SELECT m.*, p.trader_name FROM metrics m JOIN parts p ON p.account_id = m.account_id)"""
 
 STANDINGS_CTE = PARTICIPANTS_CTE + r""",

@@ -55,6 +55,15 @@ def new_folder(spark: SparkSession, what: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{what}-{uuid.uuid4().hex}"
 
 
+def private_folder(spark: SparkSession, what: str) -> str:
+    """A new folder for personal data, below a shared one that only its owner can open."""
+    fs = spark.sparkContext._jvm.org.apache.hadoop.fs
+    parent = fs.Path(checkpoint_root(spark), f"private-{uuid.uuid4().hex}")
+    system = parent.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.FileSystem.mkdirs(system, parent, fs.permission.FsPermission("700"))
+    return f"{parent}/{what}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return it.
 

@@ -19,3 +19,9 @@ def read_table(spark: SparkSession, root: str, name: str,
                columns: Sequence[str] | None = None) -> DataFrame:
     df = spark.read.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system that Spark reads."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
