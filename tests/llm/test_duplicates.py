@@ -50,6 +50,13 @@ def test_passages_match_brute_force(spark):
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_repeated_only_across_partitions(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string").repartitionByRange(2, "doc_id")
+    got = {r.doc_id: (r.n_words, r.n_removed) for r in remove_repeated_passages(docs, counts=True).collect()}
+    assert got == {1: (40, 0), 2: (40, 40)}
+
+
 def test_near_duplicates_match_brute_force(spark):
     rows = _texts()
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, node int")

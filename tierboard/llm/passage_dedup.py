@@ -84,6 +84,8 @@ def repeated_starts(docs: DataFrame, size: int = WINDOW) -> DataFrame:
         copy = (doc != doc[first]) | (at != at[first])
         yield pa.record_batch({"window": pa.array(window[new].view(np.int64)), "doc_id": pa.array(doc[new]),
                                "start": pa.array(at[new]), "copies": pa.nulls(int(new.sum()), pa.binary())})
+        if not copy.any():
+            return
         doc, at = doc[copy], at[copy]
         order = np.lexsort((at, doc))
         doc, at = doc[order], at[order]
