@@ -27,8 +27,10 @@ from tierboard.sources.tables import path_exists, read_table, table_path
 
 class ContestData:
     def __init__(self, spark: SparkSession, root: str, config: ContestConfig = DEFAULT,
-                 roster: DataFrame | None = None, fetched_before: dt.datetime | None = None):
+                 roster: DataFrame | None = None, fetched_before: dt.datetime | None = None,
+                 nav: DataFrame | None = None):
         self.spark = spark
+        self._nav = nav
         self._roster = roster
         self._fetched_before = fetched_before
         self.root = root
@@ -63,8 +65,8 @@ class ContestData:
     # ---- derived tables -------------------------------------------------
     @cached_property
     def nav(self) -> DataFrame:
-        """Clean NAV: one row per account and report date."""
-        return N.load_nav(self.nav_rows)
+        """Clean NAV, one row per account and report date: the table given, or from the landed rows."""
+        return self._nav if self._nav is not None else N.load_nav(self.nav_rows)
 
     @cached_property
     def closes(self) -> DataFrame:

@@ -48,9 +48,9 @@ def parse_statements(spark: SparkSession, root: str, malformed_out: str | None =
     Malformed payloads yield no rows; their ids are written to ``malformed_out``, a new
     folder unless given (``malformed_statement_payloads`` returns the same list).
     """
-    docs = _docs(spark, root)
-    ST.malformed_payloads(docs).write.mode("overwrite").parquet(malformed_out or new_folder(spark, "malformed"))
-    return ST.parse_statements(docs)
+    lines = cut_lineage(ST.statement_lines(_docs(spark, root)))  # parsed once for both
+    lines.filter("malformed").select("payload_id").write.mode("overwrite").parquet(malformed_out or new_folder(spark, "malformed"))
+    return ST.typed_lines(lines)
 
 
 def malformed_statement_payloads(spark: SparkSession, root: str) -> DataFrame:
