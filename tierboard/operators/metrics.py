@@ -52,7 +52,7 @@ def _return_windows(r: str, keys: Sequence[str], with_vol: bool) -> dict[str, Co
     return cols
 
 
-def _return_results(rf: float, with_vol: bool) -> dict[str, Column]:
+def return_results(rf: float, with_vol: bool) -> dict[str, Column]:
     complete = F.col("_nr") == F.col("_i") - 1
     gmrr = F.when((F.col("_i") >= 2) & complete, _geometric(F.col("_p"), F.col("_i") - 1))
     out = {"gmrr": gmrr}
@@ -74,7 +74,7 @@ def _fit_windows(r: str, b: str, keys: Sequence[str]) -> dict[str, Column]:
     }
 
 
-def _fit_results() -> dict[str, Column]:
+def fit_results() -> dict[str, Column]:
     ready = F.col("_j") >= 3
     return {"alpha": F.when(ready & (F.col("_n") >= 1), F.coalesce("_a", "_m")),
             "beta": F.when(ready & (F.col("_n") >= 2), F.col("_s"))}
@@ -89,7 +89,7 @@ def running_return_stats(df: DataFrame, rf: float, r: str = "daily_return",
                          with_vol: bool = True) -> DataFrame:
     """Add running gmrr (and vol, excess_return, sharpe) from the return column ``r``."""
     staged = df.select("*", *[c.alias(n) for n, c in _return_windows(r, keys, with_vol).items()])
-    return _finish(staged, _return_results(rf, with_vol), df.columns)
+    return _finish(staged, return_results(rf, with_vol), df.columns)
 
 
 def score(nav: DataFrame, closes: DataFrame, config: ContestConfig = DEFAULT) -> DataFrame:
@@ -113,7 +113,7 @@ def score(nav: DataFrame, closes: DataFrame, config: ContestConfig = DEFAULT) ->
     r, b, keys = "daily_return", "benchmark_return", ("account_id",)
     staged = with_returns.select("*", *[c.alias(n) for n, c in {
         **_return_windows(r, keys, True), **_fit_windows(r, b, keys)}.items()])
-    results = {**_return_results(config.rf_daily, True), **_fit_results()}
+    results = {**return_results(config.rf_daily, True), **fit_results()}
     return _finish(staged, results, with_returns.columns).select(*SCORE_COLUMNS)
 
 
