@@ -83,21 +83,6 @@ def test_export_accounts_csv_reads_back_unchanged(spark):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, src.collect()), key=repr)
 
 
-def test_publish_snapshot_writes_every_table(spark):
-    root = data_dir("sf0.001")
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/site"
-    written = standings.publish_snapshot(spark, root, out)
-    want = standings.daily_standings(spark, root)
-    assert_same_rows([tuple(r) for r in written.collect()], written.columns,
-                     [tuple(r) for r in want.collect()], want.columns)
-    reports = spark.read.parquet(f"{out}/reports")
-    private = spark.read.parquet(f"{out}-private")
-    assert "primary_email" not in reports.columns and "primary_email" in private.columns
-    assert reports.count() == private.count() == standings.trader_reports(spark, root).count()
-    assert spark.read.parquet(f"{out}/benchmark").count() > 0
-    assert spark.read.parquet(f"{out}/metrics").count() == scoring.score_accounts(spark, root).count()
-
-
 def test_standings_from_signups_rank_the_reconciled_roster(spark, tmp_path):
     root, out = data_dir("sf0.001"), str(tmp_path / "out")
     got = standings.standings_from_signups(spark, root, out=out)

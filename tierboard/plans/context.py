@@ -28,8 +28,9 @@ from tierboard.sources.tables import path_exists, read_table, table_path
 class ContestData:
     def __init__(self, spark: SparkSession, root: str, config: ContestConfig = DEFAULT,
                  roster: DataFrame | None = None, fetched_before: dt.datetime | None = None,
-                 nav: DataFrame | None = None):
+                 nav: DataFrame | None = None, metrics: DataFrame | None = None):
         self.spark = spark
+        self._metrics = metrics
         self._nav = nav
         self._roster = roster
         self._fetched_before = fetched_before
@@ -83,11 +84,14 @@ class ContestData:
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return M.score(self.nav, self.closes, self.config)
+        """Every account's scored days: the table given, or computed from the clean NAV."""
+        return self._metrics if self._metrics is not None else M.score(self.nav, self.closes, self.config)
 
     @cached_property
     def participants(self) -> DataFrame:
-        return R.participants(self.roster, R.scored_account_ids(self.nav, self.config))
+        scored = (R.scored_account_ids(self.nav, self.config) if self._metrics is None
+                  else self._metrics.select("account_id").distinct())
+        return R.participants(self.roster, scored)
 
     @cached_property
     def participant_metrics(self) -> DataFrame:

@@ -137,7 +137,7 @@ def common_traders(spark: SparkSession, root: str) -> DataFrame:
     return scored.intersect(RS.participating_names(data.trader_key))
 
 
-def _reports(data: ContestData, standings: DataFrame | None = None) -> DataFrame:
+def player_reports(data: ContestData, standings: DataFrame | None = None) -> DataFrame:
     """Each participant's full scored history with that day's rank and profile."""
     history = data.participant_metrics
     ranks = (data.standings if standings is None else standings).select(
@@ -157,7 +157,7 @@ def trader_reports(spark: SparkSession, root: str, config: ContestConfig = DEFAU
     in the shared checkpoint folder and ``private_out`` one that only its owner can open.
     """
     data = ContestData(spark, root, config)
-    return write_reports(data, _reports(data), out or new_folder(spark, "reports"),
+    return write_reports(data, player_reports(data), out or new_folder(spark, "reports"),
                          private_out or private_folder(spark, "reports"))
 
 
@@ -183,31 +183,6 @@ def _with_private_fields(data: ContestData, reports: DataFrame) -> DataFrame:
     return reports.join(accounts, "account_id", "left")
 
 
-def publish_snapshot(spark: SparkSession, root: str, out: str | None = None,
-                     private_out: str | None = None, config: ContestConfig = DEFAULT) -> DataFrame:
-    """Overwrite every published table in one run and return the written standings.
-
-    Under ``out``: ``benchmark`` (daily closes), ``metrics`` (files clustered
-    by account and sorted by date), ``standings`` and ``reports`` (both
-    partitioned by date).  The full report, with e-mail and master account,
-    goes to ``private_out`` (default: ``out`` with ``-private`` appended), apart
-    from the public tables.  The reports are built from the standings as
-    written, so the ranking runs once.  Without ``out`` the tables go to a new
-    folder under the session's checkpoint folder.
-    """
-    out = (out or new_folder(spark, "published")).rstrip("/")
-    private_out = private_out or f"{out}-private"
-    data = ContestData(spark, root, config)
-    write_parquet(data.closes, f"{out}/benchmark")
-    write_parquet(data.metrics.repartition("account_id").sortWithinPartitions("account_id", "date"),
-                  f"{out}/metrics")
-    write_parquet(data.standings, f"{out}/standings", partition_by=["date"])
-    written = spark.read.parquet(f"{out}/standings").select(*R.STANDINGS_COLUMNS)
-    R.warn_duplicate_rankings(written)
-    write_reports(data, _reports(data, written), f"{out}/reports", private_out)
-    return written
-
-
 def trader_history(spark: SparkSession, root: str, trader_name: str | None = None,
                    date: dt.date | None = None, config: ContestConfig = DEFAULT) -> DataFrame:
     """One trader's report rows, newest first, or the row of a single date.
@@ -215,7 +190,7 @@ def trader_history(spark: SparkSession, root: str, trader_name: str | None = Non
     Without a name, the trader ranked first on the last scoring date is shown.
     """
     data = ContestData(spark, root, config)
-    reports = _reports(data)
+    reports = player_reports(data)
     if trader_name is None:
         first = data.latest_standings().filter(F.col("overall_rank") == 1).select("trader_name")
         chosen = reports.join(first, "trader_name", "left_semi")
@@ -257,7 +232,7 @@ def top_tier_history(spark: SparkSession, root: str, metric: str | None = None,
     # At most k rows; each carries k, the size of the group, for the check below.
     top = (data.latest_standings().filter(F.col("overall_rank") <= k).select("trader_name")
            .withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy())))
-    hist = _reports(data).join(F.broadcast(top), "trader_name", "inner")
+    hist = player_reports(data).join(F.broadcast(top), "trader_name", "inner")
     metrics = [metric] if metric else ["sharpe", "gmrr"]
     parts = []
     for m in metrics:
