@@ -14,7 +14,7 @@ import inspect
 import pytest
 
 from tests.conftest import data_dir
-from tierboard.plans import quality, registration, scoring, standings
+from tierboard.plans import backfill, entrants, quality, registration, scoring, standings
 from tierboard.plans.context import ContestData
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas",
@@ -55,8 +55,13 @@ def test_top_lists_are_cut_before_the_shuffle(no_aqe):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_top_traders_are_found_without_ranking_the_field(no_aqe):
+    plan = _plan(standings.top_traders(no_aqe, data_dir("sf0.001")))
+    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan.replace("rangepartitioning(overall_rank", "")
+
+
 def _jobs():
-    for module in (scoring, standings, registration, quality):
+    for module in (scoring, standings, registration, quality, backfill, entrants):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and params[:2] == ["spark", "root"] \

@@ -14,6 +14,7 @@ import random
 import statistics
 
 from tierboard.config import ContestConfig
+from tierboard.operators import index_fits as X
 from tierboard.operators import metrics as M
 
 START = dt.date(2026, 2, 9)
@@ -133,11 +134,11 @@ def test_final_fits_equal_the_running_fit_on_the_last_row(spark):
     from tierboard.plans.context import ContestData
 
     data = ContestData(spark, data_dir("odd"))
-    symbols = data.symbols()
-    running = M.multi_benchmark_alpha_beta(data.nav, data.index_closes, symbols, data.config)
+    symbols = data.symbols
+    running = X.multi_benchmark_alpha_beta(data.nav, data.index_closes, symbols, data.config)
     last = (running.groupBy("account_id", "symbol")
             .agg(F.max_by(F.struct("alpha", "beta"), "date").alias("_f"))
             .select("account_id", "symbol", "_f.alpha", "_f.beta"))
-    final = M.final_fits(data.nav, data.index_closes, symbols, data.config)
+    final = X.final_fits(data.nav, data.index_closes, symbols, data.config)
     assert_same_rows([tuple(r) for r in final.collect()], final.columns,
                      [tuple(r) for r in last.collect()], last.columns)

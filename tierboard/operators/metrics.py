@@ -134,85 +134,6 @@ def running_excess_gmrr(nav: DataFrame, config: ContestConfig = DEFAULT,
     return out.select("account_id", "date", F.col("gmrr").alias("excess_gmrr"))
 
 
-def _closes_by_symbol(index_closes: DataFrame, symbols: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """One row per date with one close column per symbol (``_c0``, ``_c1``, ...).
-
-    Bounded by the calendar (a handful of symbols, one row per day), so it is
-    broadcast wherever it is joined.
-    """
-    names = [f"_c{i}" for i in range(len(symbols))]
-    wide = index_closes.groupBy("date").agg(*[
-        F.max(F.when(F.col("symbol") == s, F.col("close"))).alias(n) for s, n in zip(symbols, names)])
-    return wide, names
-
-
-def _returns_on_all_symbols(nav: DataFrame, index_closes: DataFrame, symbols: Sequence[str],
-                            config: ContestConfig) -> DataFrame:
-    """account_id, date, _r (account return) and _b0, _b1, ... (each symbol's return over
-    the account's own report gaps), from one per-account sort."""
-    wide, names = _closes_by_symbol(index_closes, symbols)
-    w = by_account()
-    base = scoring_nav(nav, config).join(F.broadcast(wide), "date", "left")
-    return base.select(
-        "account_id", "date", log_ratio(F.col("nav"), F.lag("nav").over(w)).alias("_r"),
-        *[log_ratio(F.col(n), F.lag(n).over(w)).alias(f"_b{i}") for i, n in enumerate(names)])
-
-
-def multi_benchmark_alpha_beta(nav: DataFrame, index_closes: DataFrame,
-                               symbols: Sequence[str],
-                               config: ContestConfig = DEFAULT) -> DataFrame:
-    """Running alpha and beta of every account against each index symbol.
-
-    The symbols are laid out as columns, so one per-account sort and one
-    window pass compute every symbol's running regression; rows are repeated
-    per symbol only in the output.
-    """
-    rets = _returns_on_all_symbols(nav, index_closes, symbols, config)
-    run = _growing(("account_id",))
-    fits = [F.row_number().over(by_account()).alias("_j")]
-    for i in range(len(symbols)):
-        b = f"_b{i}"
-        fits += [F.regr_count("_r", b).over(run).alias(f"_n{i}"),
-                 F.regr_intercept("_r", b).over(run).alias(f"_a{i}"),
-                 F.regr_slope("_r", b).over(run).alias(f"_s{i}"),
-                 F.regr_avgy("_r", b).over(run).alias(f"_m{i}")]
-    staged = rets.select("*", *fits)
-    ready = F.col("_j") >= 3
-    per_symbol = F.array(*[F.struct(
-        F.lit(s).alias("symbol"), F.col(f"_b{i}").alias("benchmark_return"),
-        F.when(ready & (F.col(f"_n{i}") >= 1), F.coalesce(f"_a{i}", f"_m{i}")).alias("alpha"),
-        F.when(ready & (F.col(f"_n{i}") >= 2), F.col(f"_s{i}")).alias("beta"))
-        for i, s in enumerate(symbols)])
-    return staged.select("account_id", "date", F.inline(per_symbol))
-
-
-def final_fits(nav: DataFrame, index_closes: DataFrame, symbols: Sequence[str],
-               config: ContestConfig = DEFAULT) -> DataFrame:
-    """account_id, symbol, alpha, beta: the running fit's values on each account's last row.
-
-    A growing frame's last value is the aggregate over the whole history, so
-    this is a grouped regression per account rather than a running window per
-    (account, symbol).  The index closes are laid out one column per symbol
-    (one row per calendar day, broadcast), so every symbol's lagged close comes
-    from the same per-account sort as the account's own return, and the rows
-    are never repeated per symbol.  Same rules as ``multi_benchmark_alpha_beta``.
-    """
-    lagged = _returns_on_all_symbols(nav, index_closes, symbols, config)
-    stats = []
-    for i in range(len(symbols)):
-        b = f"_b{i}"
-        stats += [F.regr_count("_r", b).alias(f"_n{i}"), F.regr_intercept("_r", b).alias(f"_a{i}"),
-                  F.regr_slope("_r", b).alias(f"_s{i}"), F.regr_avgy("_r", b).alias(f"_m{i}")]
-    agg = lagged.groupBy("account_id").agg(F.count(F.lit(1)).alias("_rows"), *stats)
-    ready = F.col("_rows") >= 3
-    per_symbol = F.array(*[F.struct(
-        F.lit(s).alias("symbol"),
-        F.when(ready & (F.col(f"_n{i}") >= 1), F.coalesce(f"_a{i}", f"_m{i}")).alias("alpha"),
-        F.when(ready & (F.col(f"_n{i}") >= 2), F.col(f"_s{i}")).alias("beta"))
-        for i, s in enumerate(symbols)])
-    return agg.select("account_id", F.inline(per_symbol))
-
-
 def last_rows(df: DataFrame, key: str = "account_id") -> DataFrame:
     """Each key's row with the greatest date, as a grouped ``max_by``."""
     others = [c for c in df.columns if c != key]
@@ -294,22 +215,3 @@ def benchmark_fit(scored: DataFrame, config: ContestConfig = DEFAULT,
             .select("account_id", "n_pairs",
                     round_half_away(F.col("_a") * config.periods_per_year, places).alias("alpha"),
                     round_half_away("_s", places).alias("beta")))
-
-
-def index_correlations(nav: DataFrame, index_closes: DataFrame, symbols: Sequence[str],
-                       config: ContestConfig = DEFAULT, min_dates: int = 3) -> DataFrame:
-    """account_id, symbol, n_dates and the Pearson correlation of account and index returns.
-
-    One grouped pass per account with the symbols as columns; null below
-    ``min_dates`` shared dates or where either side never changes.
-    """
-    rets = _returns_on_all_symbols(nav, index_closes, symbols, config)
-    stats = []
-    for i in range(len(symbols)):
-        r, b = F.when(F.col(f"_b{i}").isNotNull(), F.col("_r")), F.when(F.col("_r").isNotNull(), F.col(f"_b{i}"))
-        moves = (F.min(r) < F.max(r)) & (F.min(b) < F.max(b))
-        n = F.regr_count("_r", f"_b{i}")
-        correlation = F.try_divide(F.covar_samp(r, b), F.stddev_samp(r) * F.stddev_samp(b))
-        stats.append(F.struct(F.lit(symbols[i]).alias("symbol"), n.alias("n_dates"),
-                              F.when(moves & (n >= min_dates), correlation).alias("correlation")))
-    return rets.groupBy("account_id").agg(F.array(*stats).alias("_all")).select("account_id", F.inline("_all"))

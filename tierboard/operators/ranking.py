@@ -112,14 +112,31 @@ def assign_tiers(field: DataFrame, tier_size: int = 10, materialized: bool = Fal
 
     Only scoring dates (some participant has a Sharpe ratio) are ranked.
     """
-    pos = _positions_on_scoring_dates(field, "gmrr", materialized)
-    tiered = pos.withColumn("tier", (F.floor((F.col("_pos") - 1) / tier_size) + 1).cast("int"))
+    return _in_tiers(_positions_on_scoring_dates(field, "gmrr", materialized), tier_size).drop("_n")
+
+
+def _in_tiers(positions: DataFrame, tier_size: int) -> DataFrame:
+    """Tiers and ranks from each row's place by return, ``_pos``."""
+    tiered = positions.withColumn("tier", (F.floor((F.col("_pos") - 1) / tier_size) + 1).cast("int"))
     in_tier = Window.partitionBy("date", "tier").orderBy(*_sharpe_then("_pos"))
     return (tiered.withColumn("tier_rank", F.row_number().over(in_tier))
             .withColumn("rank_label", F.concat_ws(".", F.col("tier").cast("string"),
                                                   F.col("tier_rank").cast("string")))
             .withColumn("overall_rank", ((F.col("tier") - 1) * tier_size + F.col("tier_rank")).cast("int"))
-            .drop("_pos", "_n"))
+            .drop("_pos"))
+
+
+def leaders(day: DataFrame, k: int, config: ContestConfig = DEFAULT) -> DataFrame:
+    """The first ``k`` places of one scoring date's field.
+
+    Only the tiers that hold them can matter, so every task keeps that many of its rows and
+    the rest is neither sorted nor shuffled.
+    """
+    size = config.tier_size
+    order = [F.col("gmrr").desc_nulls_last(), F.col("account_id").asc()]
+    first = day.orderBy(*order).limit(-(-k // size) * size)
+    numbered = first.withColumn("_pos", F.row_number().over(Window.partitionBy("date").orderBy(*order)))
+    return _in_tiers(numbered, size).filter(F.col("overall_rank") <= k).select(*STANDINGS_COLUMNS)
 
 
 def daily_standings(pm: DataFrame, config: ContestConfig = DEFAULT,

@@ -77,10 +77,10 @@ class ContestData:
     def index_closes(self) -> DataFrame:
         return Q.index_closes_since(self.quotes, self.config)
 
-    def symbols(self) -> list[str]:
-        """Index symbols: a handful of indices, collected to build one column per symbol."""
-        rows = self.quotes.select("symbol").distinct().orderBy("symbol").collect()
-        return [r.symbol for r in rows if r.symbol is not None]
+    @cached_property
+    def symbols(self) -> DataFrame:
+        """Every index symbol, once."""
+        return self.quotes.select("symbol").filter(F.col("symbol").isNotNull()).distinct()
 
     @cached_property
     def metrics(self) -> DataFrame:
@@ -108,6 +108,11 @@ class ContestData:
     def standings(self) -> DataFrame:
         return R.daily_standings(self.participant_metrics, self.config, materialized=True)
 
+    def leaders(self, k: int) -> DataFrame:
+        """The first ``k`` traders on the last scoring date."""
+        day = R.day_field(self.participant_metrics, R.latest_scoring_date(self.participant_metrics))
+        return R.leaders(day, k, self.config)
+
     def latest_standings(self, as_of=None) -> DataFrame:
         """Standings of the last scoring date, ranking only that date's field."""
         day = R.latest_scoring_date(self.participant_metrics, as_of)

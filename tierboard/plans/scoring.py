@@ -17,6 +17,7 @@ from tierboard.config import DEFAULT, ContestConfig
 from tierboard.functions.columns import is_finite
 from tierboard.operators import metrics as M
 from tierboard.operators import returns as RT
+from tierboard.operators.index_fits import multi_benchmark_alpha_beta as multi_fits
 from tierboard.plans.context import ContestData
 from tierboard.session import new_folder
 from tierboard.sources import nav as N
@@ -127,7 +128,7 @@ def multi_benchmark_alpha_beta(spark: SparkSession, root: str,
                                config: ContestConfig = DEFAULT) -> DataFrame:
     """Running alpha and beta of every account against each index symbol."""
     data = ContestData(spark, root, config)
-    return M.multi_benchmark_alpha_beta(data.nav, data.index_closes, data.symbols(), config)
+    return multi_fits(data.nav, data.index_closes, data.symbols, config)
 
 
 def geometric_mean_return(spark: SparkSession, root: str, config: ContestConfig = DEFAULT) -> DataFrame:

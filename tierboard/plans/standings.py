@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tierboard.config import DEFAULT, ContestConfig
 from tierboard.functions.columns import date_label, html_escape, is_finite, percent_label, signif, trim_ws
+from tierboard.operators import index_fits as X
 from tierboard.operators import metrics as M
 from tierboard.operators import ranking as R
 from tierboard.plans.context import ContestData
@@ -108,8 +109,7 @@ def latest_standings(spark: SparkSession, root: str, as_of: dt.date | None = Non
 def top_traders(spark: SparkSession, root: str, k: int = 5,
                 config: ContestConfig = DEFAULT) -> DataFrame:
     """The first ``k`` traders on the last scoring date."""
-    latest = ContestData(spark, root, config).latest_standings()
-    return (latest.filter(F.col("overall_rank") <= k)
+    return (ContestData(spark, root, config).leaders(k)
             .select("overall_rank", "trader_name", "gmrr", "sharpe").orderBy("overall_rank"))
 
 
@@ -192,7 +192,7 @@ def trader_history(spark: SparkSession, root: str, trader_name: str | None = Non
     data = ContestData(spark, root, config)
     reports = player_reports(data)
     if trader_name is None:
-        first = data.latest_standings().filter(F.col("overall_rank") == 1).select("trader_name")
+        first = data.leaders(1).select("trader_name")
         chosen = reports.join(first, "trader_name", "left_semi")
     else:
         chosen = reports.filter(F.col("trader_name") == trim_ws(F.lit(trader_name)))
@@ -230,9 +230,9 @@ def top_tier_history(spark: SparkSession, root: str, metric: str | None = None,
     """
     data = ContestData(spark, root, config)
     # At most k rows; each carries k, the size of the group, for the check below.
-    top = (data.latest_standings().filter(F.col("overall_rank") <= k).select("trader_name")
+    top = (data.leaders(k).select("trader_name")
            .withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy())))
-    hist = player_reports(data).join(F.broadcast(top), "trader_name", "inner")
+    hist = data.participant_metrics.join(F.broadcast(top), "trader_name", "inner")
     metrics = [metric] if metric else ["sharpe", "gmrr"]
     parts = []
     for m in metrics:
@@ -262,7 +262,7 @@ def _last_fits(data: ContestData) -> DataFrame:
     are not read again.
     """
     pm = data.participant_metrics.select("account_id", "date", "nav")
-    return M.final_fits(pm, data.index_closes, data.symbols(), data.config)
+    return X.final_fits(pm, data.index_closes, data.symbols, data.config)
 
 
 def honorable_mentions(spark: SparkSession, root: str, depth: int = 5,
@@ -376,10 +376,7 @@ def panel_mismatches(spark: SparkSession, root: str, config: ContestConfig = DEF
 def index_correlations(spark: SparkSession, root: str, config: ContestConfig = DEFAULT) -> DataFrame:
     """How closely each participant's daily returns follow each index."""
     data = ContestData(spark, root, config)
-    symbols = data.symbols()
-    every = data.participants.select("trader_name", "account_id",
-                                     F.explode(F.lit(symbols).cast("array<string>")).alias("symbol"))
-    found = M.index_correlations(data.nav, data.index_closes, symbols, config)
-    return every.join(found, ["account_id", "symbol"], "left").select(
-        "trader_name", "symbol", "account_id", F.coalesce("n_dates", F.lit(0)).cast("bigint").alias("n_dates"),
-        "correlation")
+    # The operator has a row for each scored account and symbol, and participants are scored.
+    found = X.index_correlations(data.nav, data.index_closes, data.symbols, config)
+    return data.participants.join(found, "account_id").select(
+        "trader_name", "symbol", "account_id", F.col("n_dates").cast("bigint").alias("n_dates"), "correlation")
