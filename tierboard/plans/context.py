@@ -87,22 +87,25 @@ class ContestData:
         """Every account's scored days: the table given, or computed from the clean NAV."""
         return self._metrics if self._metrics is not None else M.score(self.nav, self.closes, self.config)
 
+    @cached_property
+    def _roster_metrics(self) -> DataFrame:
+        """Metrics rows of every account on the roster.
+
+        Materialised once in the checkpoint folder: who is ranked depends on which accounts
+        have metrics, the ranking has to fix its input before it numbers rows, and the reports
+        read the same rows again, yet the landed rows are scanned and scored once.
+        """
+        listed = self.roster.select("account_id").filter(F.col("account_id").isNotNull()).distinct()
+        return cut_lineage(self.metrics.join(listed, "account_id", "left_semi"))
+
     @cached_property
     def participants(self) -> DataFrame:
-        scored = (R.scored_account_ids(self.nav, self.config) if self._metrics is None
-                  else self._metrics.select("account_id").distinct())
-        return R.participants(self.roster, scored)
+        return cut_lineage(R.participants(self.roster, self._roster_metrics.select("account_id").distinct()))
 
     @cached_property
     def participant_metrics(self) -> DataFrame:
-        """Metrics rows of the ranked traders, with trader_name.
-
-        Materialised once in the checkpoint folder: the ranking has to fix its
-        input before numbering rows anyway, and the reports read the same
-        rows again beside the standings, so the scan, de-duplication and
-        running windows run once per job instead of once per use.
-        """
-        return cut_lineage(R.participant_metrics(self.metrics, self.participants))
+        """Metrics rows of the ranked traders, with trader_name."""
+        return R.participant_metrics(self._roster_metrics, self.participants)
 
     @cached_property
     def standings(self) -> DataFrame:

@@ -19,7 +19,7 @@ from tierboard.operators import metrics as M
 from tierboard.operators import returns as RT
 from tierboard.operators.index_fits import multi_benchmark_alpha_beta as multi_fits
 from tierboard.plans.context import ContestData
-from tierboard.session import new_folder
+from tierboard.session import cut_lineage, new_folder
 from tierboard.sources import nav as N
 from tierboard.sources import quotes as Q
 from tierboard.sources.sinks import write_parquet
@@ -34,9 +34,9 @@ def load_nav_rows(spark: SparkSession, root: str, out: str | None = None) -> Dat
     in the shared checkpoint folder unless given.
     """
     out = out or new_folder(spark, "nav")
-    data = ContestData(spark, root)
-    write_parquet(N.nav_rejects(data.nav_rows), f"{out}/nav_quarantine")
-    write_parquet(data.nav, f"{out}/nav", partition_by=["date"])
+    checked = cut_lineage(N.checked_values(ContestData(spark, root).nav_rows))
+    write_parquet(checked.filter("reason is not null").select(*N.REJECT_COLUMNS), f"{out}/nav_quarantine")
+    write_parquet(checked.filter("reason is null").select(*N.CLEAN_COLUMNS), f"{out}/nav", partition_by=["date"])
     return spark.read.parquet(f"{out}/nav").select(*N.CLEAN_COLUMNS)
 
 

@@ -377,6 +377,6 @@ def index_correlations(spark: SparkSession, root: str, config: ContestConfig = D
     """How closely each participant's daily returns follow each index."""
     data = ContestData(spark, root, config)
     # The operator has a row for each scored account and symbol, and participants are scored.
-    found = X.index_correlations(data.nav, data.index_closes, data.symbols, config)
+    found = X.index_correlations(data.participant_metrics.select("account_id", "date", "nav"), data.index_closes, data.symbols, config)
     return data.participants.join(found, "account_id").select(
         "trader_name", "symbol", "account_id", F.col("n_dates").cast("bigint").alias("n_dates"), "correlation")

@@ -17,6 +17,7 @@ from tierboard.functions.columns import is_plain_decimal, parse_compact_date, tr
 
 RAW_COLUMNS = ["row_id", "account_id", "report_date", "total", "fetched_at"]
 CLEAN_COLUMNS = ["account_id", "date", "nav", "fetched_at", "row_id"]
+REJECT_COLUMNS = ["row_id", "account_id", "report_date", "total", "reason"]
 
 
 def reject_reason(account_id: Column, report_date: Column, total: Column) -> Column:
@@ -53,7 +54,7 @@ def nav_rejects(rows: DataFrame) -> DataFrame:
     return (
         with_reject_reason(rows)
         .filter(F.col("reason").isNotNull())
-        .select("row_id", "account_id", "report_date", "total", "reason")
+        .select(*REJECT_COLUMNS)
     )
 
 
@@ -76,6 +77,19 @@ def load_nav(rows: DataFrame) -> DataFrame:
     return latest_per_key(valid_rows(rows), ["account_id", "date"]).select(*CLEAN_COLUMNS)
 
 
+def checked_values(rows: DataFrame) -> DataFrame:
+    """Clean values and rejected rows from one scan: ``CLEAN_COLUMNS``, report_date, total, reason.
+
+    Rejected rows, told by their reason, pass through the aggregate that keeps the latest
+    delivery as groups of their own; report_date and total are kept for them alone.
+    """
+    checked, bad = with_reject_reason(rows), F.col("reason").isNotNull()
+    as_sent = [F.when(bad, F.col(c)).alias(c) for c in ("report_date", "total")]
+    best = checked.groupBy("account_id", parse_compact_date("report_date").alias("date"), "reason", F.when(bad, F.col("row_id")).alias("own")).agg(
+        F.max(F.struct("fetched_at", "row_id", F.when(~bad, trim_ws("total").try_cast("double")).alias("nav"), *as_sent)).alias("best"))
+    return best.select("account_id", "date", "best.nav", "best.fetched_at", "best.row_id", "best.report_date", "best.total", "reason")
+
+
 def nav_conflicts(rows: DataFrame) -> DataFrame:
     """Account days delivered more than once with different totals."""
     v = valid_rows(rows)
