@@ -120,11 +120,12 @@ def pack_texts(rows: Sequence[tuple], capacity: int) -> list[Bin]:
     return full + packer.bins
 
 
-def pack_documents(docs: DataFrame, capacity: int = CAPACITY, cluster: Column | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = CAPACITY, cluster: Column | None = None, dealt: bool = False) -> DataFrame:
     """One row per sequence: ``doc_ids``, ``first_words``, ``sizes``, ``n_words`` and ``text``.
 
     The lists describe the pieces in order; ``text`` has them with an empty line between.
     ``cluster`` names each row's duplicate cluster; by default texts equal but for case are one.
+    Rows that are ``dealt`` out already, by a hash of something that few of them share, stay there.
     """
     text = F.coalesce("text", F.lit(""))
     cluster = F.xxhash64(F.lower(text)) if cluster is None else cluster
@@ -154,8 +155,8 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, cluster: Column |
         if held:
             yield from closed(held)
 
-    dealt = rows.repartition(F.xxhash64("doc_id", "text"))
-    return dealt.mapInArrow(pack, "doc_ids array<long>, first_words array<long>, sizes array<long>, n_words long, text string")
+    spread = rows if dealt else rows.repartition(F.xxhash64("doc_id", "text"))
+    return spread.mapInArrow(pack, "doc_ids array<long>, first_words array<long>, sizes array<long>, n_words long, text string")
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -164,4 +165,6 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     near = near_duplicates(docs.select(F.col("own_id").alias("doc_id"), F.lower("text").alias("text")), 5, 80)
     copies = stored(near.where("component_id != doc_id").groupBy(F.col("doc_id").alias("own_id")).agg(
         F.min("component_id").alias("component_id")))
-    return pack_documents(docs.join(copies, "own_id", "left"), cluster=F.coalesce("component_id", "own_id"))
+    # Texts are shuffled once: the join finds them dealt out by own_id, and so does the packing.
+    clustered = docs.repartition("own_id").join(copies, "own_id", "left")
+    return pack_documents(clustered, cluster=F.coalesce("component_id", "own_id"), dealt=True)
