@@ -57,6 +57,20 @@ def test_passages_repeated_only_across_partitions(spark):
     assert got == {1: (40, 0), 2: (40, 40)}
 
 
+def test_texts_that_share_an_id_lose_only_what_others_have(spark):
+    first, second, tail = (" ".join(f"{c}{i}" for i in range(30)) for c in "abc")
+    docs = [(5, f"{first} {tail}"), (5, f"x {second}"), (7, first), (None, second), (None, "new " * 3)]
+    got = [r.text for r in remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()]
+    for passage in (first, second, tail):
+        assert sum(passage in t for t in got) == 1  # each stays once, wherever that is
+    assert len(got) == 5
+
+
+def test_rows_without_an_id_have_no_component(spark):
+    docs = spark.createDataFrame([(None, "a b c d e f"), (4, "a b c d e f"), (None, None)], "doc_id long, text string")
+    assert sorted((tuple(r) for r in near_duplicates(docs).collect()), key=str) == [(4, 2, 4), (None, None, None), (None, None, None)]
+
+
 def test_near_duplicates_match_brute_force(spark):
     rows = _texts()
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, node int")

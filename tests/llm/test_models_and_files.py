@@ -100,6 +100,14 @@ def test_token_files_hold_whole_texts(spark):
         start += len(ids)
 
 
+def test_token_files_keep_missing_ids(spark):
+    from tierboard.llm.token_files import read_token_files, write_token_files
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.createDataFrame([(None, "one"), (-1, "two"), (None, "three")], "doc_id long, text string")
+    got = sorted((r.start, r.doc_id) for r in read_token_files(write_token_files(docs, path, 2)).collect())
+    assert [doc for _, doc in got] == [None, None, -1]
+
+
 def test_search_is_exact(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(0, 0.2, (300, 8))

@@ -69,3 +69,12 @@ def test_mixing_reaches_the_target_shares(spark):
     only = mix_sources(docs, weights={"big": 1.0})
     assert {r.source for r in only.select("source").distinct().collect()} == {"big"}
     assert source_rates(docs.limit(0)).count() == 0 and mix_sources(docs.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_draw_one_by_one(spark):
+    docs = spark.createDataFrame([(None, f"text {i} of this source", "a") for i in range(1000)]
+                                 + [(None, "x" * 25000, "b")], "doc_id long, text string, source string")
+    n = mix_sources(docs, weights={"a": 3.0, "b": 1.0}).where("source = 'a'").count()
+    rate = 0.75 * (sum(len(f"text {i} of this source") for i in range(1000)) + 25000) / sum(
+        len(f"text {i} of this source") for i in range(1000))
+    assert abs(n - 1000 * rate) < 200  # six deviations; one draw for all rows would give a multiple of 1,000

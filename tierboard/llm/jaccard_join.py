@@ -16,7 +16,8 @@ shingles, the prefix.
 No step drops a pair that could link, so components are exact up to collisions of hashes: of 64
 bits across the corpus, of 48 bits between the two texts of a pair.  A text without words has an
 empty set and links with nothing; one with fewer words than a shingle has its whole word sequence
-as its only shingle.  Rows without a doc_id get no component; rows with the same doc_id are linked.
+as its only shingle.  Rows without a doc_id are returned with neither size nor component; rows with the same doc_id
+are linked.
 """
 
 from __future__ import annotations
@@ -297,17 +298,23 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     labels = distinct.select(*key, "node").join(final, "node", "left").select(
         *key, F.coalesce("component_id", "node").alias("component_id"))
-    return sets.join(labels, key, "left").select(
+    found = sets.join(labels, key, "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    nothing = F.lit(None).cast("long")
+    return found.union(docs.where("doc_id is null").select(
+        nothing.alias("doc_id"), nothing.alias("n_shingles"), nothing.alias("component_id")))
 
 
-def with_own_ids(docs: DataFrame, name: str) -> DataFrame:
+def with_own_ids(docs: DataFrame, name: str, copies: bool = True) -> DataFrame:
     """``docs`` with a column ``name``: the doc_id if only one row has it, or else a hash of id and text.
 
     So only rows with equal doc_id and text share a value.  Hashes lie above all usual ids.
+    Without ``copies``, a doc_id whose rows all have one text stays as well.
     """
     key, doc = fresh(docs, "repeated_id"), F.col("doc_id").cast("long")
-    again = stored(docs.groupBy(doc.alias(key)).agg(F.count(F.lit(1)).alias("n")).where(f"n > 1 and {key} is not null").select(key))
+    text = F.xxhash64("text")
+    shared = F.count(F.lit(1)) > 1 if copies else F.min(text) < F.max(text)
+    again = stored(docs.where(doc.isNotNull()).groupBy(doc.alias(key)).agg(shared.alias("shared")).where("shared").select(key))
     hashed = F.xxhash64(F.coalesce(doc, F.lit(-1)), F.coalesce("text", F.lit("")))
     above = F.shiftrightunsigned(hashed, 2).bitwiseOR(F.lit(HASHED_IDS))
     return docs.join(again, doc == F.col(key), "left").withColumn(

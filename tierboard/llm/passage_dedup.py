@@ -12,8 +12,8 @@ estimated as repeated are grouped exactly, by 64-bit hashes of their words, so n
 Copies within a task are settled there, and a passage that many documents share reaches its
 group once per task.
 
-A null or empty text has no words.  Rows without a doc_id are returned as they are and count
-nowhere as an earlier place; rows that repeat an id and its text are one document.  Texts
+A null or empty text has no words.  Rows without a doc_id, and different texts that share one, come
+after all others; rows that repeat an id and its text are one document.  Texts
 without removed words stay as they are; of others the kept words are joined by one space.
 """
 
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tierboard.llm.jaccard_join import with_own_ids
 from tierboard.llm.sketches import cells_of, count_sketch, has_bit
 from tierboard.llm.tables import fresh, stored, words_of
 from tierboard.llm.textblocks import Block, blocks, sequence_hashes
@@ -155,8 +156,10 @@ def _cut(text: pa.Array, starts: pa.Array, copies: pa.Array, size: pa.Array) ->
 def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, counts: bool = False) -> DataFrame:
     """``docs`` with ``text`` cut; ``counts`` adds ``n_words`` and ``n_removed``."""
     names = {n: fresh(docs, n) for n in ("passage_doc", "passage_starts", "passage_copies", "passage_cut")}
-    places = repeated_starts(docs, size).toDF(*list(names.values())[:3])
-    joined = docs.join(places, docs["doc_id"] == places[names["passage_doc"]], "left")
+    own = fresh(docs, "passage_own")
+    rows = with_own_ids(docs, own, copies=False)
+    places = repeated_starts(rows.select(F.col(own).alias("doc_id"), "text"), size).toDF(*list(names.values())[:3])
+    joined = rows.join(places, rows[own] == places[names["passage_doc"]], "left")
     cut = joined.withColumn(names["passage_cut"], _cut(
         F.col("text"), F.col(names["passage_starts"]), F.col(names["passage_copies"]), F.lit(size)))
     done = F.col(names["passage_cut"])

@@ -70,10 +70,11 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, tem
     joined = docs.join(draws, F.col("source").eqNullSafe(draws[names["mix_source"]]), "left")
     col = {n: F.col(name) for n, name in names.items()}
     each = joined.withColumn(names["part"], F.explode(F.sequence(F.lit(1), col["parts"])))
-    uniform = F.xxhash64(F.lit(seed), "doc_id", col["part"]) / F.lit(2.0 ** 64) + 0.5
+    row = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))  # rows without an id draw by their text
+    uniform = F.xxhash64(F.lit(seed), row, col["part"]) / F.lit(2.0 ** 64) + 0.5
     count = F.size(F.filter(col["sums"], lambda c: c < uniform))
     copies = each.withColumn(names["copy"], F.explode(F.when(count > 0, F.sequence(F.lit(1), count))))
-    placed = copies.withColumn(names["place"], F.xxhash64(F.lit(seed + 1), "doc_id", col["part"], col["copy"]))
+    placed = copies.withColumn(names["place"], F.xxhash64(F.lit(seed + 1), row, col["part"], col["copy"]))
     mixed = placed.repartition(col["place"]).sortWithinPartitions(col["place"])
     extra = [((col["part"] - 1) * (TERMS + 1) + col["copy"]).alias(copy_column)] if copy_column else []
     return mixed.select(*[F.col(f"`{c}`") for c in docs.columns], *extra)

@@ -4,7 +4,7 @@ Documents are spread by ranges of doc_id, so that a file holds consecutive docum
 files follow each other.  Files are written through Spark as rows of a table, which works in
 any store that Spark reaches and survives lost executors: a row has the file's bytes and what
 finds it.  Every document ends with ``end_id``; null and empty texts have that id alone.
-Rows without a doc_id come first, with id -1; repeated rows are encoded each.
+Rows without a doc_id come first and read back without one; repeated rows are encoded each.
 
 The tokenizer must drop white space, so that a word's ids don't depend on its neighbours:
 each task then encodes every distinct word once, not every word.
@@ -26,6 +26,7 @@ from tierboard.llm.tables import stored
 from tierboard.llm.token_blocks import TokenFile, pack
 
 FILE_IDS = 1 << 20
+NO_ID = -(1 << 63)  # stands for a missing doc_id in a file
 TEXT_BYTES = 4 << 20
 KNOWN_WORDS = 400_000
 
@@ -95,7 +96,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int) -> Data
         for batch in _pieces(batches):
             part = batch.column("part")[0].as_py()
             ids, lengths = _encoders[name](batch.column("text"), end_id)
-            held.append((batch.column("doc_id").fill_null(-1).to_numpy(zero_copy_only=False), lengths, ids))
+            held.append((batch.column("doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False), lengths, ids))
             if sum(len(x[2]) for x in held) >= FILE_IDS:
                 yield file()
                 held.clear()
@@ -120,7 +121,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 ends = np.cumsum(file.lengths)
                 ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [
                     None, pa.py_buffer(np.append(0, ends * 4)), pa.py_buffer(file.ids().astype("<u4"))])
-                yield pa.record_batch({"doc_id": pa.array(file.doc_ids), "start": pa.array(before + ends - file.lengths),
+                yield pa.record_batch({"doc_id": pa.array(file.doc_ids, mask=file.doc_ids == NO_ID), "start": pa.array(before + ends - file.lengths),
                                        "n_tokens": pa.array(file.lengths), "ids": ids.cast(pa.binary())})
 
     return files.select("part", "number", "body").join(before, ["part", "number"]).select("before", "body").mapInArrow(
