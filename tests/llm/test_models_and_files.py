@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tierboard.llm.bin_packing import BestFit, pack_documents, packed_documents
 from tierboard.llm.gru import ByteGru, softmax
-from tierboard.llm.impact_index import QUERY_ROWS, best_matches, query_rows, top_matches
+from tierboard.llm.impact_index import QUERY_ROWS, _best_of_part, best_matches, query_rows, top_matches
 from tierboard.llm.language_id import label_languages
 from tierboard.llm.masked_scoring import (BATCH, LEAST_STEPS, WindowNetwork, count_windows, score_texts,
                                          train_window_network)
@@ -128,6 +128,18 @@ def test_search_is_exact(spark):
     assert len(few[0]) == 4
 
 
+def test_best_of_several_blocks_are_the_best_of_all():
+    rng = np.random.default_rng(5)
+    values, ids = rng.integers(-9, 9, (900, 6)), rng.permutation(900)  # few different scores: many ties
+    blocks = [(ids[a:b], values[a:b]) for a, b in [(0, 3), (3, 400), (400, 401), (401, 900)]]
+    query, found, score = _best_of_part(values[:50], ids[:50], blocks, 7)
+    for q in range(50):
+        scores = values @ values[q]
+        best = [i for i in np.lexsort((ids, -scores)) if i != q][:7]
+        assert found[query == q].tolist() == ids[best].tolist()
+        assert score[query == q].tolist() == scores[best].tolist()
+
+
 def test_query_rows_are_dealt_by_their_number(spark):
     rows = spark.range(6 * QUERY_ROWS).select("id", F.array("id").alias("vector"), F.lit(True).alias("asks"))
     found = query_rows(rows.union(rows))

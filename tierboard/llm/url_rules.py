@@ -81,7 +81,7 @@ def rule_index(urls: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     table = spark.createDataFrame(rows, "id int, pattern string, verdict string, name string, tokens array<string>")
     wanted = table.select(F.explode("tokens").alias("token")).distinct()
     seen = urls.select(F.explode(_tokens(F.concat("host", "path"))).alias("token"))
-    counts = seen.join(wanted, "token").groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    counts = seen.groupBy("token").agg(F.count(F.lit(1)).alias("n")).join(wanted, "token")  # frequent tokens shrink first
     options = table.select("*", F.explode("tokens").alias("token")).join(counts, "token", "left")
     rarest = options.groupBy("id").agg(F.min(F.struct(F.coalesce("n", F.lit(0)), "token")).alias("best"))
     chosen = {r.id: r.best.token for r in rarest.collect()}  # one row for each rule given
