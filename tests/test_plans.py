@@ -60,6 +60,11 @@ def test_top_traders_are_found_without_ranking_the_field(no_aqe):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan.replace("rangepartitioning(overall_rank", "")
 
 
+def test_excess_sharpe_reads_the_statement_rows_once(no_aqe):
+    plan = _plan(scoring.excess_sharpe_report(no_aqe, data_dir("sf0.001")))
+    assert plan.count("nav_rows.parquet") == 1 and "BroadcastHashJoin" in plan
+
+
 def _jobs():
     for module in (scoring, standings, registration, quality, backfill, entrants):
         for name, fn in inspect.getmembers(module, inspect.isfunction):

@@ -7,12 +7,14 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 from tierboard.functions.columns import date_label, html_escape, percent_label, signif
 from tierboard.operators.quality import drop_empty_columns
+from tierboard.operators.returns import with_risk_free
 from tierboard.plans import registration, scoring, standings
 from tierboard.plans.context import ContestData
 from tierboard.sources.roster import clean_roster
@@ -114,3 +116,15 @@ def test_percent_label_always_has_four_decimal_places(spark):
     df = spark.createDataFrame([(0.0012,), (-0.00056789,), (1.234e-13,), (0.5,), (12.5,), (None,)], "x double")
     assert [r[0] for r in df.select(percent_label("x")).collect()] == [
         "0.1200%", "-0.0568%", "0.0000%", "50.0000%", "1250.0000%", None]
+
+
+def test_risk_free_rate_holds_until_the_next_quote(spark):
+    day = dt.date(2026, 1, 1)
+    quotes = [(3, 2.52), (4, None), (10, 5.04)]  # made-up yields in percent, one of them missing
+    rates = spark.createDataFrame([(day + dt.timedelta(n), "3_mo", y) for n, y in quotes],
+                                  "date date, tenor string, rate_pct double")
+    returns = spark.createDataFrame([("A", day + dt.timedelta(n)) for n in range(0, 400, 3)], "account_id string, date date")
+    got = {(r.date - day).days: r.rf for r in with_risk_free(returns, rates).collect()}
+    assert got == {n: None if n < 3 else pytest.approx(0.0001 if n < 10 else 0.0002) for n in range(0, 400, 3)}
+    none = with_risk_free(returns, rates.limit(0)).collect()
+    assert len(none) == len(got) and {r.rf for r in none} == {None}

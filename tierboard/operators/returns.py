@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tierboard.config import DEFAULT, ContestConfig
 from tierboard.functions.columns import log_ratio, round_half_away
+from tierboard.session import cut_lineage
 
 
 def by_account(keys: Sequence[str] = ("account_id",)) -> Window:
@@ -117,20 +118,19 @@ def fixed_risk_free_rate(rates: DataFrame, config: ContestConfig = DEFAULT,
             .withColumn("rf_daily", F.col("rate_pct") / 100 / config.periods_per_year))
 
 
-def daily_risk_free(dates: DataFrame, rates: DataFrame,
-                    config: ContestConfig = DEFAULT) -> DataFrame:
-    """date, rf: the tenor's rate on the last quote date on or before each date, daily.
+def with_risk_free(returns: DataFrame, rates: DataFrame, config: ContestConfig = DEFAULT) -> DataFrame:
+    """``returns`` with rf: the tenor's rate on the last quote date on or before each date, daily.
 
-    ``dates`` and the rate series each hold at most one row per calendar day,
-    so the as-of step is a window over a table bounded by the calendar.
+    Every quote is spread over the days until the next one, and later dates use the last day of this
+    calendar, so the returns are read once and the window runs over one row for each quoted day.
     """
-    quotes = rate_series(rates, config.rf_tenor).select("date", "rate_pct")
-    wanted = dates.select("date").distinct().withColumn("rate_pct", F.lit(None).cast("double"))
-    both = quotes.withColumn("_q", F.lit(0)).unionByName(wanted.withColumn("_q", F.lit(1)))
-    w = Window.orderBy("date", "_q").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    asof = both.withColumn("_r", F.last("rate_pct", ignorenulls=True).over(w))
-    return (asof.filter(F.col("_q") == 1)
-            .select("date", (F.col("_r") / 100 / config.periods_per_year).alias("rf")))
+    quotes = cut_lineage(rate_series(rates, config.rf_tenor).select(
+        "date", (F.col("rate_pct") / 100 / config.periods_per_year).alias("rf")))
+    upto = F.coalesce(F.date_sub(F.lead("date").over(Window.orderBy("date")), 1), "date")
+    calendar = quotes.withColumn("_upto", upto).select(F.explode(F.sequence("date", "_upto")).alias("_day"), "rf")
+    day = F.least("date", quotes.agg(F.max("date")).scalar())
+    return returns.withColumn("_on", day).join(
+        F.broadcast(calendar), F.col("_on") == F.col("_day"), "left").drop("_on", "_day")
 
 
 def account_ledger(nav: DataFrame, closes: DataFrame, rates: DataFrame,

@@ -166,27 +166,35 @@ def reconcile_roster(spark: SparkSession, root: str, out: str | None = None) ->
     matched and unmatched addresses as text, below ``out`` (a new folder unless given).
     """
     out = out or new_folder(spark, "reconciled")
-    entries = FM.form_entries(_pages(spark, root))
-    accounts = cleaned_accounts(spark, root)
-    roster = cut_lineage(RO.match_entries(accounts, entries).select(*ROSTER_COLUMNS))
-    raw = _accounts(spark, root)
-    write_csv(raw.select(*EXPORT_COLUMNS), f"{out}/accounts_raw")
+    accounts = cut_lineage(cleaned_accounts(spark, root))
+    pairs = cut_lineage(_matched_pairs(spark, root, accounts))
+    roster = pairs.select(*ROSTER_COLUMNS)
+    write_csv(_accounts(spark, root).select(*EXPORT_COLUMNS), f"{out}/accounts_raw")
     write_csv(accounts, f"{out}/accounts_clean")
     write_csv(roster, f"{out}/roster")
-    address_lists(spark, root, out)
+    _write_addresses(pairs, emails_without_account(spark, root), out)
     return roster
 
 
+def _matched_pairs(spark: SparkSession, root: str, accounts: DataFrame) -> DataFrame:
+    """The roster row and the address of every (account, entry) pair that shares an e-mail."""
+    entries = FM.form_entries(_pages(spark, root))
+    return RO.match_entries(accounts, entries).select(*ROSTER_COLUMNS, "primary_email")
+
+
 def address_lists(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Addresses of people with a broker account (``matched``) and without (``unmatched``).
 
     One row per matched (account, entry) pair and per address without an account.  Both
-    lists are also written below ``out``, sorted and with ``; `` after each address.
+    lists are also written below ``out``, sorted and separated by ``; ``.
     """
-    out = out or new_folder(spark, "addresses")
-    pairs = RO.match_entries(cleaned_accounts(spark, root), FM.form_entries(_pages(spark, root)))
+    pairs = cut_lineage(_matched_pairs(spark, root, cleaned_accounts(spark, root)))
+    return _write_addresses(pairs, emails_without_account(spark, root), out or new_folder(spark, "addresses"))
+
+
+def _write_addresses(pairs: DataFrame, unmatched: DataFrame, out: str) -> DataFrame:
     lists = {"matched": pairs.select(F.col("primary_email").alias("address")),
-             "unmatched": emails_without_account(spark, root).select(F.col("email").alias("address"))}
+             "unmatched": cut_lineage(unmatched.select(F.col("email").alias("address")))}
     for name, addresses in lists.items():
         write_separated(addresses, f"{out}/{name}_addresses")
     named = [a.select(F.lit(name).alias("list_name"), "address") for name, a in lists.items()]

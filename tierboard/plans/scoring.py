@@ -166,8 +166,7 @@ def excess_sharpe_report(spark: SparkSession, root: str, config: ContestConfig =
     """Second Sharpe per account (excess geometric mean over raw volatility), best first."""
     data = ContestData(spark, root, config)
     ret = M.returns_after_first(data.nav, config)
-    rf = RT.daily_risk_free(ret.select("date"), parse_yield_pages(spark, root), config)
-    scored = M.excess_sharpe(ret.join(F.broadcast(rf), "date", "left"))
+    scored = M.excess_sharpe(RT.with_risk_free(ret, parse_yield_pages(spark, root), config))
     roster = data.roster.filter(F.col("account_id").isNotNull()).groupBy("account_id").agg(
         F.max(F.struct("trader_name", "organization")).alias("r")).select("account_id", "r.*")
     joined = scored.join(roster, "account_id", "full")
