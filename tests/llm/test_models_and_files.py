@@ -16,6 +16,7 @@ from tierboard.llm.language_id import label_languages
 from tierboard.llm.masked_scoring import (BATCH, LEAST_STEPS, WindowNetwork, count_windows, score_texts,
                                          train_window_network)
 from tierboard.llm.token_blocks import TokenFile, pack
+from tierboard.llm.token_files import LETTERS, WordEncoder
 
 
 def test_gradients_match_finite_differences():
@@ -172,3 +173,15 @@ def test_near_copies_are_packed_apart(spark, scratch_dir):
     near = {None, *range(6)}
     assert sorted(str(d) for b in bins for d in b.doc_ids) == sorted(str(r[0]) for r in rows)
     assert all(sum(d in near for d in b.doc_ids) < 2 and not {8, 9} <= set(b.doc_ids) for b in bins)
+
+
+@pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_get_the_ids_of_the_whole_tokenizer(file):
+    with open(f"{os.environ['TOKENIZER_DIR']}/{file}", encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    rng = np.random.default_rng(3)
+    signs = [*LETTERS, *".,;:!?'’<|>09-_", "\u0308", "ß", "ς", "\u1100", "\u1161", "한", "漢"]
+    words = {"".join(rng.choice(signs if i % 2 else LETTERS, rng.integers(1, 9))) + rng.choice(["", ",", "?!", "..."])
+             for i in range(20000)} | {"it's", "Straße.", "İstanbul", "<|endoftext|>", "a<|endoftext|>"}
+    words = sorted(words)
+    assert list(map(encoder._new_ids(words).get, words)) == encoder._encode(words)

@@ -7,12 +7,14 @@ finds it.  Every document ends with ``end_id``; null and empty texts have that i
 Rows without a doc_id come first and read back without one; repeated rows are encoded each.
 
 The tokenizer must drop white space, so that a word's ids don't depend on its neighbours:
-each task then encodes every distinct word once, not every word.
+each task then encodes every distinct word once, not every word.  Words of plain letters, with or without
+marks like a comma after them, go straight to the tokenizer's model, which takes a third of the time.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -29,6 +31,10 @@ FILE_IDS = 1 << 20
 NO_ID = -(1 << 63)  # stands for a missing doc_id in a file
 TEXT_BYTES = 4 << 20
 KNOWN_WORDS = 400_000
+# Letters of the Latin and Cyrillic alphabets that may take the short way.
+LETTERS = [chr(c) for a, b in [(0x41, 0x5B), (0x61, 0x7B), (0xC0, 0x250), (0x400, 0x482), (0x48A, 0x530)]
+           for c in range(a, b) if chr(c).isalpha()]
+MARKS = ".,;:!?"
 
 _encoders: dict[int, "WordEncoder"] = {}
 
@@ -40,12 +46,52 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(tokenizer)
+        self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
+        self._letters = self._plain_letters()
+        plain = "".join(map(chr, self._letters))
+        self._plain = re.compile(f"([{plain}]+)([{MARKS}]*)" if plain else "(?!)").fullmatch
+
+    def _plain_letters(self) -> dict[int, str]:
+        """What the model sees for each letter that the tokenizer treats alike in any word, shown by trial."""
+        steps, normal = self._tokenizer.pre_tokenizer, self._tokenizer.normalizer
+        seen = {}
+        for letter in LETTERS:
+            parts = steps.pre_tokenize_str(normal.normalize_str(letter) if normal else letter) if steps else []
+            if len(parts) == 1:
+                seen[ord(letter)] = parts[0][0]
+        trials = [f"{chr(c)}t{chr(c)}{mark}" for c in seen for mark in MARKS]
+        whole = iter(self._encode(trials))
+        t = seen.get(ord("t"), "t")
+        marks = self._encode(list(MARKS))
+        return {c: x for c, x in seen.items()
+                if all([next(whole) == self._model_ids(x + t + x) + mark for mark in marks])}
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _model_ids(self, piece: str) -> bytes:
+        return array("I", [t.id for t in self._model.tokenize(piece)]).tobytes()
+
+    def _new_ids(self, words: list[str]) -> dict[str, bytes]:
+        found, pieces, others = {}, {}, []
+        ends = {"": b""}
+        for word in words:
+            parts = self._plain(word)
+            if parts is None:
+                others.append(word)
+                continue
+            piece, end = parts[1].translate(self._letters), parts[2]
+            if piece not in pieces:
+                pieces[piece] = self._model_ids(piece)
+            if end not in ends:
+                ends[end] = self._encode([end])[0]
+            found[word] = pieces[piece] + ends[end]
+        return found | dict(zip(others, self._encode(others), strict=True))
 
     def _ids(self, words: list[str]) -> list[bytes]:
         new = [w for w in words if w not in self._known]
-        found = {w: array("I", e.ids).tobytes() for w, e in
-                 zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True)}
+        found = self._new_ids(new)
         out = [found[w] if w in found else self._known[w] for w in words]
         room = KNOWN_WORDS - len(self._known)
         self._known.update((w, found[w]) for w in new[:max(0, room)])
