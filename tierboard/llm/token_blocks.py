@@ -24,23 +24,23 @@ MAGIC = b"PFORIDS1"
 def pack(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> bytes:
     """One file with the ids (below 2 ** 32) of some documents."""
     n_blocks = -(-len(ids) // BLOCK)
-    table = np.zeros((n_blocks, BLOCK), np.int64)
+    table = np.zeros((n_blocks, BLOCK), "<u4")
     table.ravel()[:len(ids)] = ids
     if n_blocks:
         table.ravel()[len(ids):] = ids[-1]
-    least = table.min(axis=1) if n_blocks else np.zeros(0, np.int64)
+    least = table.min(axis=1) if n_blocks else np.zeros(0, "<u4")
     table -= least[:, None]
     cut = BLOCK * PERCENTILE // 100 - 1
     typical = np.partition(table, cut, axis=1)[:, cut] if n_blocks else least
-    widths = np.ceil(np.log2(typical + 1)).astype(np.uint8)
-    outliers = table >> widths[:, None].astype(np.int64) > 0
+    widths = np.ceil(np.log2(typical.astype(np.int64) + 1)).astype(np.uint8)
+    outliers = table >> widths[:, None].astype(np.uint32) > 0
     starts = np.cumsum(np.append(0, widths.astype(np.int64) * (BLOCK // 8)))
     packed = np.zeros(starts[-1], np.uint8)
     for w in np.unique(widths[widths > 0]):
         at = np.flatnonzero(widths == w)
-        bits = (table[at][:, :, None] >> np.arange(w)) & 1
+        bits = np.unpackbits(table[at].view(np.uint8).reshape(len(at), BLOCK, 4), axis=2, count=int(w), bitorder="little")
         size = int(w) * (BLOCK // 8)
-        packed[(starts[at][:, None] + np.arange(size)).ravel()] = np.packbits(bits.astype(np.uint8).reshape(len(at), -1), axis=1).ravel()
+        packed[(starts[at][:, None] + np.arange(size)).ravel()] = np.packbits(bits.reshape(len(at), -1), axis=1).ravel()
     _, place = np.nonzero(outliers)
     return b"".join([
         MAGIC, np.array([len(doc_ids), len(ids), n_blocks], "<i8").tobytes(), doc_ids.astype("<i8").tobytes(),

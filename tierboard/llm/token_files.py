@@ -102,15 +102,12 @@ class WordEncoder:
         lists = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
         words = lists.flatten().dictionary_encode()
         ids = self._ids(words.dictionary.to_pylist()) + [array("I", [end_id]).tobytes()]
-        sizes = np.array([len(x) for x in ids]) // 4
-        first = np.cumsum(sizes) - sizes
-        counts = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-        ends = np.cumsum(counts)
-        order = np.insert(words.indices.to_numpy(zero_copy_only=False).astype(np.int64), ends, len(ids) - 1)
-        n = sizes[order]
-        at = np.cumsum(n)
-        places = np.arange(at[-1] if len(at) else 0) - np.repeat(at - n - first[order], n)
-        return np.frombuffer(b"".join(ids), np.uint32)[places], np.diff(at[ends + np.arange(len(ends))], prepend=0)
+        ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
+        order = np.insert(words.indices.to_numpy(zero_copy_only=False), ends, len(ids) - 1)
+        line = pa.array(ids, pa.large_binary()).take(pa.array(order))
+        at = np.frombuffer(line.buffers()[1], np.int64)[line.offset:line.offset + len(line) + 1] // 4
+        found = np.frombuffer(line.buffers()[2] or b"", np.uint32)[at[0]:at[-1]]
+        return found, np.diff(at[ends + np.arange(len(ends)) + 1], prepend=at[0])
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
