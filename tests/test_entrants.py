@@ -72,6 +72,12 @@ def test_nearly_equal_matches_brute_force(spark):
         assert {tuple(r) for r in found.collect()} == want
 
 
+def test_nearly_equal_sends_no_side_whole_to_every_worker(spark):
+    names = spark.createDataFrame([("ann@x.example",), ("bo@x.example",)], "name string")
+    found = nearly_equal(names.toDF("left"), names.toDF("right"), 2)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_linked_groups_follow_chains(spark):
     chain = [(f"n{i:02d}", v) for i in range(40) for v in (i, i + 1)] + [("x", 100), ("y", 100), ("z", 101)]
     got = {r.node: r.group for r in linked_groups(spark.createDataFrame(chain, "node string, value long")).collect()}

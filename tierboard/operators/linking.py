@@ -46,9 +46,15 @@ def nearly_equal(left: DataFrame, right: DataFrame, most: int) -> DataFrame:
 
     Two such strings have a common rest after at most ``most`` deletions on either side, so they
     meet on that rest.  It is nearly the whole string: a domain that many addresses share brings
-    nothing together.
+    nothing together.  A string leaves hundreds of rests, far more data than the planner expects
+    of a short column, so they are compared by hash, spread over all partitions, and joined by a
+    sort on either side; no side is ever sent whole to the driver.
     """
-    l = left.select("left", F.explode(shortened("left", most)).alias("rest"))
-    r = right.select("right", F.explode(shortened("right", most)).alias("rest"))
-    met = l.join(r, "rest").select("left", "right").distinct()
+    n = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def rests(side: DataFrame, name: str) -> DataFrame:
+        hashed = F.transform(shortened(name, most), lambda rest: F.xxhash64(rest))
+        return side.select(name).repartition(n, name).distinct().select(name, F.explode(hashed).alias("rest"))
+
+    met = rests(left, "left").hint("merge").join(rests(right, "right"), "rest").select("left", "right").distinct()
     return met.withColumn("edits", F.levenshtein("left", "right", most)).filter(F.col("edits") >= 0)

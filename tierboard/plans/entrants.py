@@ -79,5 +79,5 @@ def suggest_email_rules(spark: SparkSession, root: str, max_edits: int = 2) -> D
         F.col("email").alias("registrant_email"), _comparable("email").alias("left")).filter(F.col("left").isNotNull())
     unclaimed = accounts.join(registered, matched, "left_anti").withColumn("right", _comparable("account_email")).filter(
         F.col("right").isNotNull())
-    near = L.nearly_equal(people.select("left").distinct(), unclaimed.select("right").distinct(), max_edits)
+    near = L.nearly_equal(people, unclaimed, max_edits)
     return near.join(people, "left").join(unclaimed, "right").select("registrant_email", "account_id", "account_email", "edits")
