@@ -13,7 +13,7 @@ from tierboard.llm.bin_packing import BestFit, pack_documents, packed_documents
 from tierboard.llm.gru import ByteGru, softmax
 from tierboard.llm.impact_index import QUERY_ROWS, _best_of_part, best_matches, query_rows, top_matches
 from tierboard.llm.language_id import label_languages
-from tierboard.llm.masked_scoring import (BATCH, LEAST_STEPS, WindowNetwork, count_windows, score_texts,
+from tierboard.llm.masked_scoring import (BATCH, LEAST_STEPS, WindowNetwork, count_windows, in_round, score_texts,
                                          train_window_network)
 from tierboard.llm.token_blocks import TokenFile, pack
 from tierboard.llm.token_files import LETTERS, WordEncoder
@@ -68,6 +68,12 @@ def test_scores_know_words_and_their_order_in_any_script(spark):
     assert count_windows(words).count() == 1000
 
 
+@pytest.mark.parametrize("n", [1, 50, 3 * BATCH * LEAST_STEPS])
+def test_each_window_belongs_to_one_round_at_any_size(n):
+    codes = np.random.default_rng(n).integers(0, 1 << 63, n).astype(np.uint64)
+    assert (sum(in_round(codes, k, 2).astype(int) for k in range(2)) == 1).all()
+
+
 def test_training_passes_over_every_window():
     windows = np.random.default_rng(4).integers(0, 1 << 63, BATCH * LEAST_STEPS).astype(np.uint64)
     counts = np.where(np.arange(len(windows)) % 10, 1, 7)

@@ -88,8 +88,8 @@ class WindowNetwork:
         shape = (ROWS + (DIGITS << DIGIT_BITS), HIDDEN)
         self.weights = np.random.default_rng(0).normal(0, 0.2, shape).astype(np.float32) if weights is None else weights
 
-    def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Feature rows, hidden units, probabilities of all digit values, and where the true ones are."""
+    def _odds(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Feature rows, hidden units, odds of all digit values, and where the true ones are."""
         token = windows & np.uint64((1 << TOKEN_BITS) - 1)
         sides = windows >> np.uint64(TOKEN_BITS)
         up_to = [token >> np.uint64(DIGIT_BITS * (DIGITS - i)) for i in range(DIGITS + 1)]
@@ -98,19 +98,27 @@ class WindowNetwork:
         rows = (mix(features + places + np.uint64(1)) & np.uint64(ROWS - 1)).astype(np.int64)
         seen = self.weights.take(rows, axis=0)
         hidden = np.tanh(seen[:DIGITS] + (seen[DIGITS] + seen[DIGITS + 1]))
-        chances = self.weights[ROWS:].reshape(DIGITS, -1, HIDDEN) @ hidden.transpose(0, 2, 1)
-        chances -= chances.max(axis=1, keepdims=True)
-        np.exp(chances, out=chances)
-        chances /= chances.sum(axis=1, keepdims=True)
+        out = self.weights[ROWS:].reshape(DIGITS, -1, HIDDEN)
+        odds = out @ hidden.transpose(0, 2, 1)
+        if not np.abs(out).sum(axis=2).max() < 40:  # hidden units are at most 1, so small weights can't overflow
+            odds -= odds.max(axis=1, keepdims=True)
+        np.exp(odds, out=odds)
         digits = (np.stack(up_to[1:]) & np.uint64((1 << DIGIT_BITS) - 1)).astype(np.int64)
         digits += np.arange(DIGITS)[:, None] << DIGIT_BITS
-        return rows, hidden, chances, (digits * len(windows) + np.arange(len(windows))).ravel()
+        return rows, hidden, odds, (digits * len(windows) + np.arange(len(windows))).ravel()
+
+    def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """As ``_odds``, with probabilities in place of odds."""
+        rows, hidden, odds, true = self._odds(windows)
+        odds /= odds.sum(axis=1, keepdims=True)
+        return rows, hidden, odds, true
 
     def log_probability(self, windows: np.ndarray) -> np.ndarray:
         found = [np.zeros(0)]
         for a in range(0, len(windows), BATCH):
-            _, _, chances, true = self._forward(windows[a:a + BATCH])
-            found.append(np.log(chances.ravel()[true] + 1e-30).reshape(DIGITS, -1).sum(axis=0))
+            _, _, odds, true = self._odds(windows[a:a + BATCH])
+            chances = odds.ravel()[true].reshape(DIGITS, -1) / odds.sum(axis=1)
+            found.append(np.log(chances + 1e-30).sum(axis=0))
         return np.concatenate(found)
 
     def train(self, windows: np.ndarray, counts: np.ndarray, rate: float, seed: int) -> np.ndarray:
@@ -146,8 +154,16 @@ class WindowNetwork:
         return used * np.float32(counts.mean())
 
 
+def in_round(codes: np.ndarray, number: int, rounds: int) -> np.ndarray:
+    """Which windows round ``number`` learns: each belongs to one round, however many there are."""
+    return mix(codes) % np.uint64(rounds) == number
+
+
 def count_windows(docs: DataFrame) -> DataFrame:
-    """``code`` and ``n`` of every token window in the texts."""
+    """``code`` and ``n`` of every token window in the texts.
+
+    Tasks count their own windows before these are shuffled, so they meet there without being combined again.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush(parts: list[np.ndarray]) -> pa.RecordBatch:
@@ -165,7 +181,7 @@ def count_windows(docs: DataFrame) -> DataFrame:
         if size:
             yield flush(parts)
 
-    return docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, "code long, n long").repartition("code").groupBy("code").agg(F.sum("n").alias("n"))
 
 
 def _averaged(changes: DataFrame, weights: np.ndarray) -> np.ndarray:
@@ -205,9 +221,10 @@ def train_window_network(docs: DataFrame, rounds: int = ROUNDS) -> WindowNetwork
                 return
             codes, n = (np.concatenate(x) for x in zip(*parts, strict=True))
             del parts
-            if len(codes) > rounds * LEAST_STEPS * BATCH:
-                part = mix(codes) % np.uint64(rounds) == number
-                codes, n = codes[part], n[part]
+            part = in_round(codes, number, rounds)
+            codes, n = codes[part], n[part]
+            if not len(codes):
+                return
             own = WindowNetwork(start.value.copy())
             used = own.train(codes, n, 0.1 / (1 + number), seed=number)
             for a in range(0, len(used), SLICE):
