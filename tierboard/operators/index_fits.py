@@ -29,7 +29,10 @@ def returns_by_symbol(nav: DataFrame, index_closes: DataFrame, symbols: DataFram
               .withColumn("names", names)
               .select("date", F.transform("names", lambda s: F.try_element_at("found", s)).alias("closes")))
     w = by_account()
-    rows = scoring_nav(nav, config).select(
+    # Rows are few bytes here but repeated for every symbol below, and sorted again.  The planner
+    # doesn't foresee that and would gather them in few tasks, which then spill.
+    n = int(nav.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = scoring_nav(nav, config).repartition(n, "account_id").select(
         "account_id", "date", F.row_number().over(w).alias("place"), F.lag("date").over(w).alias("from"),
         log_ratio(F.col("nav"), F.lag("nav").over(w)).alias("r"))
     ends = (rows.join(F.broadcast(closes.select("date", F.col("closes").alias("now"))), "date", "left")
