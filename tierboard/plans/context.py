@@ -88,24 +88,31 @@ class ContestData:
         return self._metrics if self._metrics is not None else M.score(self.nav, self.closes, self.config)
 
     @cached_property
-    def _roster_metrics(self) -> DataFrame:
-        """Metrics rows of every account on the roster.
+    def _scoring_nav(self) -> DataFrame:
+        """Clean NAV of the scoring period, in a stored table, so that landed rows are read once.
 
-        Materialised once in the checkpoint folder: who is ranked depends on which accounts
-        have metrics, the ranking has to fix its input before it numbers rows, and the reports
-        read the same rows again, yet the landed rows are scanned and scored once.
+        Who is ranked depends on which accounts have values here, and the scores on who is ranked.
         """
-        listed = self.roster.select("account_id").filter(F.col("account_id").isNotNull()).distinct()
-        return cut_lineage(self.metrics.join(listed, "account_id", "left_semi"))
+        if self._nav is not None:
+            return self._nav
+        return cut_lineage(self.nav.filter(F.col("date") >= F.lit(self.config.start_date)).select("account_id", "date", "nav"))
 
     @cached_property
     def participants(self) -> DataFrame:
-        return cut_lineage(R.participants(self.roster, self._roster_metrics.select("account_id").distinct()))
+        scored = (self._metrics.select("account_id").distinct() if self._metrics is not None
+                  else R.scored_account_ids(self._scoring_nav, self.config))
+        return cut_lineage(R.participants(self.roster, scored))
 
     @cached_property
     def participant_metrics(self) -> DataFrame:
-        """Metrics rows of the ranked traders, with trader_name."""
-        return R.participant_metrics(self._roster_metrics, self.participants)
+        """Metrics rows of the ranked traders, with trader_name.
+
+        Materialised once in the checkpoint folder: the ranking has to fix its input before it
+        numbers rows, and the reports read the same rows again.  Scores leave their windows
+        partitioned by account, so the names join them without another shuffle of the scores.
+        """
+        metrics = self._metrics if self._metrics is not None else M.score(self._scoring_nav, self.closes, self.config)
+        return cut_lineage(R.participant_metrics(metrics, self.participants))
 
     @cached_property
     def standings(self) -> DataFrame:
