@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from tierboard.llm import jaccard_join
 from tierboard.llm.components import connected_components
 from tierboard.llm.jaccard_join import keep_one_of_each, near_duplicates
 from tierboard.llm.passage_dedup import remove_repeated_passages
@@ -92,6 +93,22 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i in of if of[i] == i}
 
 
+def test_copies_of_a_text_are_described_once(spark, monkeypatch):
+    described, store = [], jaccard_join.stored
+
+    def stored(df):
+        table = store(df)
+        if {"doc_id", "prefix"} <= set(df.columns):
+            described.append(table.count())
+        return table
+
+    monkeypatch.setattr(jaccard_join, "stored", stored)
+    docs = spark.range(40).selectExpr("id as doc_id", "if(id < 37, 'a b c d e f g', concat('x y z u v ', id)) as text")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert got == {i: 0 if i < 37 else i for i in range(40)}
+    assert described == [4]
+
+
 def test_repeated_rows_and_rows_without_id_leave_one(spark):
     long = " ".join(f"w{i}" for i in range(50))
     rows = [(1, "one text here"), (1, "one text here"), (1, "quite another one"), (2, long), (None, long + " end"),

@@ -5,7 +5,8 @@ hundredths of the union.  Shingles have one order for all documents, in which th
 frequent in the corpus come last; two linked documents then share one of the first few
 shingles, the prefix.
 
-1. Documents with equal sets are one *node*; nodes with equal prefix and size are one *group*.
+1. Of equal texts only the first is looked at; the others take its result.  Documents with equal
+   sets are one *node*; nodes with equal prefix and size are one *group*.
 2. Each prefix shingle has a hub, the largest group there.  Every group is compared with the hub
    that it meets most often, and every node with the first of its group.  That is linear in the
    input, and joins the bulk of large families of copies.
@@ -39,24 +40,59 @@ from tierboard.llm.textblocks import blocks, mix, sequence_hashes
 
 BITMAP = 256
 HASHED_IDS = 1 << 62
+ROWS_AT_ONCE = 500
 _BITS = [f"bits{i}" for i in range(BITMAP // 64)]
 
 
+def _sets_by_block(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sorted distinct shingle hashes of some texts, one after the other, and where each text's begin and end."""
+    for block in blocks(texts, lower=True):
+        hashes, n = block.hashes(), block.counts()
+        cuts = np.concatenate([[0], np.cumsum(np.where(n >= size, n - size + 1, np.minimum(n, 1)))])
+        found = np.empty(cuts[-1], np.uint64)
+        found[np.repeat(n >= size, np.diff(cuts))] = sequence_hashes(hashes, size)[block.windows(size)[1]]
+        for i in np.flatnonzero((n > 0) & (n < size)):  # the whole sequence
+            found[cuts[i]] = sequence_hashes(hashes[block.first[i]:block.first[i + 1]], int(n[i]), seed=3)[0]
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            found[a:b].sort()
+        new = np.ones(len(found), bool)
+        new[1:] = found[1:] != found[:-1]
+        new[cuts[:-1][np.diff(cuts) > 0]] = True
+        yield found[new], np.concatenate([[0], np.cumsum(new)])[cuts]
+
+
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text, A-Z taken as a-z."""
-    for block in blocks(texts, lower=True):
-        hashes = block.hashes()
-        rows, at = block.windows(size)
-        shingles = sequence_hashes(hashes, size)[at]
-        cuts = np.searchsorted(rows, np.arange(len(block.first)))
-        for i, n in enumerate(block.counts()):
-            if n >= size:
-                yield np.unique(shingles[cuts[i]:cuts[i + 1]])
-            else:  # the whole sequence, or nothing
-                yield sequence_hashes(hashes[block.first[i]:block.first[i + 1]], int(n), seed=3) if n else hashes[:0]
-
-
-def _frequency_classes(texts: DataFrame, size: int) -> tuple[np.ndarray, int]:
+    for shingles, cuts in _sets_by_block(texts, size):
+        yield from (shingles[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True))
+
+
+def _sums(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The sum of each text's values, modulo 2 ** 64."""
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values, out=total[1:])
+    return (total[cuts[1:]] - total[cuts[:-1]]).view(np.int64)
+
+
+def _ids(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    yield batch.column(0).to_numpy().view(np.uint64)
+
+
+def _marked(ids: pa.Array, bitmap: np.ndarray, bits: int) -> np.ndarray:
+    """Which ids are in a bitmap (a few others are, too)."""
+    return has_bit(bitmap, cells_of(ids.to_numpy(zero_copy_only=False).view(np.uint64), bits, 2))
+
+
+def _chosen(batch: pa.RecordBatch, bitmap: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
+    """The rows whose doc_id is in a bitmap, a few at a time, so that little text is copied at once."""
+    marked = _marked(batch.column("doc_id"), bitmap, bits)
+    for at in range(0, len(marked), ROWS_AT_ONCE):
+        rows = marked[at:at + ROWS_AT_ONCE]
+        if rows.any():
+            yield batch.slice(at, ROWS_AT_ONCE).filter(pa.array(rows))
+
+
+def _frequency_classes(texts: DataFrame, n_bytes: int, chosen: Callable, size: int) -> tuple[np.ndarray, int]:
     """By sketch cell: 0, or how many doublings its count lies above what most cells hold; and the sketch's bits.
 
     There is a cell for every 16 bytes of text, up to 128 MB of cells: with fewer, chance
@@ -64,52 +100,71 @@ def _frequency_classes(texts: DataFrame, size: int) -> tuple[np.ndarray, int]:
     """
 
     def shingles(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for block in blocks(batch.column("text"), lower=True):
-            yield sequence_hashes(block.hashes(), size)[block.windows(size)[1]]
+        for part in chosen(batch):
+            for block in blocks(part.column("text"), lower=True):
+                yield sequence_hashes(block.hashes(), size)[block.windows(size)[1]]
 
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = int(np.clip(np.ceil(np.log2(n_bytes / 16 + 1)), 20, 27))
-    logs = count_sketch(texts.select("text"), shingles, bits, 1, lambda c: np.log2(c + 1.0).astype(np.uint8))
+    logs = count_sketch(texts.select("doc_id", "text"), shingles, bits, 1, lambda c: np.log2(c + 1.0).astype(np.uint8))
     usual = np.uint8(np.median(logs) + 1)
     return np.minimum(np.maximum(logs, usual) - usual, np.uint8(15)), bits
 
 
-def document_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: set size, a 128-bit signature and a bitmap of its set, and its prefix."""
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    frequent, cell_bits = _frequency_classes(texts, size)
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+def _text_key(text: Column) -> dict[str, Column]:
+    """128 bits that stand for a text."""
+    text = F.coalesce(text, F.lit(""))
+    return {"text1": F.xxhash64(text), "text2": F.xxhash64(F.lit(1), text)}
+
+
+def document_sets(texts: DataFrame, named: DataFrame, size: int, percent: int) -> DataFrame:
+    """Per different text: set size, a 128-bit signature and a bitmap of its set, and its prefix.
+
+    ``named`` has the doc_id, key and length of every text.  A bitmap of the first doc_id of each
+    picks the texts where they are read; a copy that it lets through as well does no harm.
+    """
+    firsts = stored(named.groupBy("text1", "text2").agg(F.min("doc_id").alias("doc_id"), F.first("n_bytes").alias("n_bytes")))
+    n_texts, n_bytes = firsts.agg(F.count(F.lit(1)), F.sum("n_bytes")).first()
+    wanted, id_bits = _bitmap(firsts.select("doc_id"), _ids, n_texts, least=1)
+
+    def chosen(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        return _chosen(batch, wanted.value, id_bits)
+
+    frequent, cell_bits = _frequency_classes(texts, n_bytes or 0, chosen, size)
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = shared.value
-        for batch in batches:
-            sizes, first, second, bitmaps, prefixes, names = [], [], [], [], [], []
-            for s in shingle_sets(batch.column("text"), size):
-                n = len(s)
-                keep = n - -(-percent * n // 100) + 1 if n else 0
+        for batch in (part for b in batches for part in chosen(b)):
+            sizes, first, second, bitmaps, prefixes = [], [], [], [], []
+            for s, cuts in _sets_by_block(batch.column("text"), size):
+                counts = np.diff(cuts)
                 place = classes[cells_of(s, cell_bits, 1)[0]].astype(np.uint64) << np.uint64(59)
                 order = place | (s >> np.uint64(5))
-                sizes.append(n)
-                first.append(mix(s + np.uint64(11)).sum(dtype=np.uint64))
-                second.append(mix(s + np.uint64(12)).sum(dtype=np.uint64))
-                odd = np.bincount((s & np.uint64(BITMAP - 1)).astype(np.int64), minlength=BITMAP) & 1
-                bitmaps.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
-                prefixes.append(np.sort(np.partition(order, keep - 1)[:keep] if keep else order).view(np.int64))
-                names.append(int.from_bytes(hashlib.blake2b(prefixes[-1].tobytes(), digest_size=8).digest(), "little"))
+                keep = np.where(counts > 0, counts - -(-percent * counts // 100) + 1, 0)
+                prefixes += [np.sort(np.partition(order[a:b], k - 1)[:k]).view(np.int64) if k else order[:0].view(np.int64)
+                             for a, b, k in zip(cuts[:-1], cuts[1:], keep, strict=True)]
+                sizes.append(counts)
+                first.append(_sums(mix(s + np.uint64(11)), cuts))
+                second.append(_sums(mix(s + np.uint64(12)), cuts))
+                bit = np.repeat(np.arange(len(counts)) * BITMAP, counts) + (s & np.uint64(BITMAP - 1)).astype(np.int64)
+                odd = (np.bincount(bit, minlength=len(counts) * BITMAP) & 1).astype(np.uint8)
+                bitmaps.append(np.packbits(odd).view(np.int64).reshape(-1, len(_BITS)))
+            names = [int.from_bytes(hashlib.blake2b(p.tobytes(), digest_size=8).digest(), "little") for p in prefixes]
             lengths = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
-            values = np.concatenate(prefixes) if prefixes else np.empty(0, np.int64)
+            bits = np.concatenate(bitmaps)
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "n": pa.array(sizes, pa.int64()),
-                "sum1": pa.array(np.array(first, np.uint64).view(np.int64)),
-                "sum2": pa.array(np.array(second, np.uint64).view(np.int64)),
-                **{b: pa.array(np.array([x[i] for x in bitmaps], np.int64)) for i, b in enumerate(_BITS)},
+                **{c: batch.column(c) for c in ("doc_id", "text1", "text2")},
+                "n": pa.array(np.concatenate(sizes).astype(np.int64)),
+                "sum1": pa.array(np.concatenate(first)), "sum2": pa.array(np.concatenate(second)),
+                **{b: pa.array(np.ascontiguousarray(bits[:, i])) for i, b in enumerate(_BITS)},
                 "least": pa.array([int(x[0]) if len(x) else 0 for x in prefixes], pa.int64()),
                 "prefix_hash": pa.array(np.array(names, np.uint64).view(np.int64)),
-                "prefix": pa.ListArray.from_arrays(pa.array(lengths), pa.array(values))})
+                "prefix": pa.ListArray.from_arrays(pa.array(lengths), pa.array(np.concatenate(prefixes)))})
 
     bits = "".join(f", {b} long" for b in _BITS)
-    return stored(texts.mapInArrow(describe, f"doc_id long, n long, sum1 long, sum2 long{bits}, "
-                                  "least long, prefix_hash long, prefix array<long>"))
+    return stored(texts.withColumns(_text_key(F.col("text"))).mapInArrow(
+        describe, f"doc_id long, text1 long, text2 long, n long, sum1 long, sum2 long{bits}, "
+                  "least long, prefix_hash long, prefix array<long>"))
 
 
 def _overlap(total: Column, percent: int) -> Column:
@@ -228,7 +283,10 @@ def _linked(a: pa.Array, b: pa.Array, percent: pa.Array) -> pa.Array:
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least doc_id that links lead to."""
-    sets = document_sets(docs, size, percent)
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    named = stored(texts.select("doc_id", F.octet_length("text").alias("n_bytes"), *[
+        c.alias(name) for name, c in _text_key(F.col("text")).items()]))
+    sets = document_sets(texts, named, size, percent)
     key = ["sum1", "sum2", "n"]
     group_key = ["n", "least", "prefix_hash"]
     distinct = stored(sets.where("n > 0").groupBy(*key).agg(
@@ -240,22 +298,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     tokens = _repeated_tokens(sets, nodes)
     crowded = nodes.where("n_nodes > 1").select("group").union(tokens.select("group")).distinct()
     members = stored(nodes.join(crowded, "group").select("node", "group", "n", *_BITS))
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("node"), "text")
-
-    def ids(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        yield batch.column("node").to_numpy().view(np.uint64)
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) of nodes whose whole sets link; each pair's two sets meet in one shuffle."""
         ends = stored(pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node")))
-        wanted, bits = _bitmap(ends.select("node"), ids, ends.count(), least=1)
+        wanted, bits = _bitmap(ends.select("node"), _ids, ends.count(), least=1)
 
         def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                node = batch.column("node").to_numpy()
-                at = pa.array(np.flatnonzero(has_bit(wanted.value, cells_of(node.view(np.uint64), bits, 2))))
-                found = [_packed(s) for s in shingle_sets(batch.column("text").take(at), size)]
-                yield pa.record_batch({"node": batch.column("node").take(at), "shingles": pa.array(found, pa.binary())})
+            for part in (part for b in batches for part in _chosen(b, wanted.value, bits)):
+                found = [_packed(s) for s in shingle_sets(part.column("text"), size)]
+                yield pa.record_batch({"node": part.column("doc_id"), "shingles": pa.array(found, pa.binary())})
 
         # The bitmap picks the texts in question where they are read, so texts are not shuffled.
         whole = texts.mapInArrow(shingles, "node long, shingles binary")
@@ -298,8 +350,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     labels = distinct.select(*key, "node").join(final, "node", "left").select(
         *key, F.coalesce("component_id", "node").alias("component_id"))
-    found = sets.join(labels, key, "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    of_text = sets.join(labels, key, "left").groupBy("text1", "text2").agg(
+        F.first("n").alias("n_shingles"), F.first("component_id").alias("component_id"))
+    found = named.join(of_text, ["text1", "text2"]).select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
     nothing = F.lit(None).cast("long")
     return found.union(docs.where("doc_id is null").select(
         nothing.alias("doc_id"), nothing.alias("n_shingles"), nothing.alias("component_id")))
@@ -329,8 +383,17 @@ def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     own, name = fresh(docs, "own_id"), fresh(docs, "copy_of")
     rows = with_own_ids(docs, own)
     near = near_duplicates(rows.select(F.col(own).alias("doc_id"), "text"), size, percent)
-    copies = near.where("component_id != doc_id").select(F.col("doc_id").alias(name)).distinct()
-    kept = rows.join(copies, rows[own] == copies[name], "left_anti")
+    near = stored(near.select(F.col("doc_id").alias(name), (F.col("component_id") != F.col("doc_id")).alias("copy")))
+    copies = near.where("copy").select(name).distinct()
+    marked, bits = _bitmap(copies, _ids, near.where("copy").count(), least=1)
+
+    @F.arrow_udf(BooleanType())
+    def maybe_copy(ids: pa.Array) -> pa.Array:
+        return pa.array(_marked(ids, marked.value, bits))
+
+    # The bitmap decides nearly all rows where they are read; the few others that it holds are listed.
+    spared = stored(near.where(maybe_copy(name)).groupBy(name).agg(F.max("copy").alias("copy")).where("not copy").select(name))
+    kept = rows.join(spared, rows[own] == spared[name], "left").where(F.col(name).isNotNull() | ~maybe_copy(own)).drop(name)
     hashed = F.col(own) >= HASHED_IDS  # only these can occur more than once
     return kept.where(~hashed).union(kept.where(hashed).dropDuplicates([own])).drop(own)
 
