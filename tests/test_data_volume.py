@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tierboard.config import DEFAULT
 from tierboard.operators import ranking as R
-from tierboard.plans import scoring
+from tierboard.plans import backfill, publishing, scoring, standings
 from tierboard.plans.context import ContestData
+from tierboard.sources.sinks import write_parquet
 
 
 def _plan(df) -> str:
@@ -37,3 +39,23 @@ def test_rows_repeated_for_each_symbol_are_spread_over_all_partitions(spark):
     plan = _plan(scoring.multi_benchmark_alpha_beta(spark, data_dir("sf0.001")))
     n = spark.conf.get("spark.sql.shuffle.partitions")
     assert re.search(rf"hashpartitioning\(account_id#\d+, {n}\), REPARTITION_BY_NUM", plan)
+
+
+@pytest.mark.parametrize("job", [publishing.publish_snapshot])
+def test_scored_rows_are_written_where_they_were_scored_or_ranked(spark, monkeypatch, job):
+    plans = {}
+
+    def seen(df, path, **kwargs):
+        moved = kwargs.get("partition_by") and kwargs.get("rebalance", True)
+        plans[path] = _plan(df) + " REBALANCE" * bool(moved)
+        write_parquet(df, path, **kwargs)
+
+    for module in (standings, publishing, backfill):
+        monkeypatch.setattr(module, "write_parquet", seen)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        assert job(spark, data_dir("sf0.001")).count() > 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scored = [p for path, p in plans.items() if not path.endswith("/nav") and "gmrr" in p]
+    assert scored and not [p for p in scored if re.search(r"REBALANCE|hashpartitioning\((date#\d+, trader_name|trader_name#\d+, date)", p)]
