@@ -41,7 +41,7 @@ def test_rows_repeated_for_each_symbol_are_spread_over_all_partitions(spark):
     assert re.search(rf"hashpartitioning\(account_id#\d+, {n}\), REPARTITION_BY_NUM", plan)
 
 
-@pytest.mark.parametrize("job", [standings.trader_reports, publishing.publish_snapshot])
+@pytest.mark.parametrize("job", [standings.trader_reports, publishing.publish_snapshot, backfill.backfilled_standings])
 def test_scored_rows_are_written_where_they_were_scored_or_ranked(spark, monkeypatch, job):
     plans = {}
 
