@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from tierboard.llm.gru import ByteGru, softmax
 from tierboard.llm.impact_index import QUERY_ROWS, _best_of_part, best_matches, query_rows, top_matches
 from tierboard.llm.language_id import label_languages
 from tierboard.llm.masked_scoring import (BATCH, LEAST_STEPS, WindowNetwork, count_windows, in_round, score_texts,
-                                         train_window_network)
+                                         text_windows, train_window_network, window_table)
 from tierboard.llm.token_blocks import TokenFile, pack
 from tierboard.llm.token_files import LETTERS, WordEncoder
 
@@ -68,6 +69,15 @@ def test_scores_know_words_and_their_order_in_any_script(spark):
     assert count_windows(words).count() == 1000
 
 
+def test_window_table_adds_up_each_part_in_one_row(spark):
+    words = spark.range(9000).repartition(4).select(F.format_string("w%d x%d", F.col("id") % 3000, F.col("id") % 3000).alias("text"))
+    table = window_table(words)
+    assert table.count() == table.select("part").distinct().count() < 4096
+    codes = np.concatenate([c for c, _, _ in text_windows(pa.array([r.text for r in words.collect()]))])
+    want = dict(zip(*(x.tolist() for x in np.unique(codes.view(np.int64), return_counts=True)), strict=True))
+    assert {r.code: r.n for r in count_windows(words).collect()} == want
+
+
 @pytest.mark.parametrize("n", [1, 50, 3 * BATCH * LEAST_STEPS])
 def test_each_window_belongs_to_one_round_at_any_size(n):
     codes = np.random.default_rng(n).integers(0, 1 << 63, n).astype(np.uint64)

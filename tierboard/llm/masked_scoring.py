@@ -17,6 +17,7 @@ count as often as they occur.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,13 @@ HIDDEN = 16
 ROUNDS = 2
 BATCH = 2048
 LEAST_STEPS = 100
+SCORED_AT_ONCE = 1024
 SLICE = 1 << 12
 FLUSH = 1 << 22
+PART_BITS = 12  # the window table has 4,096 parts, so that one is small enough to be merged in memory
+ROWS_AT_ONCE = 256
+
+_ONES = np.ones(1 << DIGIT_BITS, np.float32)  # a product with it sums short rows faster than sum()
 
 SPACE, LETTER, ALONE = range(3)
 _KIND_OF = np.full(256, ALONE, np.uint8)  # by a character's first byte
@@ -76,6 +82,23 @@ def text_windows(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.
         yield sides << np.uint64(TOKEN_BITS) | tokens & np.uint64((1 << TOKEN_BITS) - 1), sizes, np.diff(firsts)
 
 
+def _aligned(weights: np.ndarray) -> np.ndarray:
+    """A copy whose rows, of 64 bytes, each lie in one cache line: they are read in no order."""
+    room = np.empty(4 * weights.size + 64, np.uint8)
+    copy = room[-room.ctypes.data % 64:][:4 * weights.size].view(np.float32).reshape(weights.shape)
+    copy[:] = weights
+    return copy
+
+
+def _numbered(rows: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values of ``rows``, and which of them each entry is; ``place`` is room for a number by value."""
+    count = np.arange(len(rows))
+    place[rows] = count  # of equal values one stays
+    met = rows[place[rows] == count]
+    place[met] = count[:len(met)]
+    return met, place[rows]
+
+
 class WindowNetwork:
     """Hidden token from its neighbours: hashed embeddings, tanh, and a softmax for each digit of the token.
 
@@ -86,7 +109,7 @@ class WindowNetwork:
 
     def __init__(self, weights: np.ndarray | None = None) -> None:
         shape = (ROWS + (DIGITS << DIGIT_BITS), HIDDEN)
-        self.weights = np.random.default_rng(0).normal(0, 0.2, shape).astype(np.float32) if weights is None else weights
+        self.weights = _aligned(np.random.default_rng(0).normal(0, 0.2, shape) if weights is None else weights)
 
     def _odds(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Feature rows, hidden units, odds of all digit values, and where the true ones are."""
@@ -97,27 +120,28 @@ class WindowNetwork:
         places = np.arange(DIGITS + 2, dtype=np.uint64)[:, None] << np.uint64(TOKEN_BITS)
         rows = (mix(features + places + np.uint64(1)) & np.uint64(ROWS - 1)).astype(np.int64)
         seen = self.weights.take(rows, axis=0)
-        hidden = np.tanh(seen[:DIGITS] + (seen[DIGITS] + seen[DIGITS + 1]))
+        hidden = seen[:DIGITS]
+        hidden += seen[DIGITS] + seen[DIGITS + 1]
+        np.tanh(hidden, out=hidden)
         out = self.weights[ROWS:].reshape(DIGITS, -1, HIDDEN)
-        odds = out @ hidden.transpose(0, 2, 1)
+        odds = hidden @ np.ascontiguousarray(out.transpose(0, 2, 1))
         if not np.abs(out).sum(axis=2).max() < 40:  # hidden units are at most 1, so small weights can't overflow
-            odds -= odds.max(axis=1, keepdims=True)
+            odds -= odds.max(axis=2, keepdims=True)
         np.exp(odds, out=odds)
-        digits = (np.stack(up_to[1:]) & np.uint64((1 << DIGIT_BITS) - 1)).astype(np.int64)
-        digits += np.arange(DIGITS)[:, None] << DIGIT_BITS
-        return rows, hidden, odds, (digits * len(windows) + np.arange(len(windows))).ravel()
+        digits = (np.stack(up_to[1:]) & np.uint64((1 << DIGIT_BITS) - 1)).astype(np.int64).ravel()
+        return rows, hidden, odds, digits + (np.arange(len(digits)) << DIGIT_BITS)
 
     def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """As ``_odds``, with probabilities in place of odds."""
         rows, hidden, odds, true = self._odds(windows)
-        odds /= odds.sum(axis=1, keepdims=True)
+        odds /= (odds @ _ONES)[:, :, None]
         return rows, hidden, odds, true
 
     def log_probability(self, windows: np.ndarray) -> np.ndarray:
         found = [np.zeros(0)]
-        for a in range(0, len(windows), BATCH):
-            _, _, odds, true = self._odds(windows[a:a + BATCH])
-            chances = odds.ravel()[true].reshape(DIGITS, -1) / odds.sum(axis=1)
+        for a in range(0, len(windows), SCORED_AT_ONCE):
+            _, _, odds, true = self._odds(windows[a:a + SCORED_AT_ONCE])
+            chances = odds.ravel()[true].reshape(DIGITS, -1) / (odds @ _ONES)
             found.append(np.log(chances + 1e-30).sum(axis=0))
         return np.concatenate(found)
 
@@ -129,28 +153,36 @@ class WindowNetwork:
         """
         rng = np.random.default_rng(seed)
         used, squares = np.zeros((2, len(self.weights)), np.float32)
+        place = np.empty(ROWS, np.int64)
+        halves = np.arange((DIGITS + 2) * BATCH * HIDDEN // 2).reshape(-1, HIDDEN // 2)
+        whole_rows = self.weights.view(f"V{4 * HIDDEN}").ravel()  # numpy copies such items faster than rows of numbers
         share = (counts / counts.mean()).astype(np.float32)
+        out = self.weights[ROWS:].reshape(DIGITS, -1, HIDDEN)
         for _ in range(-(-LEAST_STEPS * min(BATCH, len(windows)) // len(windows))):
             order = rng.permutation(len(windows))
             for a in range(0, len(order), BATCH):
                 at = order[a:a + BATCH]
-                rows, hidden, wrong, true = self._forward(windows[at])
-                wrong.ravel()[true] -= 1
-                wrong *= share[at]
-                out = self.weights[ROWS:].reshape(DIGITS, -1, HIDDEN)
-                inner = (wrong.transpose(0, 2, 1) @ out) * (1 - hidden * hidden)
-                side = inner.sum(axis=0)
-                slopes = np.concatenate([inner.reshape(-1, HIDDEN), side, side])
-                by_row = np.argsort(rows, axis=None)
-                ordered = rows.ravel()[by_row]
-                first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-                met = np.append(ordered[first], np.arange(ROWS, len(self.weights)))
-                slopes = np.concatenate([np.add.reduceat(slopes.take(by_row, axis=0), first, axis=0),
-                                         (wrong @ hidden).reshape(-1, HIDDEN)])
-                squares[met] += (slopes * slopes).mean(axis=1)
-                used[met] += np.append(np.add.reduceat(np.tile(share[at], len(rows))[by_row], first),
-                                       np.full(len(met) - len(first), share[at].sum()))
-                self.weights[met] -= rate * slopes / (np.sqrt(squares[met]) + 1e-7)[:, None]
+                weight = share[at]
+                rows, hidden, wrong, true = self._odds(windows[at])
+                wrong *= (weight / (wrong @ _ONES))[:, :, None]
+                wrong.ravel()[true] -= np.tile(weight, DIGITS)
+                slopes = np.empty((*rows.shape, HIDDEN), np.float32)
+                inner = np.matmul(wrong, out, out=slopes[:DIGITS])
+                inner *= 1 - hidden * hidden
+                slopes[DIGITS:] = inner.sum(axis=0)
+                met, slot = _numbered(rows.ravel(), place)
+                total = np.zeros((len(met) + len(self.weights) - ROWS, HIDDEN), np.float32)
+                np.add.at(total.view(np.complex64).ravel(), halves.take(slot, axis=0).ravel(),
+                          slopes.view(np.complex64).ravel())  # two numbers at a time
+                total[len(met):] = (hidden.transpose(0, 2, 1) @ wrong).transpose(0, 2, 1).reshape(-1, HIDDEN)
+                used[met] += np.bincount(slot, np.tile(weight, len(rows)))
+                used[ROWS:] += weight.sum()
+                met = np.append(met, np.arange(ROWS, len(self.weights)))
+                square = squares[met] + np.einsum("ij,ij->i", total, total) / HIDDEN
+                squares[met] = square
+                total *= np.repeat(-rate / (np.sqrt(square) + 1e-7), HIDDEN).reshape(-1, HIDDEN)
+                total += self.weights.take(met, axis=0)
+                whole_rows[met] = total.view(whole_rows.dtype).ravel()
         return used * np.float32(counts.mean())
 
 
@@ -159,29 +191,65 @@ def in_round(codes: np.ndarray, number: int, rounds: int) -> np.ndarray:
     return mix(codes) % np.uint64(rounds) == number
 
 
-def count_windows(docs: DataFrame) -> DataFrame:
-    """``code`` and ``n`` of every token window in the texts.
+def _packed_parts(codes: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Windows and their counts as one row for each part of the window table, which a window's hash decides."""
+    part = (mix(codes) >> np.uint64(64 - PART_BITS)).astype(np.uint16)
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange((1 << PART_BITS) + 1))
+    used = np.flatnonzero(np.diff(cuts))
+    ends = pa.py_buffer((np.append(cuts[used], len(codes)) * 8).astype(np.int32))
+    columns = [pa.Array.from_buffers(pa.binary(), len(used), [None, ends, pa.py_buffer(x[order])]) for x in (codes, n.astype(np.int64))]
+    rows = pa.record_batch({"part": pa.array(used, pa.int32()), "codes": columns[0], "counts": columns[1]})
+    yield from (rows.slice(a, ROWS_AT_ONCE) for a in range(0, len(rows), ROWS_AT_ONCE))
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Windows and counts of each row."""
+    for batch in batches:
+        for codes, n in zip(batch.column("codes"), batch.column("counts"), strict=True):
+            yield np.frombuffer(codes.as_buffer(), np.uint64), np.frombuffer(n.as_buffer(), np.int64)
+
 
-    Tasks count their own windows before these are shuffled, so they meet there without being combined again.
+def window_table(docs: DataFrame) -> DataFrame:
+    """Every token window in the texts once, with its count: ``part``, and packed ``codes`` and ``counts``.
+
+    Tasks count their own windows and send each part's as one row; a part's rows then meet in one task,
+    which adds them up a part at a time.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush(parts: list[np.ndarray]) -> pa.RecordBatch:
-            codes, n = np.unique(np.concatenate(parts), return_counts=True)
-            return pa.record_batch({"code": pa.array(codes.view(np.int64)), "n": pa.array(n.astype(np.int64))})
-
         parts, size = [], 0
         for batch in batches:
             for codes, _, _ in text_windows(batch.column("text")):
                 parts.append(codes)
                 size += len(codes)
                 if size >= FLUSH:
-                    yield flush(parts)
+                    yield from _packed_parts(*np.unique(np.concatenate(parts), return_counts=True))
                     parts, size = [], 0
         if size:
-            yield flush(parts)
+            yield from _packed_parts(*np.unique(np.concatenate(parts), return_counts=True))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (batch.slice(i, 1) for batch in batches for i in range(len(batch)))
+        for _, same in groupby(rows, lambda row: row.column("part")[0].as_py()):
+            codes, n = (np.concatenate(x) for x in zip(*_unpacked(same), strict=True))
+            order = np.argsort(codes)
+            codes = codes[order]
+            first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+            yield from _packed_parts(codes[first], np.add.reduceat(n[order], first))
+
+    columns = "part int, codes binary, counts binary"
+    return docs.select("text").mapInArrow(count, columns).repartition("part").sortWithinPartitions("part").mapInArrow(add, columns)
 
-    return docs.select("text").mapInArrow(count, "code long, n long").repartition("code").groupBy("code").agg(F.sum("n").alias("n"))
+
+def count_windows(docs: DataFrame) -> DataFrame:
+    """``code`` and ``n`` of every token window in the texts."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes, n in _unpacked(batches):
+            yield pa.record_batch({"code": pa.array(codes.view(np.int64)), "n": pa.array(n)})
+
+    return window_table(docs).mapInArrow(rows, "code long, n long")
 
 
 def _averaged(changes: DataFrame, weights: np.ndarray) -> np.ndarray:
@@ -210,22 +278,18 @@ def train_window_network(docs: DataFrame, rounds: int = ROUNDS) -> WindowNetwork
     Each task that reads the window table is a learner, so their number follows its size.  A
     round takes one part of each share, and all rounds together every window.
     """
-    windows = stored(count_windows(docs))
+    windows = stored(window_table(docs))
     network = WindowNetwork()
     for number in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast(network.weights)
 
         def learn(batches: Iterator[pa.RecordBatch], start=shared, number=number) -> Iterator[pa.RecordBatch]:
-            parts = [(b.column("code").to_numpy().view(np.uint64), b.column("n").to_numpy()) for b in batches]
+            parts = [(codes[now], n[now]) for codes, n in _unpacked(batches) if (now := in_round(codes, number, rounds)).any()]
             if not parts:
                 return
             codes, n = (np.concatenate(x) for x in zip(*parts, strict=True))
             del parts
-            part = in_round(codes, number, rounds)
-            codes, n = codes[part], n[part]
-            if not len(codes):
-                return
-            own = WindowNetwork(start.value.copy())
+            own = WindowNetwork(start.value)
             used = own.train(codes, n, 0.1 / (1 + number), seed=number)
             for a in range(0, len(used), SLICE):
                 rows = np.flatnonzero(used[a:a + SLICE])
