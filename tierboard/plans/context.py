restated_standings: days after the last published one are not scored or ranked

Symptom: restated_standings scored and ranked every day of both sides, then dropped all days that had not been published; its list of published days repeated part of the published ranking.
Evidence: over 0.08 GB the restated side sent 3.2 million rows through both ranking shuffles (240 MB) to keep 1.4 million of them.
Fix: published days are listed from the stored scores, and the restated side is scored and ranked up to the last of them. Later values still count for who takes part. The columns that no rank needs are not stored any more.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1611 -> 1194 s, shuffle 7.80 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 419 -> 403 MB; at 6 GB of input CPU 7699 -> 5430 s, shuffle 49.57 -> 37.39 GB, spill 0.00 -> 0.00 GB, read 9.44 -> 9.44 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 438 -> 405 MB; with hot keys, at 1 GB of input CPU 1325 -> 964 s, shuffle 6.53 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.56 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierboard.config import DEFAULT, ContestConfig
@@ -123,6 +123,15 @@ class ContestData:
     def standings(self) -> DataFrame:
         return R.daily_standings(self.participant_metrics, self.config, materialized=True)
 
+    def standings_until(self, day: Column) -> DataFrame:
+        """Standings of the scoring dates up to ``day``, which may be a scalar subquery.
+
+        A score depends on its own day and those before it, so later values are neither scored
+        nor ranked.  They still count for who takes part.
+        """
+        scores = M.score(self._scoring_nav.filter(F.col("date") <= day), self.closes, self.config)
+        return R.daily_standings(R.participant_metrics(scores, self.participants), self.config)
+
     def leaders(self, k: int) -> DataFrame:
         """The first ``k`` traders on the last scoring date."""
         day = R.day_field(self.participant_metrics, R.latest_scoring_date(self.participant_metrics))
