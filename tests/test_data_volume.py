@@ -72,3 +72,14 @@ def test_reports_are_written_from_the_scores_that_were_ranked(spark, monkeypatch
     # Read where they lie: no shuffle between the stored scores and the joins by account.
     assert re.search(r"InMemoryTableScan \[account_id", plans[0])
     assert not re.search(r"Exchange[^\n]*\n(\W*(Filter|Project)[^\n]*\n)*\W*InMemoryTableScan", plans[0])
+
+
+def test_ranks_of_a_few_accounts_are_those_they_have_in_the_whole_field(spark):
+    field = spark.range(120).select(
+        F.to_date(F.lit("2026-03-02") + F.make_interval(days=F.col("id") % 3)).alias("date"), F.format_string("A%02d", F.floor(F.col("id") / 3)).alias("account_id"),
+        F.round(F.rand(1), 1).alias("gmrr"), F.when(F.col("id") % 7 > 0, F.round(F.rand(2), 1)).alias("sharpe")).cache()
+    few = spark.createDataFrame([("A05",), ("A31",), ("unknown",)], "account_id string")
+    everyone = {r.account_id: r.ranks for r in R.ranks_by_account(field, DEFAULT).collect()}
+    found = {r.account_id: r.ranks for r in R.ranks_by_account(field, DEFAULT, accounts=few).collect()}
+    field.unpersist()
+    assert len(everyone) == 40 and found == {a: everyone[a] for a in ("A05", "A31")}

trader_history: the trader is picked before ranks and profiles are joined

Symptom: trader_history built the reports of every trader, shuffling all scores and ranks by account, and then kept the days of one.
Evidence: over 0.08 GB, 150 MB of scores and 117 MB of ranks were shuffled for 130 rows, and the joined tables were read twice (712 MB read, 512 written).
Fix: the shown trader's scored days are taken first. The whole field is still put in order on every scoring date, but only the tiers that hold this trader are sorted by Sharpe ratio and only this trader's ranks are joined. The tables broadcast for this have at most one row a day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1336 -> 958 s, shuffle 5.37 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 6459 -> 4934 s, shuffle 34.59 -> 17.96 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 4.72 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 404 -> 404 MB; with hot keys, at 1 GB of input CPU 1195 -> 923 s, shuffle 4.49 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -108,13 +108,20 @@ def _positions_on_scoring_dates(field: DataFrame, key: str, materialized: bool =
     return pos.filter(F.col("_n_sharpe") > 0).drop("_n_sharpe")
 
 
-def assign_tiers(field: DataFrame, tier_size: int = 10, materialized: bool = False) -> DataFrame:
+def assign_tiers(field: DataFrame, tier_size: int = 10, materialized: bool = False,
+                 accounts: DataFrame | None = None) -> DataFrame:
     """Tiers of ``tier_size`` by gmrr (ties by account), Sharpe order inside a tier.
 
     Only scoring dates (some participant has a Sharpe ratio) are ranked.  Rows come out in
     ranges of dates, so a table partitioned by date is written without another shuffle.
+    With ``accounts``, a table of a few accounts, only the tiers that hold one of them come out.
     """
-    return _in_tiers(_positions_on_scoring_dates(field, "gmrr", materialized), tier_size, by_range=True).drop("_n")
+    positions = _positions_on_scoring_dates(field, "gmrr", materialized)
+    if accounts is None:
+        return _in_tiers(positions, tier_size, by_range=True).drop("_n")
+    tiered = positions.withColumn("_tier", F.floor((F.col("_pos") - 1) / tier_size))
+    theirs = tiered.join(F.broadcast(accounts), "account_id", "left_semi").select("date", "_tier")  # one row a day each
+    return _in_tiers(tiered.join(F.broadcast(theirs), ["date", "_tier"], "left_semi"), tier_size).drop("_n", "_tier")
 
 
 def _in_tiers(positions: DataFrame, tier_size: int, by_range: bool = False) -> DataFrame:
@@ -152,13 +159,16 @@ def daily_standings(pm: DataFrame, config: ContestConfig = DEFAULT, dates: DataF
     return assign_tiers(field, config.tier_size, materialized).select(*STANDINGS_COLUMNS, *keep)
 
 
-def ranks_by_account(pm: DataFrame, config: ContestConfig = DEFAULT, materialized: bool = False) -> DataFrame:
+def ranks_by_account(pm: DataFrame, config: ContestConfig = DEFAULT, materialized: bool = False,
+                     accounts: DataFrame | None = None) -> DataFrame:
     """account_id, ranks: each ranked account's tier and place in it by scoring date, as a map.
 
-    Only what decides a rank is shuffled.  See ``packed_ranks``.
+    Only what decides a rank is shuffled.  See ``packed_ranks``.  With ``accounts``, a table of a
+    few accounts, the whole field is still put in order, but only their ranks are returned.
     """
     field = pm.select("date", "account_id", "gmrr", "sharpe")
-    return packed_ranks(assign_tiers(field, config.tier_size, materialized))
+    ranked = assign_tiers(field, config.tier_size, materialized, accounts)
+    return packed_ranks(ranked if accounts is None else ranked.join(F.broadcast(accounts), "account_id", "left_semi"))
 
 
 def packed_ranks(standings: DataFrame) -> DataFrame:
